@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carecurve.operators import cohort, labels
+from carecurve.operators import cohort, diagnoses, icu, labels, labs, vitals
 from carecurve.sources.tables import Tables
 
 _CONTEXTS: dict[tuple[int, str], "Hospital"] = {}
@@ -60,3 +60,35 @@ class Hospital:
     @cached_property
     def splits(self) -> DataFrame:
         return labels.admission_splits(self.index)
+
+    # Features ---------------------------------------------------------------
+
+    @cached_property
+    def vital_features(self) -> DataFrame:
+        return vitals.vital_features(self.tables.chartevents, self.index)
+
+    @cached_property
+    def lab_features(self) -> DataFrame:
+        return labs.lab_features(self.tables.labevents, self.index)
+
+    @cached_property
+    def first_day_vital_rows(self) -> DataFrame:
+        return vitals.first_day_vital_rows(self.tables.chartevents, self.index, self.tables.d_items)
+
+    @cached_property
+    def normalized_diagnoses(self) -> DataFrame:
+        return diagnoses.normalized_diagnoses(self.tables.diagnoses_icd)
+
+    @cached_property
+    def diagnosis_features(self) -> DataFrame:
+        return diagnoses.diagnosis_features(self.normalized_diagnoses)
+
+    # ICU-unit data set ------------------------------------------------------
+
+    @cached_property
+    def icu_stay_vitals(self) -> DataFrame:
+        return icu.stay_vital_features(self.tables.icu_patient, self.tables.vital_periodic)
+
+    @cached_property
+    def icu_age(self) -> DataFrame:
+        return icu.coerce_age(self.tables.icu_patient)

@@ -197,3 +197,138 @@ def _lab_stats() -> str:
 
 
 LAB_FEATURES = "WITH " + COHORT_CTES + _lab_stats()
+
+_CHAPTER_CASE = """CASE WHEN icd_version = 10 THEN CASE
+  WHEN substring(code, 1, 3) BETWEEN 'A00' AND 'B99' THEN 1 WHEN substring(code, 1, 3) BETWEEN 'C00' AND 'D48' THEN 2
+  WHEN substring(code, 1, 3) BETWEEN 'D50' AND 'D89' THEN 3 WHEN substring(code, 1, 3) BETWEEN 'E00' AND 'E90' THEN 4
+  WHEN substring(code, 1, 3) BETWEEN 'F00' AND 'F99' THEN 5 WHEN substring(code, 1, 3) BETWEEN 'G00' AND 'G99' THEN 6
+  WHEN substring(code, 1, 3) BETWEEN 'H00' AND 'H59' THEN 7 WHEN substring(code, 1, 3) BETWEEN 'H60' AND 'H95' THEN 8
+  WHEN substring(code, 1, 3) BETWEEN 'I00' AND 'I99' THEN 9 WHEN substring(code, 1, 3) BETWEEN 'J00' AND 'J99' THEN 10
+  WHEN substring(code, 1, 3) BETWEEN 'K00' AND 'K93' THEN 11 WHEN substring(code, 1, 3) BETWEEN 'L00' AND 'L99' THEN 12
+  WHEN substring(code, 1, 3) BETWEEN 'M00' AND 'M99' THEN 13 WHEN substring(code, 1, 3) BETWEEN 'N00' AND 'N99' THEN 14
+  WHEN substring(code, 1, 3) BETWEEN 'O00' AND 'O99' THEN 15 WHEN substring(code, 1, 3) BETWEEN 'P00' AND 'P96' THEN 16
+  WHEN substring(code, 1, 3) BETWEEN 'Q00' AND 'Q99' THEN 17 WHEN substring(code, 1, 3) BETWEEN 'R00' AND 'R99' THEN 18
+  WHEN substring(code, 1, 3) BETWEEN 'S00' AND 'T98' THEN 19 WHEN substring(code, 1, 3) BETWEEN 'V01' AND 'Y98' THEN 20
+  WHEN substring(code, 1, 3) BETWEEN 'Z00' AND 'Z99' THEN 21 END END"""
+
+DIAGNOSIS_CTES = f"""
+dx_norm AS (
+  SELECT subject_id, hadm_id, seq_num, replace(upper(trim(icd_code)), '.', '') AS code, icd_version
+  FROM diagnoses_icd
+),
+ndx AS (
+  SELECT min(subject_id) AS subject_id, hadm_id, seq_num, code AS icd_code, icd_version,
+         CAST({_CHAPTER_CASE} AS INTEGER) AS chapter
+  FROM dx_norm GROUP BY hadm_id, seq_num, code, icd_version
+)
+"""
+
+NORMALIZED_DIAGNOSES = "WITH " + DIAGNOSIS_CTES + "SELECT * FROM ndx"
+
+PRIMARY_DIAGNOSIS = "WITH " + DIAGNOSIS_CTES + """
+SELECT hadm_id, min(CASE WHEN seq_num = 1 THEN icd_code END) AS primary_icd_code,
+       arg_min(CASE WHEN seq_num = 1 THEN icd_version END,
+               CASE WHEN seq_num = 1 THEN (icd_code, icd_version) END) AS primary_icd_version,
+       arg_min(CASE WHEN seq_num = 1 THEN chapter END,
+               CASE WHEN seq_num = 1 THEN (icd_code, icd_version) END) AS primary_diagnosis_group
+FROM ndx GROUP BY hadm_id
+"""
+
+DIAGNOSIS_CHAPTER_FLAGS = "WITH " + DIAGNOSIS_CTES + "SELECT hadm_id, " + ", ".join(
+    f"CAST(max(CASE WHEN chapter = {n} THEN 1 ELSE 0 END) AS INTEGER) AS icd_chapter_{n:02d}" for n in range(1, 22)
+) + " FROM ndx GROUP BY hadm_id"
+
+DIAGNOSIS_PROFILE = """
+SELECT count(*) AS rows, count(DISTINCT hadm_id) AS admissions,
+       (SELECT count(*) FROM (SELECT DISTINCT replace(upper(trim(icd_code)), '.', ''), icd_version
+                              FROM diagnoses_icd)) AS codes,
+       count(DISTINCT CASE WHEN seq_num = 1 THEN hadm_id END) AS with_primary,
+       count(DISTINCT CASE WHEN seq_num = 1 THEN hadm_id END) / count(DISTINCT hadm_id) AS primary_share
+FROM diagnoses_icd
+"""
+
+DIAGNOSES_PER_VERSION = """
+SELECT icd_version, count(*) AS rows, count(DISTINCT hadm_id) AS admissions FROM diagnoses_icd GROUP BY icd_version
+"""
+
+HARMONIZED_ICU_VITALS = """
+SELECT v.patientunitstayid AS stay_id_eicu, p.hospitalid, v.observationoffset, u.vital, u.value
+FROM vital_periodic v JOIN icu_patient p USING (patientunitstayid),
+LATERAL (VALUES ('sbp', v.systemicsystolic), ('spo2', v.sao2), ('hr', v.heartrate),
+                ('temp', v.temperature), ('rr', v.respiration)) AS u(vital, value)
+WHERE u.value IS NOT NULL
+"""
+
+
+def _icu_stats() -> str:
+    parts = []
+    for v in ("sbp", "spo2", "hr", "temp", "rr"):
+        val = f"CASE WHEN vital = '{v}' THEN value END"
+        parts.append(f"avg({val}) AS {v}_mean, min({val}) AS {v}_min, max({val}) AS {v}_max, count({val}) AS {v}_count")
+    return ", ".join(parts)
+
+
+ICU_STAY_VITALS = """
+WITH long AS (
+  SELECT v.patientunitstayid, u.vital, u.value
+  FROM vital_periodic v,
+  LATERAL (VALUES ('sbp', v.systemicsystolic), ('spo2', v.sao2), ('hr', v.heartrate),
+                  ('temp', v.temperature), ('rr', v.respiration)) AS u(vital, value)
+  WHERE v.observationoffset >= 0 AND v.observationoffset < 1440 AND u.value IS NOT NULL
+    AND ((u.vital = 'sbp' AND u.value BETWEEN 40 AND 300) OR (u.vital = 'spo2' AND u.value BETWEEN 50 AND 100)
+      OR (u.vital = 'hr' AND u.value BETWEEN 20 AND 250) OR (u.vital = 'temp' AND u.value BETWEEN 25 AND 45)
+      OR (u.vital = 'rr' AND u.value BETWEEN 1 AND 80))
+)
+SELECT patientunitstayid, p.hospitalid, """ + _icu_stats() + """
+FROM long JOIN icu_patient p USING (patientunitstayid) GROUP BY patientunitstayid, p.hospitalid
+"""
+
+HOSPITAL_DISTRIBUTION = """
+SELECT hospitalid, count(*) AS stays, count(DISTINCT uniquepid) AS patients,
+       count(*) FILTER (WHERE hospitaldischargestatus = 'Expired') AS expired,
+       count(hospitaldischargestatus) AS known_status,
+       CASE WHEN count(hospitaldischargestatus) = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE hospitaldischargestatus = 'Expired') / count(hospitaldischargestatus) END
+         AS mortality_rate
+FROM icu_patient GROUP BY hospitalid
+"""
+
+COERCE_NUMERIC = """
+SELECT patientunitstayid, age,
+       CASE WHEN regexp_full_match(trim(age), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+            THEN CAST(trim(age) AS DOUBLE) END AS age_num
+FROM icu_patient
+"""
+
+CHART_ITEM_PROFILE = """
+SELECT c.itemid, d.label, d.param_type, count(*) AS rows, count(DISTINCT c.hadm_id) AS admissions,
+       count(*) FILTER (WHERE c.valuenum IS NULL OR isnan(c.valuenum)) AS null_valuenum,
+       min(c.valuenum) FILTER (WHERE NOT isnan(c.valuenum)) AS min_valuenum,
+       max(c.valuenum) FILTER (WHERE NOT isnan(c.valuenum)) AS max_valuenum,
+       min(c.charttime) AS first_charttime, max(c.charttime) AS last_charttime
+FROM chartevents c LEFT JOIN d_items d USING (itemid)
+GROUP BY c.itemid, d.label, d.param_type
+"""
+
+LEAKAGE_AUDIT = "WITH " + COHORT_CTES + """,
+ev AS (
+  SELECT 'chartevents' AS source, hadm_id, charttime FROM chartevents
+  UNION ALL SELECT 'labevents', hadm_id, charttime FROM labevents WHERE hadm_id IS NOT NULL
+  UNION ALL SELECT 'discharge', hadm_id, charttime FROM discharge
+)
+SELECT source, count(*) AS rows, count(*) FILTER (WHERE e.charttime > i.index_time) AS after_index,
+       count(*) FILTER (WHERE e.charttime < i.admittime) AS before_admit,
+       count(DISTINCT CASE WHEN e.charttime > i.index_time THEN e.hadm_id END) AS admissions_after
+FROM ev e JOIN idx i USING (hadm_id) GROUP BY source
+"""
+
+COHORT_FUNNEL = "WITH " + COHORT_CTES + "," + VITAL_CTES + """
+SELECT 'raw_admissions' AS stage, (SELECT count(*) FROM admissions) AS rows
+UNION ALL SELECT 'distinct_admissions', (SELECT count(*) FROM adm)
+UNION ALL SELECT 'joined', (SELECT count(*) FROM adm JOIN patients USING (subject_id))
+UNION ALL SELECT 'cohort', (SELECT count(*) FROM idx)
+UNION ALL SELECT 'chart_rows', (SELECT count(*) FROM chartevents)
+UNION ALL SELECT 'vital_item_rows', (SELECT count(*) FROM vital_rows)
+UNION ALL SELECT 'first_day_rows', (SELECT count(*) FROM readings)
+UNION ALL SELECT 'plausible_rows', (SELECT count(*) FROM kept)
+"""
