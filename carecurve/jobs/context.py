@@ -12,7 +12,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carecurve.operators import cohort, diagnoses, icu, labels, labs, vitals
+from carecurve.operators import cohort, diagnoses, gold, icu, labels, labs, prepare, vitals
+from carecurve.session import output_path
+from carecurve.sources.tables import write_table
 from carecurve.sources.tables import Tables
 
 _CONTEXTS: dict[tuple[int, str], "Hospital"] = {}
@@ -92,3 +94,52 @@ class Hospital:
     @cached_property
     def icu_age(self) -> DataFrame:
         return icu.coerce_age(self.tables.icu_patient)
+
+    # Gold and model inputs ----------------------------------------------------
+
+    @cached_property
+    def gold_path(self) -> str:
+        """Write the Gold table partitioned by split (once per session) and return its folder."""
+        table = gold.build_gold(self.index, self.readmission, self.mortality, self.vital_features,
+                                self.lab_features, self.diagnosis_features, self.splits)
+        path = output_path(self.spark, self.root, "gold_admissions")
+        write_table(table, path, partition_by="split")
+        self._gold_schema = table.schema
+        return path
+
+    @cached_property
+    def gold(self) -> DataFrame:
+        """The stored Gold table with its columns in build order."""
+        path = self.gold_path
+        stored = self.spark.read.parquet(path)
+        return stored.select(*[stored[f.name].cast(f.dataType).alias(f.name) for f in self._gold_schema.fields])
+
+    @cached_property
+    def model_frame(self) -> DataFrame:
+        """Gold with the encoded gender column the models use."""
+        return prepare.with_gender_code(self.gold)
+
+    @cached_property
+    def train_frame(self) -> DataFrame:
+        return self.model_frame.where("split = 'train'")
+
+    @cached_property
+    def medians(self) -> DataFrame:
+        return prepare.exact_medians(self.train_frame)
+
+    @cached_property
+    def fills(self) -> dict:
+        return prepare.fill_values(self.medians)
+
+    @cached_property
+    def imputed(self) -> DataFrame:
+        return prepare.impute(self.model_frame, self.fills)
+
+    @cached_property
+    def scaler(self) -> dict:
+        return prepare.fit_scaler(self.imputed.where("split = 'train'"))
+
+    @cached_property
+    def design(self) -> DataFrame:
+        """Per-task design matrix, checkpointed: every model and metric reads it."""
+        return prepare.design_matrix(self.imputed).checkpoint(eager=True)

@@ -89,3 +89,38 @@ def vital_outlier_counts(chart: DataFrame, index: DataFrame, ranges: dict | None
         F.count_if(F.col("value_si") < lo).alias("below"),
         F.count_if(F.col("value_si") > hi).alias("above"),
     )
+
+
+MAIN_VITALS = ("sbp", "spo2", "hr", "temp")
+
+
+def plausible_readings(chart: DataFrame, vitals=VITAL_ORDER) -> DataFrame:
+    """Distinct numeric, plausible vital readings of any time, with ``vital`` and ``value_si``."""
+    rows = distinct_vital_rows(chart).where(is_number(F.col("valuenum")))
+    named = rows.withColumns({"vital": vital_name(F.col("itemid")),
+                              "value_si": celsius(F.col("itemid"), F.col("valuenum"))})
+    return named.where(F.col("vital").isin(*vitals) & in_plausible_range(F.col("vital"), F.col("value_si")))
+
+
+def latest_by_vital(readings: DataFrame) -> DataFrame:
+    """Latest reading per (hadm_id, vital): greatest charttime, then storetime (NULL lowest), then value.
+
+    ``max`` over a struct is an ordinary partial aggregate, so a busy
+    admission is combined map-side instead of being gathered in one task.
+    """
+    order = F.struct(F.col("charttime"), F.col("storetime").isNotNull().alias("has_store"),
+                     F.col("storetime"), F.col("value_si"))
+    agg = readings.groupBy("hadm_id", "vital").agg(F.max(order).alias("_m"))
+    return agg.select("hadm_id", "vital", F.col("_m.charttime").alias("charttime"), F.col("_m.value_si").alias("value"))
+
+
+def current_stays(admissions: DataFrame) -> DataFrame:
+    """Admissions (repeats once) still in hospital: NULL discharge time."""
+    return admissions.where(F.col("dischtime").isNull()).dropDuplicates(["hadm_id"])
+
+
+def latest_vitals(chart: DataFrame, admissions: DataFrame, vitals=MAIN_VITALS) -> DataFrame:
+    """Latest plausible value of each main vital for every admission still in hospital."""
+    stays = current_stays(admissions).select("hadm_id")
+    readings = plausible_readings(chart, vitals).join(stays, "hadm_id", "left_semi")
+    return latest_by_vital(readings)

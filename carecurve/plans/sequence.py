@@ -8,9 +8,8 @@ share of admissions, so these helpers split each group over range partitions:
 1. ``repartitionByRange`` on (group, order) spreads even a single group over
    many partitions, each holding one contiguous slice of the order.
 2. Within each (group, slice) a window computes local running values.
-3. Per-slice totals (one row per group and slice, bounded by the partition
-   count) give each slice the offset of the slices before it; that small table
-   is broadcast back.
+3. Per-slice totals (one row per group and slice) give each slice the offset
+   of the slices before it, joined back on (group, slice).
 
 The slice id comes from ``spark_partition_id()``; the sliced data is
 checkpointed to the shared checkpoint folder before it is reused, which fixes
@@ -70,7 +69,10 @@ def running_sums(df: DataFrame, by: Sequence[str], order: Sequence[str],
     before = Window.partitionBy(*by).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, PART, *[
         F.coalesce(F.sum(f"_tot_{out}").over(before), F.lit(0)).alias(f"_off_{out}") for out in values.values()])
-    joined = local.join(F.broadcast(offsets), [*by, PART], "inner")
+    # One offset row per (group, slice) pair: at most groups + slices rows. With
+    # few groups it is tiny and adaptive execution broadcasts it; with many
+    # small groups it is an ordinary shuffle join.
+    joined = local.join(offsets, [*by, PART], "inner")
     result = joined.withColumns({out: F.col(out) + F.col(f"_off_{out}") for out in values.values()})
     drop = [PART, *[f"_off_{out}" for out in values.values()]]
     if descending:
@@ -118,8 +120,9 @@ def rank_select(counts: DataFrame, by: Sequence[str], value: str, count: str,
     is joined on the group and matched to the interval containing its rank.
     """
     cum = running_sums(counts, by, [value], {count: "_cum"}, n_slices=n_slices)
-    cum = cum.withColumn("_first", F.col("_cum") - F.col(count) + F.lit(1))
-    cond = [cum[c] == ranks[c] for c in by]
-    cond += [ranks[rank_col] >= cum["_first"], ranks[rank_col] <= cum["_cum"]]
+    cum = cum.select(*[F.col(c).alias(f"_g_{c}") for c in by], F.col(value).alias("_picked"),
+                     (F.col("_cum") - F.col(count) + F.lit(1)).alias("_first"), "_cum")
+    cond = [F.col(c) == F.col(f"_g_{c}") for c in by]
+    cond += [F.col(rank_col) >= F.col("_first"), F.col(rank_col) <= F.col("_cum")]
     picked = ranks.join(cum, cond, "inner")
-    return picked.select(*[ranks[c] for c in ranks.columns], cum[value].alias(value))
+    return picked.select(*ranks.columns, F.col("_picked").alias(value))

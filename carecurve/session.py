@@ -78,3 +78,15 @@ def output_path(spark: SparkSession, source_root: str, name: str) -> str:
     """
     tag = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/{tag}/{name}"
+
+
+def ship_with_tasks(module) -> None:
+    """Pickle ``module``'s functions by value so Python workers need no install.
+
+    Modules whose functions run inside tasks (``mapInPandas`` bodies) call this
+    at import time; on a cluster the package may equally be shipped with
+    ``--py-files``.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
