@@ -332,3 +332,8 @@ UNION ALL SELECT 'vital_item_rows', (SELECT count(*) FROM vital_rows)
 UNION ALL SELECT 'first_day_rows', (SELECT count(*) FROM readings)
 UNION ALL SELECT 'plausible_rows', (SELECT count(*) FROM kept)
 """
+
+CLEAN_NOTES = """
+SELECT note_id, hadm_id, note_type, lower(regexp_replace(text, '\\[\\*\\*.*?\\*\\*\\]', ' ', 'gs')) AS clean_text
+FROM discharge
+"""

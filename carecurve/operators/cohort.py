@@ -100,3 +100,28 @@ def latest_periods(counts: DataFrame, key: str = "admityear", n: int = 5) -> Dat
     """
     top = counts.orderBy(F.col(key).desc()).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(F.col(key).desc())).cast("int"))
+
+
+def cast_bronze_admissions(admissions: DataFrame, patients: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cast all-string Bronze admissions and patients to typed columns without failing.
+
+    A cell that is not a valid literal of its type becomes NULL ('1.5' or
+    'NaN' as an integer, '2110-13-45 25:00:00' as a timestamp); text columns
+    are kept as stored, white space included.
+    """
+    def as_long(c):
+        return F.col(c).try_cast("bigint").alias(c)
+
+    def as_int(c):
+        return F.col(c).try_cast("int").alias(c)
+
+    def as_ts(c):
+        return F.col(c).try_cast("timestamp_ntz").alias(c)
+
+    adm_types = {"subject_id": as_long, "hadm_id": as_long, "hospital_expire_flag": as_int,
+                 "admittime": as_ts, "dischtime": as_ts, "deathtime": as_ts, "edregtime": as_ts, "edouttime": as_ts}
+    pat_types = {"subject_id": as_long, "anchor_age": as_int, "anchor_year": as_int,
+                 "dod": lambda c: F.col(c).try_cast("date").alias(c)}
+    adm = admissions.select(*[adm_types.get(c, F.col)(c) for c in admissions.columns])
+    pat = patients.select(*[pat_types.get(c, F.col)(c) for c in patients.columns])
+    return adm, pat
