@@ -416,3 +416,19 @@ def latest_vitals(spark: SparkSession, root: str) -> DataFrame:
     t = _ctx(spark, root).tables
     return latest(t.chartevents, t.admissions)
 
+
+
+def stacked_survival_models(spark: SparkSession, root: str) -> DataFrame:
+    """Boosted survival model per task with a Weibull layer: curve of every admission on the task grid."""
+    from carecurve.plans.boosted import fit_stacked
+
+    ctx = _ctx(spark, root)
+    parts = []
+    for task, spec in TASKS.items():
+        rows = ctx.design.where(F.col("task") == task)
+        parts.append(fit_stacked(rows, spec["grid"]).select(F.lit(task).alias("task"), "hadm_id", "split", "t",
+                                                              "s_t", "score"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -337,3 +337,187 @@ CLEAN_NOTES = """
 SELECT note_id, hadm_id, note_type, lower(regexp_replace(text, '\\[\\*\\*.*?\\*\\*\\]', ' ', 'gs')) AS clean_text
 FROM discharge
 """
+
+# Task rows, stand-in model and Breslow curves.
+RISK_CTES = COHORT_CTES + """,
+design AS (
+  SELECT 'readmission' AS task, i.hadm_id, s.split, r.readmission_time_days AS time,
+         r.readmission_event_30d AS event, i.age, i.duration_days
+  FROM idx i JOIN readm r USING (hadm_id) JOIN splits s USING (hadm_id)
+  UNION ALL
+  SELECT 'mortality', i.hadm_id, s.split, m.mortality_time_days, m.mortality_event_12m, i.age, i.duration_days
+  FROM idx i JOIN mort m USING (hadm_id) JOIN splits s USING (hadm_id) WHERE m.death_at_or_before_discharge <> 1
+),
+means AS (SELECT task, avg(age) AS ma, avg(duration_days) AS md FROM design WHERE split = 'train' GROUP BY task),
+ph AS (
+  SELECT d.*, exp(CASE WHEN d.task = 'readmission' THEN 0.02 * (d.age - ma) + 0.05 * (d.duration_days - md)
+                       ELSE 0.04 * (d.age - ma) + 0.03 * (d.duration_days - md) END) AS partial_hazard
+  FROM design d JOIN means USING (task)
+),
+ev AS (SELECT task, time, sum(event) AS d, sum(partial_hazard) AS w FROM ph WHERE split = 'train' GROUP BY task, time),
+rs AS (SELECT task, time, d, sum(w) OVER (PARTITION BY task ORDER BY time DESC) AS r FROM ev),
+grid AS (
+  SELECT 'readmission' AS task, CAST(g AS DOUBLE) AS t, 1.0 AS width FROM range(1, 31) r(g)
+  UNION ALL SELECT 'mortality', CAST(30 * g AS DOUBLE), 1.0 FROM range(1, 13) r(g)
+),
+h0 AS (
+  SELECT g.task, g.t, coalesce(sum(rs.d / rs.r), 0.0) AS h0
+  FROM grid g LEFT JOIN rs ON rs.task = g.task AND rs.time <= g.t AND rs.d > 0
+  GROUP BY g.task, g.t
+),
+curves AS (SELECT p.task, p.hadm_id, h.t, exp(-h.h0 * p.partial_hazard) AS s_t FROM ph p JOIN h0 h USING (task)),
+last_point AS (SELECT task, max(t) AS t FROM grid GROUP BY task),
+hrisk AS (
+  SELECT c.task, c.hadm_id, CASE WHEN c.task = 'readmission' THEN '30d' ELSE '12m' END AS horizon,
+         1.0 - c.s_t AS risk
+  FROM curves c JOIN last_point l ON c.task = l.task AND c.t = l.t
+)
+"""
+
+PARTIAL_HAZARD = "WITH " + RISK_CTES + "SELECT task, hadm_id, partial_hazard FROM ph"
+
+SURVIVAL_CURVES = "WITH " + RISK_CTES + "SELECT * FROM curves"
+
+HORIZON_RISK = "WITH " + RISK_CTES + """
+SELECT task, hadm_id, horizon, risk, round(100.0 * risk, 1) AS risk_percent,
+       CASE WHEN risk < 0.15 THEN 'low' WHEN risk < 0.30 THEN 'medium' ELSE 'high' END AS risk_level
+FROM hrisk
+"""
+
+HAZARD_CURVE = "WITH " + RISK_CTES + """
+SELECT task, hadm_id, t,
+       CASE WHEN lag(s_t, 1, 1.0) OVER w = 0 THEN NULL ELSE 1.0 - s_t / lag(s_t, 1, 1.0) OVER w END AS h_t
+FROM curves WINDOW w AS (PARTITION BY task, hadm_id ORDER BY t)
+"""
+
+RMST = "WITH " + RISK_CTES + "SELECT task, hadm_id, sum(s_t) AS rmst FROM curves GROUP BY task, hadm_id"
+
+DISCHARGE_SCENARIOS = "WITH " + RISK_CTES + """,
+opts AS (SELECT * FROM (VALUES ('HOME', 0.0), ('HOME HEALTH CARE', 0.15), ('SKILLED NURSING FACILITY', 0.30))
+         o(option, effect)),
+sc AS (
+  SELECT p.task, p.hadm_id, o.option, h.t, exp(-h.h0 * p.partial_hazard * exp(o.effect)) AS s
+  FROM ph p JOIN h0 h USING (task), opts o
+),
+per AS (
+  SELECT sc.task, hadm_id, option, sum(s) AS rmst, max(CASE WHEN sc.t = l.t THEN 1.0 - s END) AS risk
+  FROM sc JOIN last_point l USING (task) GROUP BY sc.task, hadm_id, option
+)
+SELECT p.task, p.hadm_id, p.option, p.risk, p.rmst, p.risk - b.risk AS risk_change, p.rmst - b.rmst AS rmst_change
+FROM per p JOIN per b ON b.task = p.task AND b.hadm_id = p.hadm_id AND b.option = 'HOME'
+"""
+
+KAPLAN_MEIER = "WITH " + RISK_CTES + """,
+km_counts AS (
+  SELECT task, split, time AS t, count(*) AS m, sum(event) AS events, count(*) - sum(event) AS censored
+  FROM design GROUP BY task, split, time
+),
+km_risk AS (SELECT *, sum(m) OVER (PARTITION BY task, split ORDER BY t DESC) AS at_risk FROM km_counts),
+km_terms AS (
+  SELECT *, CASE WHEN events = at_risk THEN 1 ELSE 0 END AS z,
+         CASE WHEN events < at_risk THEN ln(1.0 - events / at_risk) ELSE 0.0 END AS l,
+         CASE WHEN events < at_risk THEN events / (at_risk * (at_risk - events)) ELSE 0.0 END AS v
+  FROM km_risk
+),
+km_cum AS (
+  SELECT *, sum(z) OVER w AS cz, sum(l) OVER w AS cl, sum(v) OVER w AS cv
+  FROM km_terms WINDOW w AS (PARTITION BY task, split ORDER BY t)
+)
+SELECT task, split, t, at_risk, events, censored, CASE WHEN cz > 0 THEN 0.0 ELSE exp(cl) END AS survival,
+       CASE WHEN cz = 0 AND cl < 0 THEN exp(-exp(ln(-cl) + 1.959964 * sqrt(cv) / abs(cl))) END AS ci_lower,
+       CASE WHEN cz = 0 AND cl < 0 THEN exp(-exp(ln(-cl) - 1.959964 * sqrt(cv) / abs(cl))) END AS ci_upper
+FROM km_cum
+"""
+
+CONCORDANCE = "WITH " + RISK_CTES + """,
+rr AS (SELECT d.task, d.hadm_id, d.split, d.time, d.event, round(h.risk, 12) AS risk
+        FROM design d JOIN hrisk h USING (task, hadm_id)),
+pairs AS (
+  SELECT i.task, i.split, count(*) AS pairs, count(*) FILTER (WHERE i.risk > j.risk) AS concordant,
+         count(*) FILTER (WHERE i.risk = j.risk) AS tied
+  FROM rr i JOIN rr j ON i.task = j.task AND i.split = j.split AND i.hadm_id <> j.hadm_id
+  WHERE i.event = 1 AND (i.time < j.time OR (i.time = j.time AND j.event = 0))
+  GROUP BY i.task, i.split
+),
+counts AS (SELECT task, split, count(*) AS rows FROM rr GROUP BY task, split)
+SELECT c.task, c.split, c.rows, coalesce(p.pairs, 0) AS pairs, coalesce(p.concordant, 0) AS concordant,
+       coalesce(p.tied, 0) AS tied,
+       CASE WHEN coalesce(p.pairs, 0) > 0 AND c.rows >= 10 THEN (p.concordant + 0.5 * p.tied) / p.pairs END AS c_index
+FROM counts c LEFT JOIN pairs p USING (task, split)
+"""
+
+_CLASSIFICATION_CTE = """,
+cls AS (
+  SELECT d.hadm_id, d.split, d.event AS label, round(h.risk, 12) AS p
+  FROM design d JOIN hrisk h USING (task, hadm_id) WHERE d.task = 'readmission'
+),
+cls_counts AS (
+  SELECT split, count(*) AS rows, count(*) FILTER (WHERE label = 1) AS positives,
+         count(*) FILTER (WHERE label <> 1) AS negatives
+  FROM cls GROUP BY split
+)
+"""
+
+ROC_AUC = "WITH " + RISK_CTES + _CLASSIFICATION_CTE + """,
+u AS (
+  SELECT a.split, sum(CASE WHEN a.p > b.p THEN 1.0 WHEN a.p = b.p THEN 0.5 ELSE 0.0 END) AS u
+  FROM cls a JOIN cls b ON a.split = b.split AND a.label = 1 AND b.label <> 1 GROUP BY a.split
+)
+SELECT c.split, c.positives, c.negatives,
+       CASE WHEN c.positives > 0 AND c.negatives > 0 AND c.rows >= 10 THEN u.u / (c.positives * c.negatives) END
+         AS auc
+FROM cls_counts c LEFT JOIN u USING (split)
+"""
+
+BRIER_SCORE = "WITH " + RISK_CTES + _CLASSIFICATION_CTE + """
+SELECT split, count(*) AS rows, CASE WHEN count(*) >= 10 THEN avg((p - label) * (p - label)) END AS brier
+FROM cls GROUP BY split
+"""
+
+AVERAGE_PRECISION = "WITH " + RISK_CTES + _CLASSIFICATION_CTE + """,
+thr AS (SELECT split, p, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg
+        FROM cls GROUP BY split, p),
+cum AS (SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp FROM thr
+        WINDOW w AS (PARTITION BY split ORDER BY p DESC)),
+ap AS (SELECT split, sum(pos * tp / (tp + fp)) AS s FROM cum GROUP BY split)
+SELECT c.split, c.positives,
+       CASE WHEN c.positives > 0 AND c.rows >= 10 THEN ap.s / c.positives END AS average_precision
+FROM cls_counts c LEFT JOIN ap USING (split)
+"""
+
+_HORIZON_CTE = """,
+hz AS (
+  SELECT d.task, d.time, d.event, round(h.risk, 12) AS risk,
+         CASE WHEN d.event = 1 AND d.time <= CASE WHEN d.task = 'readmission' THEN 30.0 ELSE 360.0 END
+              THEN 1 ELSE 0 END AS label
+  FROM design d JOIN hrisk h USING (task, hadm_id)
+  WHERE d.split = 'test'
+    AND NOT (d.event = 0 AND d.time < CASE WHEN d.task = 'readmission' THEN 30.0 ELSE 360.0 END)
+)
+"""
+
+THRESHOLD_METRICS = "WITH " + RISK_CTES + _HORIZON_CTE + """,
+th AS (SELECT * FROM (VALUES (0.15), (0.30)) t(threshold)),
+cm AS (
+  SELECT task, threshold, count(*) FILTER (WHERE risk >= threshold AND label = 1) AS tp,
+         count(*) FILTER (WHERE risk >= threshold AND label <> 1) AS fp,
+         count(*) FILTER (WHERE risk < threshold AND label <> 1) AS tn,
+         count(*) FILTER (WHERE risk < threshold AND label = 1) AS fn
+  FROM hz, th GROUP BY task, threshold
+)
+SELECT *, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS sensitivity,
+       CASE WHEN tn + fp > 0 THEN tn / (tn + fp) END AS specificity
+FROM cm
+"""
+
+HORIZON_AUC = "WITH " + RISK_CTES + _HORIZON_CTE + """,
+hc AS (SELECT task, count(*) AS rows_used, count(*) FILTER (WHERE label = 1) AS positives,
+              count(*) FILTER (WHERE label = 0) AS negatives FROM hz GROUP BY task),
+hu AS (
+  SELECT a.task, sum(CASE WHEN a.risk > b.risk THEN 1.0 WHEN a.risk = b.risk THEN 0.5 ELSE 0.0 END) AS u
+  FROM hz a JOIN hz b ON a.task = b.task AND a.label = 1 AND b.label = 0 GROUP BY a.task
+)
+SELECT hc.task, hc.rows_used, hc.positives,
+       CASE WHEN hc.positives > 0 AND hc.negatives > 0 THEN hu.u / (hc.positives * hc.negatives) END AS auc
+FROM hc LEFT JOIN hu USING (task)
+"""

@@ -50,7 +50,7 @@ def exact_medians(df: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> D
     collected into one task. All-NULL features get a NULL median.
     """
     spark = df.sparkSession
-    long = long_features(df, features).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    long = long_features(df, features, keep=()).where(F.col("value").isNotNull() & ~F.isnan("value"))
     counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
     totals = counts.groupBy("feature").agg(F.sum("c").alias("n"))
     ranks = totals.select("feature", F.floor((F.col("n") + 1) / 2).cast("long").alias("rank")).unionByName(

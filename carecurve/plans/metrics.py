@@ -15,9 +15,17 @@ from pyspark.sql import functions as F
 
 from carecurve.plans.sequence import running_sums
 
+#: Scores are compared at this many decimal places, so that values equal in
+#: exact arithmetic but a rounding error apart count as ties.
+SCORE_DIGITS = 12
+
+
+def score_value(score: str) -> F.Column:
+    return F.round(F.col(score).cast("double"), SCORE_DIGITS)
+
 
 def _score_counts(df: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:
-    return df.groupBy(*by, F.col(score).cast("double").alias("p")).agg(
+    return df.groupBy(*by, score_value(score).alias("p")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
 
 
@@ -31,6 +39,8 @@ def roc_auc(df: DataFrame, by: Sequence[str], label: str = "label", score: str =
             min_rows: int = 10) -> DataFrame:
     """AUC per group: share of (positive, negative) pairs ranked right, ties counting 1/2.
 
+    Scores are compared at SCORE_DIGITS decimal places.
+
     NULL when a class is absent or the group has fewer than ``min_rows`` rows.
     """
     by = list(by)
@@ -109,7 +119,7 @@ def score_histogram(df: DataFrame, by: Sequence[str], label: str = "label", scor
 
 def concordance(df: DataFrame, by: Sequence[str], time: str = "time", event: str = "event",
                 risk: str = "risk", min_rows: int = 10) -> DataFrame:
-    """Harrell's C-index per group, higher risk meaning an earlier event.
+    """Harrell's C-index per group, higher risk meaning an earlier event (risks compared at SCORE_DIGITS).
 
     A pair (i, j) is comparable when event_i = 1 and time_i < time_j, or the
     times are equal and j is censored. With ``key = 2 * dense_rank(time) +
@@ -121,7 +131,7 @@ def concordance(df: DataFrame, by: Sequence[str], time: str = "time", event: str
     """
     by = list(by)
     base = df.select(*by, F.col(time).cast("double").alias("_t"), F.col(event).cast("int").alias("_e"),
-                     F.col(risk).cast("double").alias("_r"))
+                     score_value(risk).alias("_r"))
     times = base.select(*by, "_t").distinct().withColumn("_one", F.lit(1))
     ranks = running_sums(times, by, ["_t"], {"_one": "_rank"}).select(*by, "_t", "_rank")
     keyed = base.join(ranks, [*by, "_t"], "inner").withColumn(

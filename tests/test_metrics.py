@@ -152,3 +152,25 @@ def test_cox_penalised_matches_dense_solution(spark):
     opt = objective(sliced.coef_std)
     for delta in (np.array([1e-3, 0]), np.array([0, 1e-3]), np.array([-1e-3, 0]), np.array([0, -1e-3])):
         assert objective(sliced.coef_std + delta) <= opt
+
+
+def test_balanced_logistic_matches_exact_newton(spark):
+    from carecurve.plans.logistic import fit_balanced_logistic
+
+    rng = np.random.default_rng(1)
+    n = 200
+    X = rng.normal(size=(n, 3))
+    y = (rng.random(n) < 1 / (1 + np.exp(-(X @ [1.0, -0.5, 0.2] - 1.5)))).astype(int)
+    df = spark.createDataFrame([(int(a), [float(v) for v in x]) for a, x in zip(y, X)],
+                               "event int, features array<double>")
+    fit = fit_balanced_logistic(df, {f: (0.0, 1.0) for f in "abc"}, list("abc"))
+    w = np.where(y == 1, n / (2 * y.sum()), n / (2 * (n - y.sum())))
+    Z = np.c_[np.ones(n), X]
+    b = np.zeros(4)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-Z @ b))
+        g = Z.T @ (w * (p - y)) + np.r_[0, b[1:]]
+        H = (Z * (w * p * (1 - p))[:, None]).T @ Z + np.diag([0, 1, 1, 1.0])
+        b -= np.linalg.solve(H, g)
+    assert fit.intercept == pytest.approx(b[0], abs=1e-8)
+    assert np.allclose(fit.coefficients, b[1:], atol=1e-8)
