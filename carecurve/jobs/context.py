@@ -45,7 +45,8 @@ class Hospital:
 
     @cached_property
     def index(self) -> DataFrame:
-        return cohort.admission_index(self.tables.admissions, self.tables.patients)
+        """The admission index, checkpointed: every label and feature table joins it."""
+        return cohort.admission_index(self.tables.admissions, self.tables.patients).checkpoint(eager=True)
 
     @cached_property
     def next_admission(self) -> DataFrame:

@@ -521,3 +521,174 @@ SELECT hc.task, hc.rows_used, hc.positives,
        CASE WHEN hc.positives > 0 AND hc.negatives > 0 THEN hu.u / (hc.positives * hc.negatives) END AS auc
 FROM hc LEFT JOIN hu USING (task)
 """
+
+_TEST_ROWS = """,
+test_rows AS (SELECT task, hadm_id, time, event FROM design WHERE split = 'test'),
+cens AS (
+  SELECT task, time AS t, count(*) AS m, count(*) FILTER (WHERE event = 0) AS c FROM test_rows GROUP BY task, time
+),
+cens_n AS (SELECT *, sum(m) OVER (PARTITION BY task ORDER BY t DESC) AS n FROM cens),
+cens_terms AS (
+  SELECT task, t, CASE WHEN c = n THEN 1 ELSE 0 END AS z, CASE WHEN c < n THEN ln(1.0 - c / n) ELSE 0.0 END AS l
+  FROM cens_n
+)
+"""
+
+INTEGRATED_BRIER = "WITH " + RISK_CTES + _TEST_ROWS + """,
+g_before AS (
+  SELECT r.task, r.hadm_id, r.time, r.event,
+         CASE WHEN coalesce(sum(ct.z), 0) > 0 THEN 0.0 ELSE exp(coalesce(sum(ct.l), 0.0)) END AS gb
+  FROM test_rows r LEFT JOIN cens_terms ct ON ct.task = r.task AND ct.t < r.time
+  GROUP BY r.task, r.hadm_id, r.time, r.event
+),
+g_grid AS (
+  SELECT g.task, g.t, CASE WHEN coalesce(sum(ct.z), 0) > 0 THEN 0.0 ELSE exp(coalesce(sum(ct.l), 0.0)) END AS gt
+  FROM grid g LEFT JOIN cens_terms ct ON ct.task = g.task AND ct.t <= g.t GROUP BY g.task, g.t
+),
+terms AS (
+  SELECT c.task, c.t, CASE WHEN b.time <= c.t AND b.event = 1 THEN c.s_t * c.s_t / b.gb
+                           WHEN b.time > c.t THEN (1 - c.s_t) * (1 - c.s_t) / gg.gt ELSE 0.0 END AS v
+  FROM curves c JOIN g_before b USING (task, hadm_id) JOIN g_grid gg ON gg.task = c.task AND gg.t = c.t
+),
+bs AS (SELECT task, t, avg(v) AS bs, count(*) AS rows FROM terms GROUP BY task, t),
+seg AS (SELECT *, lag(t) OVER w AS pt, lag(bs) OVER w AS pb FROM bs WINDOW w AS (PARTITION BY task ORDER BY t))
+SELECT task, max(rows) AS rows, arg_max(bs, t) AS brier_at_horizon,
+       sum(CASE WHEN pt IS NOT NULL THEN (bs + pb) / 2 * (t - pt) END) / (max(t) - min(t)) AS ibs
+FROM seg GROUP BY task
+"""
+
+CALIBRATION_BINS = "WITH " + RISK_CTES + """,
+cal AS (
+  SELECT d.task, d.time, d.event, h.risk, CAST(least(floor(h.risk * 10) + 1, 10) AS INTEGER) AS bin
+  FROM design d JOIN hrisk h USING (task, hadm_id) WHERE d.split = 'test'
+),
+cal_t AS (SELECT task, bin, time AS t, count(*) AS m, sum(event) AS d FROM cal GROUP BY task, bin, time),
+cal_n AS (SELECT *, sum(m) OVER (PARTITION BY task, bin ORDER BY t DESC) AS n FROM cal_t),
+cal_s AS (
+  SELECT c.task, c.bin, CASE WHEN sum(CASE WHEN d = n THEN 1 ELSE 0 END) > 0 THEN 0.0
+                             ELSE exp(sum(CASE WHEN d < n THEN ln(1.0 - d / n) ELSE 0.0 END)) END AS s
+  FROM cal_n c JOIN last_point l ON l.task = c.task AND c.t <= l.t GROUP BY c.task, c.bin
+)
+SELECT c.task, c.bin, count(*) AS rows, avg(c.risk) AS mean_predicted, 1.0 - coalesce(max(s.s), 1.0) AS observed
+FROM cal c LEFT JOIN cal_s s USING (task, bin) GROUP BY c.task, c.bin
+"""
+
+SCORE_HISTOGRAM = "WITH " + RISK_CTES + _CLASSIFICATION_CTE + """,
+t AS (SELECT * FROM cls WHERE split = 'test'),
+rng AS (SELECT label, min(p) AS lo, max(p) AS hi FROM t GROUP BY label),
+binned AS (
+  SELECT t.label, CASE WHEN r.hi = r.lo THEN 1 ELSE CAST(least(floor((t.p - r.lo) / (r.hi - r.lo) * 30) + 1, 30)
+                       AS INTEGER) END AS bin
+  FROM t JOIN rng r USING (label)
+),
+counts AS (SELECT label, bin, count(*) AS n FROM binned GROUP BY label, bin)
+SELECT r.label, CAST(b.bin AS INTEGER) AS bin, r.lo + (b.bin - 1) * (r.hi - r.lo) / 30 AS lower,
+       r.lo + b.bin * (r.hi - r.lo) / 30 AS upper, coalesce(c.n, 0) AS count
+FROM rng r CROSS JOIN range(1, 31) b(bin) LEFT JOIN counts c ON c.label = r.label AND c.bin = b.bin
+"""
+
+WARD_RISK_SUMMARY = "WITH " + RISK_CTES + """,
+lv AS (SELECT *, CASE WHEN risk < 0.15 THEN 'low' WHEN risk < 0.30 THEN 'medium' ELSE 'high' END AS lvl FROM hrisk),
+w AS (
+  SELECT i.hadm_id, i.subject_id, i.admission_location, i.discharge_location, i.hospital_expire_flag,
+         r.risk AS r_risk, r.lvl AS r_level, m.lvl AS m_level
+  FROM idx i JOIN splits s USING (hadm_id)
+  LEFT JOIN lv r ON r.hadm_id = i.hadm_id AND r.task = 'readmission'
+  LEFT JOIN lv m ON m.hadm_id = i.hadm_id AND m.task = 'mortality'
+  WHERE s.split = 'test'
+)
+SELECT admission_location, grouping(admission_location) = 1 AS is_total, count(*) AS admissions,
+       count(DISTINCT subject_id) AS patients, count(*) FILTER (WHERE r_level = 'high') AS high_readmission,
+       count(*) FILTER (WHERE m_level = 'high') AS high_mortality,
+       count(*) FILTER (WHERE r_level = 'high') / count(*) AS high_readmission_share,
+       count(*) FILTER (WHERE m_level = 'high') / count(*) AS high_mortality_share,
+       avg(hospital_expire_flag) AS observed_mortality, avg(r_risk) AS expected_readmission,
+       count(*) FILTER (WHERE discharge_location = 'HOME') AS home,
+       count(*) FILTER (WHERE discharge_location = 'HOME HEALTH CARE') AS home_health_care,
+       count(*) FILTER (WHERE discharge_location = 'SKILLED NURSING FACILITY') AS snf
+FROM w GROUP BY ROLLUP (admission_location)
+"""
+
+KAPLAN_MEIER_BY_DESTINATION = "WITH " + RISK_CTES + """,
+kd AS (
+  SELECT d.time, d.event, i.discharge_location
+  FROM design d JOIN idx i USING (hadm_id) WHERE d.task = 'readmission' AND d.split = 'train'
+),
+kd_t AS (SELECT discharge_location, time AS t, count(*) AS m, sum(event) AS d FROM kd GROUP BY ALL),
+kd_n AS (SELECT *, sum(m) OVER (PARTITION BY discharge_location ORDER BY t DESC) AS n FROM kd_t),
+g AS (SELECT CAST(x AS DOUBLE) AS t FROM range(1, 31) r(x)),
+groups AS (SELECT DISTINCT discharge_location FROM kd),
+surv AS (
+  SELECT gr.discharge_location, g.t,
+         CASE WHEN coalesce(sum(CASE WHEN k.d = k.n THEN 1 ELSE 0 END), 0) > 0 THEN 0.0
+              ELSE exp(coalesce(sum(CASE WHEN k.d < k.n THEN ln(1.0 - k.d / k.n) ELSE 0.0 END), 0.0)) END AS survival
+  FROM groups gr CROSS JOIN g
+  LEFT JOIN kd_n k ON k.discharge_location IS NOT DISTINCT FROM gr.discharge_location AND k.t <= g.t
+  GROUP BY gr.discharge_location, g.t
+),
+risk_set AS (
+  SELECT gr.discharge_location, g.t, count(kd.time) AS at_risk
+  FROM groups gr CROSS JOIN g
+  LEFT JOIN kd ON kd.discharge_location IS NOT DISTINCT FROM gr.discharge_location AND kd.time >= g.t
+  GROUP BY gr.discharge_location, g.t
+)
+SELECT s.discharge_location, s.t, r.at_risk, s.survival, 1.0 - s.survival AS risk
+FROM surv s JOIN risk_set r ON r.discharge_location IS NOT DISTINCT FROM s.discharge_location AND r.t = s.t
+"""
+
+LATEST_VITALS = """
+WITH cur AS (SELECT DISTINCT hadm_id FROM admissions WHERE dischtime IS NULL),
+rows AS (
+  SELECT DISTINCT * FROM chartevents
+  WHERE itemid IN (310179, 310050, 310277, 310045, 313762, 313761) AND valuenum IS NOT NULL AND NOT isnan(valuenum)
+),
+r AS (
+  SELECT c.hadm_id, c.charttime, c.storetime,
+         CASE WHEN c.itemid IN (310179, 310050) THEN 'sbp' WHEN c.itemid = 310277 THEN 'spo2'
+              WHEN c.itemid = 310045 THEN 'hr' ELSE 'temp' END AS vital,
+         CASE WHEN c.itemid = 313761 THEN (c.valuenum - 32.0) * 5.0 / 9.0 ELSE c.valuenum END AS value
+  FROM rows c JOIN cur USING (hadm_id)
+),
+k AS (
+  SELECT * FROM r WHERE (vital = 'sbp' AND value BETWEEN 40 AND 300) OR (vital = 'spo2' AND value BETWEEN 50 AND 100)
+     OR (vital = 'hr' AND value BETWEEN 20 AND 250) OR (vital = 'temp' AND value BETWEEN 25 AND 45)
+)
+SELECT hadm_id, vital, arg_max(charttime, (charttime, storetime IS NOT NULL, storetime, value)) AS charttime,
+       arg_max(value, (charttime, storetime IS NOT NULL, storetime, value)) AS value
+FROM k GROUP BY hadm_id, vital
+"""
+
+DISCHARGE_WORKLIST = "WITH " + RISK_CTES + """,
+cur AS (
+  SELECT a.hadm_id, a.subject_id, a.admittime, a.admission_location,
+         CAST(p.anchor_age + year(a.admittime) - p.anchor_year AS INTEGER) AS age,
+         date_diff('day', CAST(a.admittime AS DATE), DATE '2125-01-01') AS duration_days
+  FROM (SELECT DISTINCT * FROM admissions WHERE dischtime IS NULL) a JOIN patients p USING (subject_id)
+  WHERE p.anchor_age + year(a.admittime) - p.anchor_year >= 18
+),
+h_last AS (SELECT h.task, h.h0 FROM h0 h JOIN last_point l ON l.task = h.task AND l.t = h.t),
+sc AS (
+  SELECT c.hadm_id,
+         max(CASE WHEN m.task = 'readmission' THEN 1.0 - exp(-hl.h0 * exp(0.02 * (c.age - m.ma)
+             + 0.05 * (c.duration_days - m.md))) END) AS readmission_risk,
+         max(CASE WHEN m.task = 'mortality' THEN 1.0 - exp(-hl.h0 * exp(0.04 * (c.age - m.ma)
+             + 0.03 * (c.duration_days - m.md))) END) AS mortality_risk
+  FROM cur c CROSS JOIN means m JOIN h_last hl ON hl.task = m.task GROUP BY c.hadm_id
+),
+lv AS (""" + LATEST_VITALS.replace("WITH cur AS", "SELECT * FROM (WITH cur AS") + """)),
+vit AS (
+  SELECT hadm_id, max(value) FILTER (WHERE vital = 'sbp') AS sbp, max(value) FILTER (WHERE vital = 'spo2') AS spo2,
+         max(value) FILTER (WHERE vital = 'hr') AS hr, max(value) FILTER (WHERE vital = 'temp') AS temp
+  FROM lv GROUP BY hadm_id
+)
+SELECT c.admission_location,
+       CAST(row_number() OVER (PARTITION BY c.admission_location
+                               ORDER BY s.mortality_risk DESC, s.readmission_risk DESC, c.hadm_id) AS INTEGER) AS rank,
+       c.hadm_id, c.subject_id, c.admittime, c.age, s.readmission_risk, s.mortality_risk,
+       CASE WHEN s.readmission_risk < 0.15 THEN 'low' WHEN s.readmission_risk < 0.30 THEN 'medium' ELSE 'high' END
+         AS readmission_level,
+       CASE WHEN s.mortality_risk < 0.15 THEN 'low' WHEN s.mortality_risk < 0.30 THEN 'medium' ELSE 'high' END
+         AS mortality_level,
+       v.sbp, v.spo2, v.hr, v.temp
+FROM cur c JOIN sc s USING (hadm_id) LEFT JOIN vit v USING (hadm_id)
+"""

@@ -22,6 +22,13 @@ CASES = [
     (jobs.average_precision, ref.AVERAGE_PRECISION),
     (jobs.threshold_metrics, ref.THRESHOLD_METRICS),
     (jobs.horizon_auc, ref.HORIZON_AUC),
+    (jobs.integrated_brier, ref.INTEGRATED_BRIER),
+    (jobs.calibration_bins, ref.CALIBRATION_BINS),
+    (jobs.score_histogram, ref.SCORE_HISTOGRAM),
+    (jobs.ward_risk_summary, ref.WARD_RISK_SUMMARY),
+    (jobs.kaplan_meier_by_destination, ref.KAPLAN_MEIER_BY_DESTINATION),
+    (jobs.discharge_worklist, ref.DISCHARGE_WORKLIST),
+    (jobs.latest_vitals, ref.LATEST_VITALS),
 ]
 
 
