@@ -14,7 +14,7 @@ from carecurve.jobs.context import Hospital
 from carecurve.operators.gold import FEATURE_COLUMNS
 from carecurve.operators.prepare import TASKS
 from carecurve.plans import metrics, risk as risk_plan
-from carecurve.plans.cox import fit_cox as cox_fit
+from carecurve.plans.cox import fit_cox_groups as cox_fit_groups
 from carecurve.plans.cox import linear_predictor
 from carecurve.plans.logistic import fit_balanced_logistic, predict_proba
 from carecurve.plans.sequence import running_sums
@@ -40,11 +40,9 @@ def kaplan_meier(spark: SparkSession, root: str) -> DataFrame:
 def cox_models(ctx: Hospital) -> dict:
     """Fitted Cox model per task on training rows (None below 10 rows)."""
     if "_cox" not in ctx.__dict__:
-        models = {}
-        for task in TASKS:
-            train = ctx.design.where((F.col("task") == task) & (F.col("split") == "train"))
-            models[task] = cox_fit(train, FEATURE_COLUMNS, penalizer=0.1)
-        ctx.__dict__["_cox"] = models
+        train = ctx.design.where(F.col("split") == "train")
+        fitted = cox_fit_groups(train, FEATURE_COLUMNS, "task", penalizer=0.1)
+        ctx.__dict__["_cox"] = {task: fitted.get(task) for task in TASKS}
     return ctx.__dict__["_cox"]
 
 

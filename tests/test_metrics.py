@@ -174,3 +174,26 @@ def test_balanced_logistic_matches_exact_newton(spark):
         b -= np.linalg.solve(H, g)
     assert fit.intercept == pytest.approx(b[0], abs=1e-8)
     assert np.allclose(fit.coefficients, b[1:], atol=1e-8)
+
+
+def test_stacked_model_curves_are_survival_curves(spark):
+    from carecurve.plans.boosted import fit_stacked
+
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(300):
+        x = rng.normal(size=3)
+        t = float(np.ceil(rng.exponential(10.0 / np.exp(x[0])))) + 0.5
+        e = int(t < 30)
+        split = "train" if i < 200 else ("val" if i < 250 else "test")
+        rows.append((i, split, min(t, 30.0), e, [float(v) for v in x]))
+    df = spark.createDataFrame(rows, "hadm_id long, split string, time double, event int, features array<double>")
+    curves = fit_stacked(df, [float(d) for d in range(1, 31)], max_iter=10).collect()
+    by_row = {}
+    for r in curves:
+        assert 0.0 <= r.s_t <= 1.0
+        by_row.setdefault(r.hadm_id, []).append((r.t, r.s_t))
+    assert len(by_row) == 300
+    for pts in by_row.values():
+        s = [v for _, v in sorted(pts)]
+        assert all(b <= a + 1e-12 for a, b in zip(s, s[1:]))

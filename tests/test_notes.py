@@ -43,3 +43,34 @@ def test_note_profile_exact_percentiles(spark, sf001):
     for q, v in ((0.25, prof.tokens_p25), (0.5, prof.tokens_p50), (0.75, prof.tokens_p75)):
         assert v == counts[max(1, math.ceil(q * n)) - 1]
     assert (prof.tokens_min, prof.tokens_max) == (counts[0], counts[-1])
+
+
+def test_token_quantiles_within_rank_bounds(spark, sf001):
+    per_type = {}
+    typed = jobs.note_tokens(spark, sf001).join(
+        spark.read.parquet(f"{sf001}/discharge.parquet").select("note_id", "note_type"), "note_id")
+    for r in typed.collect():
+        per_type.setdefault(r.note_type, []).append(r.n_tokens)
+    for r in jobs.note_token_quantiles(spark, sf001).collect():
+        vals = sorted(per_type[r.note_type])
+        n = len(vals)
+        assert r.notes == n
+        for q, v in ((0.05, r.p05), (0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            target = max(1, math.ceil(q * n))
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_embeddings_are_mean_word_vectors(spark, sf001):
+    import numpy as np
+
+    vectors = {r.word: np.array(r.vector) for r in jobs.note_word_vectors(spark, sf001).collect()}
+    assert vectors and all(len(v) == 128 for v in vectors.values())
+    emb = jobs.note_embeddings(spark, sf001)
+    assert len(emb.columns) == 129 and emb.columns[1] == "note_emb_001"
+    tokens = {}
+    for r in jobs.note_tokens(spark, sf001).collect():
+        tokens.setdefault(r.hadm_id, []).extend(t for t in r.tokens if t in vectors)
+    for r in emb.limit(5).collect():
+        expect = np.mean([vectors[t] for t in tokens[r.hadm_id]], axis=0)
+        assert np.allclose(np.array(list(r)[1:]), expect, atol=1e-9)

@@ -111,3 +111,16 @@ def test_icu_alignment(spark, sf001):
     assert drift["gender_code"].in_right and not drift["gender_code"].missing_required
     assert drift["creatinine_mean"].missing_required
     assert not jobs.schema_check_passes(jobs.schema_drift(spark, sf001))
+
+
+def test_lockstep_cox_equals_separate_fits(spark, sf001):
+    import numpy as np
+
+    from carecurve.plans.cox import fit_cox, fit_cox_groups
+
+    train = jobs.task_design_matrix(spark, sf001).where("split = 'train'")
+    together = fit_cox_groups(train, FEATURE_COLUMNS, "task")
+    for task in ("readmission", "mortality"):
+        alone = fit_cox(train.where(F.col("task") == task), FEATURE_COLUMNS)
+        assert together[task].features == alone.features
+        assert np.allclose(together[task].coef, alone.coef, rtol=1e-7, atol=1e-10)
