@@ -10,6 +10,7 @@ from carecurve.jobs.context import Hospital
 from carecurve.operators import prepare
 from carecurve.operators.gold import FEATURE_COLUMNS, VITAL_STAT_COLUMNS
 from carecurve.session import output_path
+from carecurve.sources.tables import read_split
 
 
 def gold_admissions(spark: SparkSession, root: str) -> DataFrame:
@@ -67,12 +68,11 @@ def export_splits(spark: SparkSession, root: str) -> DataFrame:
     is scanned. A split without rows still gets an empty dataset.
     """
     ctx = Hospital.of(spark, root)
-    stored = spark.read.parquet(ctx.gold_path)
     columns = [c for c in ctx.gold.columns if c != "split"]
     counts = []
     for split in ("train", "val", "test"):
         path = output_path(spark, root, f"gold_{split}")
-        part = stored.where(F.col("split") == split).select(*columns)
+        part = read_split(spark, ctx.gold_path, split).select(*columns)
         part.write.mode("overwrite").option("compression", "snappy").parquet(path)
         counts.append((split, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "split string, rows bigint")

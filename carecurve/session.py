@@ -14,11 +14,14 @@ from pyspark.sql import SparkSession
 
 #: Settings every job relies on: adaptive execution re-plans joins at run time
 #: (broadcasting a side only when its measured size is under the threshold) and
-#: splits skewed shuffle partitions; the session clock is UTC.
+#: splits skewed join partitions, even when that costs an extra shuffle before a
+#: following aggregation (one admission may hold a large share of chart rows);
+#: the session clock is UTC.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",

@@ -55,3 +55,15 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None,
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
+
+
+def read_split(spark: SparkSession, path: str, split: str | None = None, column: str = "split") -> DataFrame:
+    """Read a table partitioned by ``column``, or only one of its splits.
+
+    The root is read and filtered, so partition pruning scans only that
+    split's folder and the partition column stays in the schema.
+    """
+    from pyspark.sql import functions as F
+
+    df = spark.read.parquet(path)
+    return df if split is None else df.where(F.col(column) == split)
