@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecurve.functions import clinical
 from carecurve.jobs.context import Hospital
 from carecurve.operators import cohort, labels
 from carecurve.session import output_path
@@ -130,7 +129,3 @@ def labelled_rows(spark: SparkSession, root: str) -> DataFrame:
     all_stays = ctx.tables.admissions.select("hadm_id").distinct()
     joined = all_stays.join(ctx.readmission, "hadm_id", "left")
     return labels.labelled_rows(joined, "readmission_time_days", "readmission_event_30d")
-
-
-def gender_codes(df: DataFrame) -> DataFrame:
-    return df.withColumn("gender_code", clinical.gender_code(F.col("gender")))
