@@ -5,8 +5,9 @@
 * Mortality: the recorded date of death within 365 days of discharge. ``dod``
   is a date, so a death dated on or before the discharge day gives a
   non-positive gap; such stays are labelled survivors and flagged.
-* The in-hospital label and stay-length readmission flag reproduce the
-  modelling notebook's definitions, which use the stay length as time.
+* Stay-length variants: an in-hospital death label whose time is the stay
+  length in months (a month being 365/12 days), and a 30-day readmission
+  flag restricted to stays of at most 30 calendar days.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from carecurve.functions.clinical import days_between
 from carecurve.plans.sequence import next_in_order
 
 DAYS_PER_MONTH = 30.4375
-NOTEBOOK_DAYS_PER_MONTH = 365.0 / 12.0
+STAY_DAYS_PER_MONTH = 365.0 / 12.0
 
 
 def next_admission(index: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def in_hospital_mortality_label(silver: DataFrame, months: float = 12.0) -> Data
     dur = F.col("duration_days")
     return silver.select(
         "hadm_id",
-        F.least(dur / F.lit(NOTEBOOK_DAYS_PER_MONTH), F.lit(float(months))).alias("time_months"),
+        F.least(dur / F.lit(STAY_DAYS_PER_MONTH), F.lit(float(months))).alias("time_months"),
         F.when((dur <= 365) & (F.col("event_flag_mortality") == 1), 1).otherwise(0).cast("int")
         .alias("event_observed"),
     )
