@@ -59,7 +59,7 @@ splits AS (
 """
 
 READMISSION_RATE_BY_YEAR = "WITH " + COHORT_CTES + """
-SELECT i.admityear, count(*) AS admissions, sum(r.readmission_event_30d) AS readmissions,
+SELECT i.admityear, count(*) AS admissions, CAST(sum(r.readmission_event_30d) AS BIGINT) AS readmissions,
        sum(r.readmission_event_30d) / count(*) AS readmission_share
 FROM idx i JOIN readm r USING (hadm_id)
 GROUP BY i.admityear
@@ -110,8 +110,9 @@ FROM idx i JOIN readm r USING (hadm_id)
 ADMISSION_SPLITS = "WITH " + COHORT_CTES + "SELECT * FROM splits"
 
 SPLIT_LABEL_COUNTS = "WITH " + COHORT_CTES + """
-SELECT s.split, count(*) AS rows, sum(r.readmission_event_30d) AS readmissions,
-       sum(m.mortality_event_12m) AS deaths_12m, sum(m.death_at_or_before_discharge) AS early_deaths,
+SELECT s.split, count(*) AS rows, CAST(sum(r.readmission_event_30d) AS BIGINT) AS readmissions,
+       CAST(sum(m.mortality_event_12m) AS BIGINT) AS deaths_12m,
+       CAST(sum(m.death_at_or_before_discharge) AS BIGINT) AS early_deaths,
        sum(r.readmission_event_30d) / count(*) AS readmission_rate,
        sum(m.mortality_event_12m) / count(*) AS mortality_rate
 FROM splits s JOIN readm r USING (hadm_id) JOIN mort m USING (hadm_id)
@@ -409,10 +410,12 @@ FROM per p JOIN per b ON b.task = p.task AND b.hadm_id = p.hadm_id AND b.option
 
 KAPLAN_MEIER = "WITH " + RISK_CTES + """,
 km_counts AS (
-  SELECT task, split, time AS t, count(*) AS m, sum(event) AS events, count(*) - sum(event) AS censored
+  SELECT task, split, time AS t, count(*) AS m, CAST(sum(event) AS BIGINT) AS events,
+         CAST(count(*) - sum(event) AS BIGINT) AS censored
   FROM design GROUP BY task, split, time
 ),
-km_risk AS (SELECT *, sum(m) OVER (PARTITION BY task, split ORDER BY t DESC) AS at_risk FROM km_counts),
+km_risk AS (SELECT *, CAST(sum(m) OVER (PARTITION BY task, split ORDER BY t DESC) AS BIGINT) AS at_risk
+             FROM km_counts),
 km_terms AS (
   SELECT *, CASE WHEN events = at_risk THEN 1 ELSE 0 END AS z,
          CASE WHEN events < at_risk THEN ln(1.0 - events / at_risk) ELSE 0.0 END AS l,
@@ -497,7 +500,7 @@ hz AS (
 """
 
 THRESHOLD_METRICS = "WITH " + RISK_CTES + _HORIZON_CTE + """,
-th AS (SELECT * FROM (VALUES (0.15), (0.30)) t(threshold)),
+th AS (SELECT CAST(threshold AS DOUBLE) AS threshold FROM (VALUES (0.15), (0.30)) t(threshold)),
 cm AS (
   SELECT task, threshold, count(*) FILTER (WHERE risk >= threshold AND label = 1) AS tp,
          count(*) FILTER (WHERE risk >= threshold AND label <> 1) AS fp,
