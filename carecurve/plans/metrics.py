@@ -136,13 +136,8 @@ def concordance(df: DataFrame, by: Sequence[str], time: str = "time", event: str
     ranks = running_sums(times, by, ["_t"], {"_one": "_rank"}).select(*by, "_t", "_rank")
     keyed = base.join(ranks, [*by, "_t"], "inner").withColumn(
         "_key", (F.col("_rank") * 2 + (1 - F.col("_e"))).cast("long"))
-    # Comparable pairs: event rows times the rows with a larger key.
-    key_counts = keyed.groupBy(*by, "_key").agg(F.count(F.lit(1)).alias("_n"),
-                                                 F.sum("_e").alias("_ev"))
-    above = running_sums(key_counts, by, ["_key"], {"_n": "_ge"}, descending=True)
-    pairs = above.groupBy(*by).agg(F.sum(F.col("_ev") * (F.col("_ge") - F.col("_n"))).alias("pairs"))
-    max_key = keyed.agg(F.max("_key")).first()[0] or 1
-    levels = max(1, int(max_key).bit_length())
+    max_rank = ranks.agg(F.max("_rank")).first()[0] or 0
+    levels = max(1, int(2 * max_rank + 1).bit_length())
     exploded = keyed.select(*by, "_key", "_e", "_r", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("_lvl"))
     bit = F.expr("shiftright(_key, _lvl) & 1")
     sided = exploded.select(*by, "_lvl", F.expr("shiftright(_key, _lvl + 1)").alias("_pre"), "_r",
@@ -151,6 +146,9 @@ def concordance(df: DataFrame, by: Sequence[str], time: str = "time", event: str
     sided = sided.where((F.col("_left") == 1) | (F.col("_right") == 1))
     grp = [*by, "_lvl", "_pre"]
     per_risk = sided.groupBy(*grp, "_r").agg(F.sum("_left").alias("_l"), F.sum("_right").alias("_rr"))
+    # Comparable pairs: every (event row with bit 0, row with bit 1) in a prefix group.
+    pairs = (per_risk.groupBy(*grp).agg((F.sum("_l") * F.sum("_rr")).alias("_p"))
+             .groupBy(*by).agg(F.sum("_p").alias("pairs")))
     cum = running_sums(per_risk, grp, ["_r"], {"_rr": "_rcum"})
     counted = cum.groupBy(*by).agg(
         F.sum(F.col("_l") * (F.col("_rcum") - F.col("_rr"))).alias("concordant"),
