@@ -695,3 +695,15 @@ SELECT c.admission_location,
        v.sbp, v.spo2, v.hr, v.temp
 FROM cur c JOIN sc s USING (hadm_id) LEFT JOIN vit v USING (hadm_id)
 """
+
+ROC_CURVE = "WITH " + RISK_CTES + _CLASSIFICATION_CTE + """,
+thr AS (SELECT split, p, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg
+        FROM cls GROUP BY split, p),
+cum AS (SELECT split, p AS threshold, CAST(sum(pos) OVER w AS BIGINT) AS tp, CAST(sum(neg) OVER w AS BIGINT) AS fp
+        FROM thr WINDOW w AS (PARTITION BY split ORDER BY p DESC)),
+both_classes AS (SELECT * FROM cls_counts WHERE positives > 0 AND negatives > 0)
+SELECT c.split, c.threshold, c.tp, c.fp, c.tp / b.positives AS tpr, c.fp / b.negatives AS fpr
+FROM cum c JOIN both_classes b USING (split)
+UNION ALL
+SELECT split, CAST(NULL AS DOUBLE), CAST(0 AS BIGINT), CAST(0 AS BIGINT), 0.0, 0.0 FROM both_classes
+"""

@@ -18,6 +18,7 @@ CASES = [
     (jobs.kaplan_meier, ref.KAPLAN_MEIER),
     (jobs.concordance, ref.CONCORDANCE),
     (jobs.roc_auc, ref.ROC_AUC),
+    (jobs.roc_curve, ref.ROC_CURVE),
     (jobs.brier_score, ref.BRIER_SCORE),
     (jobs.average_precision, ref.AVERAGE_PRECISION),
     (jobs.threshold_metrics, ref.THRESHOLD_METRICS),
