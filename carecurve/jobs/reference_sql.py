@@ -707,3 +707,112 @@ FROM cum c JOIN both_classes b USING (split)
 UNION ALL
 SELECT split, CAST(NULL AS DOUBLE), CAST(0 AS BIGINT), CAST(0 AS BIGINT), 0.0, 0.0 FROM both_classes
 """
+
+
+def _gold_sql() -> str:
+    """Common table expressions building the Gold feature columns in DuckDB (``gold``)."""
+    from carecurve.operators.gold import CHAPTER_COLUMNS, LAB_STAT_COLUMNS, VITAL_STAT_COLUMNS
+
+    flags = ", ".join(f"CAST(max(CASE WHEN chapter = {n} THEN 1 ELSE 0 END) AS INTEGER) AS icd_chapter_{n:02d}"
+                      for n in range(1, 22))
+    feats = ", ".join([*VITAL_STAT_COLUMNS, *LAB_STAT_COLUMNS, *CHAPTER_COLUMNS])
+    return ("WITH " + COHORT_CTES + "," + VITAL_CTES + "," + DIAGNOSIS_CTES
+            + ", vf AS (" + _vital_stats("hadm_id") + " FROM kept GROUP BY hadm_id)"
+            + ", lf AS (" + _lab_stats() + ")"
+            + f", dxf AS (SELECT hadm_id, {flags} FROM ndx GROUP BY hadm_id)"
+            + """, gold AS (
+  SELECT i.hadm_id, i.gender, s.split,
+         CASE WHEN i.gender IN ('M', 'm') THEN 1 WHEN i.gender IN ('F', 'f') THEN 0 END AS gender_code,
+         i.age, i.duration_days, """ + feats + """
+  FROM idx i JOIN splits s USING (hadm_id) LEFT JOIN vf USING (hadm_id) LEFT JOIN lf USING (hadm_id)
+  LEFT JOIN dxf USING (hadm_id)
+)
+""")
+
+
+def _train_medians() -> str:
+    from carecurve.operators.gold import FEATURE_COLUMNS
+
+    parts = [f"SELECT '{f}' AS feature, median(CAST({f} AS DOUBLE)) AS median FROM gold WHERE split = 'train'"
+             for f in FEATURE_COLUMNS]
+    return _gold_sql() + " UNION ALL ".join(parts)
+
+
+def _feature_coverage() -> str:
+    from carecurve.operators.gold import LAB_STAT_COLUMNS, VITAL_STAT_COLUMNS
+
+    cols = [c for c in (*VITAL_STAT_COLUMNS, *LAB_STAT_COLUMNS) if not c.endswith("_count")]
+    parts = [f"SELECT '{c}' AS feature, avg(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0.0 END) AS missing_rate, "
+             f"CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max FROM gold" for c in cols]
+    means = [f"{v}_mean" for v in ("sbp", "spo2", "hr", "temp", "rr")]
+    all_null = " AND ".join(f"{m} IS NULL" for m in means)
+    any_null = " OR ".join(f"{m} IS NULL" for m in means)
+    parts.append(f"SELECT 'any_vital', avg(CASE WHEN {all_null} THEN 1.0 ELSE 0.0 END), CAST(NULL AS DOUBLE), "
+                 f"CAST(NULL AS DOUBLE) FROM gold")
+    parts.append(f"SELECT 'all_vitals', avg(CASE WHEN {any_null} THEN 1.0 ELSE 0.0 END), CAST(NULL AS DOUBLE), "
+                 f"CAST(NULL AS DOUBLE) FROM gold")
+    return _gold_sql() + " UNION ALL ".join(parts)
+
+
+TRAIN_MEDIANS = _train_medians()
+
+FEATURE_COVERAGE = _feature_coverage()
+
+ENCODE_GENDER = "WITH " + COHORT_CTES + """
+SELECT hadm_id, gender,
+       CAST(CASE WHEN gender IN ('M', 'm') THEN 1 WHEN gender IN ('F', 'f') THEN 0 END AS INTEGER) AS gender_code
+FROM idx
+"""
+
+
+def _imputed_sql() -> str:
+    """Adds ``med`` (train medians), ``fills`` and ``imputed`` (long form) to the Gold expressions."""
+    from carecurve.operators.gold import FEATURE_COLUMNS
+
+    meds = " UNION ALL ".join(
+        f"SELECT '{f}' AS feature, median(CAST({f} AS DOUBLE)) AS median FROM gold WHERE split = 'train'"
+        for f in FEATURE_COLUMNS)
+    longs = " UNION ALL ".join(
+        f"SELECT hadm_id, split, '{f}' AS feature, CAST({f} AS DOUBLE) AS raw FROM gold" for f in FEATURE_COLUMNS)
+    return _gold_sql() + f""", med AS ({meds}),
+fills AS (
+  SELECT feature, CASE WHEN feature LIKE 'icd_chapter_%' OR median IS NULL THEN 0.0 ELSE median END AS fill FROM med
+),
+imputed AS (
+  SELECT l.hadm_id, l.feature, l.split, coalesce(l.raw, f.fill) AS value
+  FROM ({longs}) l JOIN fills f USING (feature)
+)
+"""
+
+
+IMPUTE_FEATURES = _imputed_sql() + "SELECT hadm_id, feature, split, value FROM imputed"
+
+STANDARDIZE_FEATURES = _imputed_sql() + """,
+moments AS (
+  SELECT feature, avg(value) AS m, CASE WHEN coalesce(stddev_pop(value), 0) = 0 THEN 1.0 ELSE stddev_pop(value) END AS s
+  FROM imputed WHERE split = 'train' GROUP BY feature
+)
+SELECT i.hadm_id, i.feature, i.split, (i.value - m.m) / m.s AS z FROM imputed i JOIN moments m USING (feature)
+"""
+
+SAMPLE_CAPPED = "WITH " + COHORT_CTES + """,
+hashed AS (
+  SELECT hadm_id, ((hadm_id % 4294967296) * 40503 + 42) % 4294967296 AS h
+  FROM splits WHERE split = 'train'
+)
+SELECT hadm_id, h FROM hashed WHERE h < 0.1 * 4294967296 ORDER BY h, hadm_id LIMIT 50000
+"""
+
+ENCODE_CATEGORIES = "WITH " + COHORT_CTES + """,
+g AS (SELECT i.*, s.split FROM idx i JOIN splits s USING (hadm_id)),
+long AS (
+  SELECT hadm_id, split, 'admission_type' AS "column", admission_type AS value FROM g
+  UNION ALL SELECT hadm_id, split, 'insurance', insurance FROM g
+  UNION ALL SELECT hadm_id, split, 'marital_status', marital_status FROM g
+  UNION ALL SELECT hadm_id, split, 'race', race FROM g
+  UNION ALL SELECT hadm_id, split, 'discharge_location', discharge_location FROM g
+),
+levels AS (SELECT DISTINCT "column", value AS level FROM long WHERE split = 'train' AND value IS NOT NULL)
+SELECT l.hadm_id, l."column", v.level, CAST(CASE WHEN l.value = v.level THEN 1 ELSE 0 END AS INTEGER) AS indicator
+FROM long l JOIN levels v USING ("column")
+"""
