@@ -117,9 +117,13 @@ def encode_categories(df: DataFrame, levels: DataFrame, columns: Sequence[str] =
 
     A NULL or unseen value gives 0 on every level of its column.
     """
+    from carecurve.plans.joins import lookup_join
+
     long = df.select("hadm_id", *[F.col(c).cast("string").alias(c) for c in columns]).unpivot(
         ["hadm_id"], list(columns), "column", "value")
-    joined = long.join(levels, "column", "inner")
+    # Only five join keys (the column names): the level table is broadcast
+    # when small, else the admissions are salted so no column lands on one task.
+    joined = lookup_join(long, levels, ["column"], salt_from=["hadm_id"])
     return joined.select("hadm_id", "column", "level",
                          F.when(F.col("value") == F.col("level"), 1).otherwise(0).cast("int").alias("indicator"))
 

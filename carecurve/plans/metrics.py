@@ -105,7 +105,9 @@ def score_histogram(df: DataFrame, by: Sequence[str], label: str = "label", scor
     """
     by = [*by, label]
     rng = df.groupBy(*by).agg(F.min(score).alias("lo"), F.max(score).alias("hi"))
-    with_rng = df.join(rng, by, "inner")
+    # One row per group and label value: a bounded table, joined by broadcast
+    # so the two label values never become two shuffle partitions.
+    with_rng = df.join(F.broadcast(rng), by, "inner")
     width = F.col("hi") - F.col("lo")
     b = F.when(width == 0, F.lit(1)).otherwise(
         F.least(F.floor((F.col(score) - F.col("lo")) / width * bins) + 1, F.lit(bins))).cast("int")

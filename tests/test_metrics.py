@@ -197,3 +197,13 @@ def test_stacked_model_curves_are_survival_curves(spark):
     for pts in by_row.values():
         s = [v for _, v in sorted(pts)]
         assert all(b <= a + 1e-12 for a, b in zip(s, s[1:]))
+
+
+def test_lookup_join_salted_path_matches_broadcast(spark):
+    from carecurve.plans.joins import lookup_join
+
+    large = spark.range(0, 500).select((F.col("id") % 3).cast("string").alias("k"), F.col("id"))
+    lookup = spark.createDataFrame([("0", "a"), ("0", "b"), ("1", "c"), ("2", "d")], "k string, level string")
+    small = sorted(tuple(r) for r in lookup_join(large, lookup, ["k"]).collect())
+    salted = sorted(tuple(r) for r in lookup_join(large, lookup, ["k"], max_broadcast_rows=1, buckets=5).collect())
+    assert small == salted and len(small) == 167 * 2 + 167 + 166
