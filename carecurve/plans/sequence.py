@@ -111,7 +111,7 @@ def next_in_order(df: DataFrame, by: Sequence[str], order: Sequence[str],
 
 def rank_select(counts: DataFrame, by: Sequence[str], value: str, count: str,
                 ranks: DataFrame, rank_col: str = "rank",
-                n_slices: int | None = None) -> DataFrame:
+                n_slices: int | None = None, max_broadcast_requests: int = 100_000) -> DataFrame:
     """Return, per group and requested rank, the value holding that rank in sorted order.
 
     ``counts`` has one row per (by, value) with its multiplicity; ``ranks``
@@ -124,5 +124,8 @@ def rank_select(counts: DataFrame, by: Sequence[str], value: str, count: str,
                      (F.col("_cum") - F.col(count) + F.lit(1)).alias("_first"), "_cum")
     cond = [F.col(c) == F.col(f"_g_{c}") for c in by]
     cond += [F.col(rank_col) >= F.col("_first"), F.col(rank_col) <= F.col("_cum")]
-    picked = ranks.join(cum, cond, "inner")
+    # A few requested ranks per group: broadcast them (checked) so the counts
+    # are never shuffled by group, which would put a whole group in one task.
+    requests = F.broadcast(ranks) if ranks.count() <= max_broadcast_requests else ranks
+    picked = cum.join(requests, cond, "inner")
     return picked.select(*ranks.columns, F.col("_picked").alias(value))
