@@ -65,14 +65,24 @@ class Hospital:
         return labels.admission_splits(self.index)
 
     # Features ---------------------------------------------------------------
+    # Silver feature tables are written once and every consumer (their own
+    # queries, Gold, coverage reports) reads the stored table, so the largest
+    # tables are scanned once for features and the lineage is cut there.
+
+    def stored(self, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+        """Write ``df`` as table ``name`` (overwriting) and return the stored table with ``df``'s schema."""
+        path = output_path(self.spark, self.root, name)
+        write_table(df, path, partition_by=partition_by)
+        table = self.spark.read.parquet(path)
+        return table.select(*[table[f.name].cast(f.dataType).alias(f.name) for f in df.schema.fields])
 
     @cached_property
     def vital_features(self) -> DataFrame:
-        return vitals.vital_features(self.tables.chartevents, self.index)
+        return self.stored(vitals.vital_features(self.tables.chartevents, self.index), "silver_vitals")
 
     @cached_property
     def lab_features(self) -> DataFrame:
-        return labs.lab_features(self.tables.labevents, self.index)
+        return self.stored(labs.lab_features(self.tables.labevents, self.index), "silver_labs")
 
     @cached_property
     def first_day_vital_rows(self) -> DataFrame:
@@ -84,13 +94,14 @@ class Hospital:
 
     @cached_property
     def diagnosis_features(self) -> DataFrame:
-        return diagnoses.diagnosis_features(self.normalized_diagnoses)
+        return self.stored(diagnoses.diagnosis_features(self.normalized_diagnoses), "silver_diagnoses")
 
     # ICU-unit data set ------------------------------------------------------
 
     @cached_property
     def icu_stay_vitals(self) -> DataFrame:
-        return icu.stay_vital_features(self.tables.icu_patient, self.tables.vital_periodic)
+        return self.stored(icu.stay_vital_features(self.tables.icu_patient, self.tables.vital_periodic),
+                           "silver_icu_stays", partition_by="hospitalid")
 
     @cached_property
     def icu_age(self) -> DataFrame:

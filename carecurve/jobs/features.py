@@ -5,31 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecurve.functions.clinical import LAB_ITEMS, VITAL_ORDER
+from carecurve.functions.clinical import CHAPTER_COLUMNS, VITAL_ORDER
 from carecurve.jobs.context import Hospital
 from carecurve.operators import diagnoses, icu, quality, vitals
-from carecurve.session import output_path
-from carecurve.sources.tables import write_table
-
-
-def _write_and_read(spark: SparkSession, df: DataFrame, root: str, name: str,
-                    partition_by: str | None = None) -> DataFrame:
-    path = output_path(spark, root, name)
-    write_table(df, path, partition_by=partition_by)
-    stored = spark.read.parquet(path)
-    return stored.select(*[F.col(c).cast(t) for c, t in df.dtypes])
+from carecurve.operators.gold import LAB_STAT_COLUMNS, VITAL_STAT_COLUMNS
 
 
 # Hospital vitals and labs ----------------------------------------------------
 
 def vital_features(spark: SparkSession, root: str) -> DataFrame:
-    """Write the Silver vitals table (first-24-hour statistics per admission) and return it."""
-    return _write_and_read(spark, Hospital.of(spark, root).vital_features, root, "silver_vitals")
+    """The Silver vitals table (first-24-hour statistics per admission), written once per session."""
+    return Hospital.of(spark, root).vital_features
 
 
 def lab_features(spark: SparkSession, root: str) -> DataFrame:
-    """Write the Silver labs table (whole-stay statistics per admission) and return it."""
-    return _write_and_read(spark, Hospital.of(spark, root).lab_features, root, "silver_labs")
+    """The Silver labs table (whole-stay statistics per admission), written once per session."""
+    return Hospital.of(spark, root).lab_features
 
 
 def first_day_vital_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -58,10 +49,6 @@ def leakage_audit(spark: SparkSession, root: str) -> DataFrame:
     return quality.leakage_audit(sources, ctx.index)
 
 
-VITAL_STAT_COLUMNS = tuple(f"{v}_{s}" for v in VITAL_ORDER for s in ("mean", "min", "max", "count"))
-LAB_STAT_COLUMNS = tuple(f"{t}_{s}" for t in LAB_ITEMS for s in ("mean", "min", "max", "latest", "count"))
-
-
 def feature_coverage(spark: SparkSession, root: str) -> DataFrame:
     ctx = Hospital.of(spark, root)
     feats = ctx.vital_features.join(ctx.lab_features, "hadm_id", "full")
@@ -80,11 +67,8 @@ def primary_diagnosis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def diagnosis_chapter_flags(spark: SparkSession, root: str) -> DataFrame:
-    """Write the Silver diagnoses table (chapter flags and primary code) and return the flags."""
-    ctx = Hospital.of(spark, root)
-    stored = _write_and_read(spark, ctx.diagnosis_features, root, "silver_diagnoses")
-    from carecurve.functions.clinical import CHAPTER_COLUMNS
-    return stored.select("hadm_id", *CHAPTER_COLUMNS)
+    """Chapter flags from the Silver diagnoses table (flags and primary code), written once per session."""
+    return Hospital.of(spark, root).diagnosis_features.select("hadm_id", *CHAPTER_COLUMNS)
 
 
 def diagnosis_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -107,9 +91,8 @@ def harmonized_icu_vitals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def icu_stay_vitals(spark: SparkSession, root: str) -> DataFrame:
-    """Write the Silver unit-stay table partitioned by hospital and return it."""
-    ctx = Hospital.of(spark, root)
-    return _write_and_read(spark, ctx.icu_stay_vitals, root, "silver_icu_stays", partition_by="hospitalid")
+    """The Silver unit-stay table, written partitioned by hospital once per session."""
+    return Hospital.of(spark, root).icu_stay_vitals
 
 
 def hospital_distribution(spark: SparkSession, root: str) -> DataFrame:
