@@ -430,3 +430,29 @@ def stacked_survival_models(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def cox_survival_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Survival curve of every admission on its task grid from the fitted ridge Cox model.
+
+    Relative risk is ``exp((x - train mean) . beta)`` with the fitted
+    coefficients; the Breslow baseline comes from each task's training rows.
+    Tasks without a fit give no rows.
+    """
+    from carecurve.plans.survival import breslow_baseline, curves_from_baseline
+
+    ctx = _ctx(spark, root)
+    parts = []
+    for task, model in cox_models(ctx).items():
+        if model is None:
+            continue
+        rows = linear_predictor(ctx.design.where(F.col("task") == task), model, FEATURE_COLUMNS, out="lp")
+        scored = rows.withColumn("partial_hazard", F.exp("lp"))
+        base = breslow_baseline(scored.where("split = 'train'"), ["task"], TASKS[task]["grid"])
+        parts.append(curves_from_baseline(scored, base, ["task"]))
+    if not parts:
+        return spark.createDataFrame([], "task string, hadm_id bigint, t double, s_t double")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

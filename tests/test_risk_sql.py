@@ -58,3 +58,20 @@ def test_prediction_records_shape(spark, sf001):
         s = [p.s_t for p in r.survival_function]
         assert all(b <= a + 1e-15 for a, b in zip(s, s[1:]))
         assert 0.0 <= r.rmst <= (30 if r.task == "readmission" else 12)
+
+
+def test_fitted_cox_curves_are_survival_curves(spark, sf001):
+    rows = jobs.cox_survival_curves(spark, sf001).orderBy("task", "hadm_id", "t").collect()
+    assert rows
+    prev = {}
+    for r in rows:
+        assert 0.0 <= r.s_t <= 1.0
+        key = (r.task, r.hadm_id)
+        if key in prev:
+            assert r.s_t <= prev[key] + 1e-15
+        prev[key] = r.s_t
+    grid = {"readmission": 30, "mortality": 12}
+    counts = {}
+    for r in rows:
+        counts[(r.task, r.hadm_id)] = counts.get((r.task, r.hadm_id), 0) + 1
+    assert all(n == grid[k[0]] for k, n in counts.items())
