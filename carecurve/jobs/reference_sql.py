@@ -816,3 +816,33 @@ levels AS (SELECT DISTINCT "column", value AS level FROM long WHERE split = 'tra
 SELECT l.hadm_id, l."column", v.level, CAST(CASE WHEN l.value = v.level THEN 1 ELSE 0 END AS INTEGER) AS indicator
 FROM long l JOIN levels v USING ("column")
 """
+
+HOURLY_VITAL_WINDOWS = """
+WITH rows AS (
+  SELECT DISTINCT * FROM chartevents
+  WHERE itemid IN (310179, 310050, 310277, 310045, 313762, 313761, 310210) AND valuenum IS NOT NULL
+    AND NOT isnan(valuenum)
+),
+r AS (
+  SELECT stay_id, hadm_id, charttime,
+         CASE WHEN itemid IN (310179, 310050) THEN 'sbp' WHEN itemid = 310277 THEN 'spo2'
+              WHEN itemid = 310045 THEN 'hr' WHEN itemid IN (313762, 313761) THEN 'temp' ELSE 'rr' END AS vital,
+         CASE WHEN itemid = 313761 THEN (valuenum - 32.0) * 5.0 / 9.0 ELSE valuenum END AS value
+  FROM rows
+),
+k AS (
+  SELECT * FROM r WHERE (vital = 'sbp' AND value BETWEEN 40 AND 300) OR (vital = 'spo2' AND value BETWEEN 50 AND 100)
+     OR (vital = 'hr' AND value BETWEEN 20 AND 250) OR (vital = 'temp' AND value BETWEEN 25 AND 45)
+     OR (vital = 'rr' AND value BETWEEN 1 AND 80)
+)
+SELECT stay_id, vital, date_trunc('hour', charttime) AS window_start, min(hadm_id) AS hadm_id, count(*) AS readings,
+       avg(value) AS mean_value
+FROM k GROUP BY stay_id, vital, date_trunc('hour', charttime)
+"""
+
+LATEST_VITALS_STREAM = LATEST_VITALS
+
+CHART_STREAM_INGEST = """
+SELECT itemid, count(*) AS rows, min(charttime) AS first_charttime, max(charttime) AS last_charttime
+FROM chartevents GROUP BY itemid
+"""

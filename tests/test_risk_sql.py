@@ -75,3 +75,12 @@ def test_fitted_cox_curves_are_survival_curves(spark, sf001):
     for r in rows:
         counts[(r.task, r.hadm_id)] = counts.get((r.task, r.hadm_id), 0) + 1
     assert all(n == grid[k[0]] for k, n in counts.items())
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_hourly_windows_batch_matches_reference_sql(spark, request, scale):
+    from carecurve.sources.tables import read_table
+    from carecurve.streaming.chart_stream import hourly_windows_batch
+
+    root = request.getfixturevalue(scale)
+    assert_same(hourly_windows_batch(read_table(spark, root, "chartevents")), duck(root, ref.HOURLY_VITAL_WINDOWS))
