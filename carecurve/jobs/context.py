@@ -27,6 +27,13 @@ class Hospital:
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables = Tables(spark, root)
+        self._memo: dict = {}
+
+    def memo(self, key: str, build):
+        """Build a derived object (a fitted model, a cached table) once per context."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
 
     @classmethod
     def of(cls, spark: SparkSession, root: str) -> "Hospital":

@@ -39,11 +39,12 @@ def kaplan_meier(spark: SparkSession, root: str) -> DataFrame:
 
 def cox_models(ctx: Hospital) -> dict:
     """Fitted Cox model per task on training rows (None below 10 rows)."""
-    if "_cox" not in ctx.__dict__:
+    def build():
         train = ctx.design.where(F.col("split") == "train")
         fitted = cox_fit_groups(train, FEATURE_COLUMNS, "task", penalizer=0.1)
-        ctx.__dict__["_cox"] = {task: fitted.get(task) for task in TASKS}
-    return ctx.__dict__["_cox"]
+        return {task: fitted.get(task) for task in TASKS}
+
+    return ctx.memo("cox", build)
 
 
 def fit_cox(spark: SparkSession, root: str) -> DataFrame:
@@ -90,15 +91,11 @@ def train_survival_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scored(ctx: Hospital) -> DataFrame:
-    if "_scored" not in ctx.__dict__:
-        ctx.__dict__["_scored"] = risk_plan.partial_hazard(ctx.design)
-    return ctx.__dict__["_scored"]
+    return ctx.memo("scored", lambda: risk_plan.partial_hazard(ctx.design))
 
 
 def baseline(ctx: Hospital) -> DataFrame:
-    if "_baseline" not in ctx.__dict__:
-        ctx.__dict__["_baseline"] = risk_plan.baselines(scored(ctx)).checkpoint(eager=True)
-    return ctx.__dict__["_baseline"]
+    return ctx.memo("baseline", lambda: risk_plan.baselines(scored(ctx)).checkpoint(eager=True))
 
 
 def curves(ctx: Hospital) -> DataFrame:
@@ -150,11 +147,15 @@ def prediction_records(spark: SparkSession, root: str) -> DataFrame:
 # Classification ------------------------------------------------------------------------
 
 def logistic_state(ctx: Hospital):
-    """(scaler, fitted model) for 30-day readmission, fitted once per session."""
-    if "_logit" not in ctx.__dict__:
-        rows = ctx.design.where(F.col("task") == "readmission")
-        ctx.__dict__["_logit"] = fit_balanced_logistic(rows.where("split = 'train'"), ctx.scaler, FEATURE_COLUMNS)
-    return ctx.__dict__["_logit"]
+    """Fitted class-balanced logistic model for 30-day readmission (None when unfit), once per session.
+
+    Features are z-scored with the scaler fitted on the imputed training rows.
+    """
+    def build():
+        rows = ctx.design.where((F.col("task") == "readmission") & (F.col("split") == "train"))
+        return fit_balanced_logistic(rows, ctx.scaler, FEATURE_COLUMNS)
+
+    return ctx.memo("logistic", build)
 
 
 def fit_logistic(spark: SparkSession, root: str) -> DataFrame:
@@ -181,7 +182,7 @@ def logistic_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_readmission_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Fit, store scaler, coefficients and scored rows; discrimination and calibration per split."""
+    """Fit, store scaler, coefficients and scored rows; AUC, average precision and Brier score per split."""
     ctx = _ctx(spark, root)
     scaler = [(f, float(m), float(s)) for f, (m, s) in ctx.scaler.items()]
     spark.createDataFrame(scaler, "feature string, mean double, sd double").write.mode("overwrite").parquet(
