@@ -129,3 +129,21 @@ def rank_select(counts: DataFrame, by: Sequence[str], value: str, count: str,
     requests = F.broadcast(ranks) if ranks.count() <= max_broadcast_requests else ranks
     picked = cum.join(requests, cond, "inner")
     return picked.select(*ranks.columns, F.col("_picked").alias(value))
+
+
+def kth_values(counts: DataFrame, value: str, count: str, ranks: dict[str, int],
+               n_slices: int | None = None) -> DataFrame:
+    """One row with, per name, the value holding rank ``k`` (1-based) in sorted order.
+
+    For a single ungrouped distribution the requested ranks are literals, so
+    each is matched by a filter on the cumulative counts instead of a join.
+    """
+    keyed = counts.withColumn("_g", F.lit(0))
+    cum = running_sums(keyed, ["_g"], [value], {count: "_cum"}, n_slices=n_slices)
+    first = F.col("_cum") - F.col(count) + F.lit(1)
+    hits = [(first <= F.lit(k)) & (F.col("_cum") >= F.lit(k)) for k in ranks.values()]
+    any_hit = hits[0]
+    for h in hits[1:]:
+        any_hit = any_hit | h
+    picked = cum.where(any_hit)
+    return picked.agg(*[F.max(F.when(h, F.col(value))).alias(name) for name, h in zip(ranks, hits)])
