@@ -29,3 +29,12 @@ def test_leakage_audit_reads_two_chart_columns(spark, sf001):
 def test_vital_scan_pushes_item_filter(spark, sf001):
     plan = _plan(Hospital.of(spark, sf001).first_day_vital_rows)
     assert "In(itemid, [310045,310050,310179,310210,310277,313761,313762])" in plan
+
+
+def test_reading_one_split_prunes_partitions(spark, sf001):
+    from carecurve.sources.tables import read_split
+
+    ctx = Hospital.of(spark, sf001)
+    plan = _plan(read_split(spark, ctx.gold_path, "test"))
+    scan = [line for line in plan.splitlines() if "FileScan" in line][0]
+    assert "PartitionFilters: [isnotnull(split" in scan and "(split#" in scan and "= test)" in scan
