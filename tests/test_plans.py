@@ -38,3 +38,18 @@ def test_reading_one_split_prunes_partitions(spark, sf001):
     plan = _plan(read_split(spark, ctx.gold_path, "test"))
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "PartitionFilters: [isnotnull(split" in scan and "(split#" in scan and "= test)" in scan
+
+
+def test_partitioned_write_spreads_a_busy_value(spark, tmp_path):
+    import glob
+
+    from pyspark.sql import functions as F
+
+    from carecurve.sources.tables import write_table
+
+    df = spark.range(0, 4000).select(F.when(F.col("id") < 3600, "busy").otherwise("quiet").alias("part"), "id")
+    path = str(tmp_path / "table")
+    write_table(df, path, partition_by="part", files_per_partition=4)
+    busy = glob.glob(f"{path}/part=busy/*.parquet")
+    assert len(busy) > 1
+    assert spark.read.parquet(path).count() == 4000
