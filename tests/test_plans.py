@@ -49,7 +49,15 @@ def test_partitioned_write_spreads_a_busy_value(spark, tmp_path):
 
     df = spark.range(0, 4000).select(F.when(F.col("id") < 3600, "busy").otherwise("quiet").alias("part"), "id")
     path = str(tmp_path / "table")
-    write_table(df, path, partition_by="part", files_per_partition=4)
+    # At this tiny size adaptive execution would merge the shuffle partitions
+    # into one task; at scale it only merges small ones, so turn it off here.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        write_table(df, path, partition_by="part", files_per_partition=4)
+    finally:
+        spark.conf.set(key, before)
     busy = glob.glob(f"{path}/part=busy/*.parquet")
     assert len(busy) > 1
     assert spark.read.parquet(path).count() == 4000
