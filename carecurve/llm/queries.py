@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecurve.llm import byte_bpe, near_duplicates, token_counts
+from carecurve.llm import byte_bpe, near_duplicates, quality_classifier, quality_rules, token_counts, word_model
 from carecurve.sources.tables import read_table
 
 #: Longest input, in tokens, of the model that the counts are made for.
@@ -40,3 +40,22 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Group the documents that repeat one another, and mark the one of each group to keep."""
     return near_duplicates.near_duplicate_groups(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Weigh every document as good text against raw text and mark those that are drawn."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    return quality_classifier.quality_decisions(documents, read_table(spark, root, "labels"))
+
+
+def document_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Judge every document by text statistics and by the perplexity band of its language."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    return quality_rules.rule_decisions(documents).drop("log_perplexity")
+
+
+def document_word_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document by a word model of nine tenths of them; the rest is held out to judge the model."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return word_model.word_scores(documents, held_out)
