@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecurve.llm import byte_bpe, near_duplicates, quality_classifier, quality_rules, token_counts, word_model
+from carecurve.llm import (byte_bpe, near_duplicates, nearest_vectors, quality_classifier, quality_rules,
+                           token_counts, word_model)
 from carecurve.sources.tables import read_table
 
 #: Longest input, in tokens, of the model that the counts are made for.
@@ -59,3 +60,8 @@ def document_word_scores(spark: SparkSession, root: str) -> DataFrame:
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return word_model.word_scores(documents, held_out)
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 most similar vectors of every twentieth one, searched among all."""
+    return nearest_vectors.top_k(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
