@@ -92,7 +92,7 @@ class Vocabulary:
 
     def state(self) -> dict:
         """Plain values for a broadcast; ``memo`` fills up in each Python worker."""
-        return vars(self) | {"memo": [{}, {}], "memo_table": {}}
+        return vars(self) | {"memo": [{}, {}], "laid_out": {}}
 
 
 class Encoder:
@@ -132,12 +132,20 @@ class Encoder:
         offsets = np.cumsum(np.concatenate(counts)).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.concat_arrays(values or [pa.array([], pa.int32())]))
 
+    def table(self) -> pa.Array:
+        """The bytes of every id, and none for one more."""
+        if "table" not in self.laid_out:
+            by_id = dict(zip(self.ids, self.tokens))
+            self.laid_out["table"] = pa.array([by_id.get(i, b"") for i in range(max(by_id) + 2)], pa.large_binary())
+        return self.laid_out["table"]
+
+    def lengths(self) -> np.ndarray:
+        """How many bytes each id stands for."""
+        return np.asarray(pc.binary_length(self.table()))
+
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for; ids outside the vocabulary stand for none."""
-        if "table" not in self.memo_table:
-            by_id = dict(zip(self.ids, self.tokens))
-            self.memo_table["table"] = pa.array([by_id.get(i, b"") for i in range(max(by_id) + 2)], pa.large_binary())
-        table = self.memo_table["table"]
+        table = self.table()
         filled = pc.fill_null(ids, pa.scalar([], ids.type))
         flat = np.asarray(pc.fill_null(filled.flatten(), -1))
         flat = np.where((flat < 0) | (flat > len(table) - 1), len(table) - 1, flat)
@@ -156,11 +164,11 @@ class ByteBpe:
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str):
-        self._shared = spark.sparkContext.broadcast(Vocabulary(read_ranks(ranks_path)).state())
+        self.shared = spark.sparkContext.broadcast(Vocabulary(read_ranks(ranks_path)).state())
 
     def encode(self, text: Column | str) -> Column:
         """Token ids as array<int>; a missing or empty text has none. Special tokens are ordinary text."""
-        shared = self._shared
+        shared = self.shared
 
         @arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
@@ -170,7 +178,7 @@ class ByteBpe:
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for, as binary; a missing array stands for no bytes."""
-        shared = self._shared
+        shared = self.shared
 
         @arrow_udf("binary")
         def decode(ids: pa.Array) -> pa.Array:
@@ -180,7 +188,7 @@ class ByteBpe:
 
     def round_trip(self, text: Column | str) -> Column:
         """A struct of the token ids and the bytes decoded from them."""
-        shared = self._shared
+        shared = self.shared
 
         @arrow_udf("ids array<int>, decoded binary")
         def round_trip(texts: pa.Array) -> pa.Array:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecurve.llm import (byte_bpe, near_duplicates, nearest_vectors, quality_classifier, quality_rules,
-                           token_counts, word_model)
+                           source_mixing, token_counts, word_model)
 from carecurve.sources.tables import read_table
 
 #: Longest input, in tokens, of the model that the counts are made for.
@@ -65,3 +65,10 @@ def document_word_scores(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 most similar vectors of every twentieth one, searched among all."""
     return nearest_vectors.top_k(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's chance, and draw, in a mix with more even shares of source, language and topic."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text", "lang", "source")
+    decided = source_mixing.mixing_decisions(documents)
+    return decided.select(F.col("id").alias("doc_id"), "source", "lang", "topic", "tokens", "probability", "sampled")
