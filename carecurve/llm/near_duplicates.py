@@ -32,6 +32,7 @@ from pyspark.sql.functions import arrow_udf
 
 from carecurve.llm.components import connected_components
 from carecurve.llm.text_arrays import Chunk, byte_chunks, lower_ascii, mix, span_hashes, words
+from carecurve.plans.joins import lookup_join
 from carecurve.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -46,7 +47,10 @@ WINDOW = 256
 #: signature values they need. Of 64 values a pair at 0.75 has fewer than half
 #: equal once in some hundred thousand cases.
 PASSED_ON = 8
-MIN_AGREEMENT = SIGNATURE // 2
+MIN_AGREEMENT = 36
+
+#: Up to so many ids of linked documents are broadcast to pick their texts; more are joined.
+MAX_BROADCAST_IDS = 1_000_000
 
 _U64 = np.uint64
 _SEEDS = mix(np.arange(1, 2 * SIGNATURE + 1, dtype=_U64) * _U64(0x9E3779B97F4A7C15))
@@ -122,9 +126,16 @@ def shingles_of(texts: pa.Array) -> pa.Array:
 
 @arrow_udf("array<binary>")
 def turned(signature: pa.Array) -> pa.Array:
-    """The signature as it reads in each order, as big-endian bytes, which sort like the values."""
-    rows = np.stack([np.frombuffer(s, np.uint32) for s in signature.to_pylist()]).astype(">u4")
-    orders = [np.roll(rows, -VALUES_PER_ORDER * t, axis=1) for t in range(ORDERS)]
+    """The signature as it reads in each order.
+
+    The first ``MIN_DEPTH`` values, which bound the regions, are whole and
+    big-endian, so that bytes sort like values. Then comes the last byte of
+    every value, which is enough to compare by.
+    """
+    rows = np.stack([np.frombuffer(s, np.uint32) for s in signature.to_pylist()])
+    heads = [np.roll(rows, -VALUES_PER_ORDER * t, axis=1)[:, :MIN_DEPTH].astype(">u4").view(np.uint8) for t in range(ORDERS)]
+    tails = [np.roll(rows, -VALUES_PER_ORDER * t, axis=1).astype(np.uint8) for t in range(ORDERS)]
+    orders = [np.concatenate([head, tail], axis=1) for head, tail in zip(heads, tails)]
     flat = [orders[t][i].tobytes() for i in range(len(rows)) for t in range(ORDERS)]
     return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * ORDERS), pa.array(flat, pa.binary()))
 
@@ -153,12 +164,13 @@ def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     A region that goes on in the next batch is carried over, up to the window
     that later members need.
     """
-    carried_rows, carried_ids = np.zeros((0, 1 + SIGNATURE), np.uint32), np.zeros(0, np.int64)
+    head = 1 + 4 * MIN_DEPTH
+    carried_rows, carried_ids = np.zeros((0, head + SIGNATURE), np.uint8), np.zeros(0, np.int64)
 
     def links(rows: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-        edges = np.flatnonzero(np.any(rows[1:, :1 + MIN_DEPTH] != rows[:-1, :1 + MIN_DEPTH], axis=1)) + 1
+        edges = np.flatnonzero(np.any(rows[1:, :head] != rows[:-1, :head], axis=1)) + 1
         bounds = np.concatenate([[0], edges, [len(rows)]])
-        found = [link for a, b in zip(bounds[:-1], bounds[1:]) if b - a > 1 for link in _alike(rows[a:b, 1:], ids[a:b])]
+        found = [link for a, b in zip(bounds[:-1], bounds[1:]) if b - a > 1 for link in _alike(rows[a:b, head:], ids[a:b])]
         a, b, agreed = (np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.int64) for i in range(3))
         return pa.RecordBatch.from_arrays(
             [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(agreed.astype(np.int32))], ["a", "b", "agreed"])
@@ -166,10 +178,10 @@ def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        turned_rows = np.frombuffer(b"".join(batch.column("turned").to_pylist()), ">u4").reshape(-1, SIGNATURE)
-        rows = np.column_stack([np.asarray(batch.column("ordinal")).astype(np.uint32), turned_rows.astype(np.uint32)])
+        turned_rows = np.frombuffer(b"".join(batch.column("turned").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+        rows = np.column_stack([np.asarray(batch.column("ordinal")).astype(np.uint8), turned_rows])
         rows, ids = np.concatenate([carried_rows, rows]), np.concatenate([carried_ids, np.asarray(batch.column("id"))])
-        open_region = int(np.argmax(np.all(rows[:, :1 + MIN_DEPTH] == rows[-1, :1 + MIN_DEPTH], axis=1)))
+        open_region = int(np.argmax(np.all(rows[:, :head] == rows[-1, :head], axis=1)))
         if len(rows) - open_region > 4 * WINDOW:
             yield links(rows, ids)
             open_region = len(rows) - WINDOW
@@ -210,8 +222,9 @@ def near_duplicate_groups(documents: DataFrame, id: str = "doc_id", text: str =
     links = (ranged.mapInArrow(neighbours, "a long, b long, agreed int")
              .groupBy("a", "b").agg(F.max("agreed").alias("agreed")).checkpoint())
 
-    ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = documents.select(F.col(id).alias("id"), F.col(text).alias("_text")).join(ends, "id", "left_semi")
+    ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
+    texts = lookup_join(documents.select(F.col(id).alias("id"), F.col(text).alias("_text")), ends, ["id"], "left_semi",
+                        max_broadcast_rows=MAX_BROADCAST_IDS, salt_from=["id"])
     sets = texts.select("id", shingles_of("_text").alias("shingles")).dropDuplicates(["id"]).checkpoint()
 
     each_way = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "agreed"))
