@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from carecurve.llm.components import connected_components
 from carecurve.llm.text_arrays import Chunk, byte_chunks, lower_ascii, mix, span_hashes, words
@@ -92,7 +93,7 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return rows
 
 
-@arrow_udf("n_shingles long, set_key binary, signature binary")
+@arrow_udf(StructType().add("n_shingles", LongType()).add("set_key", BinaryType()).add("signature", BinaryType()))
 def describe(texts: pa.Array) -> pa.Array:
     """Size, identity (128 bits) and signature of each text's shingle set; the last two are null for an empty set."""
     sizes, keys, rows = [], [], []
@@ -112,7 +113,7 @@ def describe(texts: pa.Array) -> pa.Array:
                                       ["n_shingles", "set_key", "signature"])
 
 
-@arrow_udf("array<long>")
+@arrow_udf(ArrayType(LongType()))
 def shingles_of(texts: pa.Array) -> pa.Array:
     """The sorted distinct shingles of each text."""
     values, sizes = [np.zeros(0, _U64)], [np.zeros(1, np.int64)]
@@ -124,7 +125,7 @@ def shingles_of(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values).astype(np.int64)))
 
 
-@arrow_udf("array<binary>")
+@arrow_udf(ArrayType(BinaryType()))
 def turned(signature: pa.Array) -> pa.Array:
     """The signature as it reads in each order.
 
