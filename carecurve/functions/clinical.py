@@ -113,7 +113,7 @@ def in_plausible_range(vital: Column, value: Column, ranges: dict | None = None)
 
 def normalize_icd(code: Column) -> Column:
     """Trim, upper-case and strip dots: ' i50.9' and 'I509' become 'I509'."""
-    return F.replace(F.upper(F.trim(code)), F.lit("."), F.lit(""))
+    return F.replace(F.upper(trimmed(code)), F.lit("."), F.lit(""))
 
 
 def icd10_chapter(code: Column, version: Column) -> Column:
@@ -146,10 +146,15 @@ PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 def plain_number(text: Column) -> Column:
     """Parse trimmed text as a double; anything but a plain decimal number is NULL."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(PLAIN_NUMBER), trimmed.try_cast("double")).otherwise(F.lit(None).cast("double"))
+    text = trimmed(text)
+    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double")).otherwise(F.lit(None).cast("double"))
 
 
 def days_between(later: Column, earlier: Column) -> Column:
     """Elapsed time in fractional days (seconds / 86400)."""
     return F.timestamp_diff("SECOND", earlier, later).cast("double") / F.lit(86400.0)
+
+
+def trimmed(text: Column) -> Column:
+    """The text without white space of any kind at either end."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from carecurve.operators import cohort, diagnoses, gold, icu, labels, labs, prepare, vitals
-from carecurve.session import output_path
+from carecurve.session import ensure_checkpoint_dir, output_path
 from carecurve.sources.tables import write_table
 from carecurve.sources.tables import Tables
 
@@ -26,6 +26,7 @@ class Hospital:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        ensure_checkpoint_dir(spark)
         self.tables = Tables(spark, root)
         self._memo: dict = {}
 
@@ -44,6 +45,12 @@ class Hospital:
             _CONTEXTS[key] = ctx
         return ctx
 
+    @classmethod
+    def refresh(cls, spark: SparkSession, root: str) -> "Hospital":
+        """Forget what was derived from the tables under ``root``, so that new input is seen."""
+        _CONTEXTS.pop((id(spark), root.rstrip("/")), None)
+        return cls.of(spark, root)
+
     # Cohort and labels -----------------------------------------------------
 
     @cached_property

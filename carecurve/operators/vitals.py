@@ -58,10 +58,18 @@ def vital_statistics(readings: DataFrame, key: str = "hadm_id", vitals=VITAL_ORD
     return readings.groupBy(key).agg(*aggs)
 
 
+def plausible_first_day(chart: DataFrame, index: DataFrame) -> DataFrame:
+    """Plausible first-day readings, exact repeated rows counted once.
+
+    Repeated rows are looked for last, among the few rows that are left.
+    """
+    rows = chart.where(F.col("itemid").isin(*VITAL_ITEMS.keys())).select(*CHART_COLUMNS)
+    return first_day_readings(rows, index).where("plausible").dropDuplicates(list(CHART_COLUMNS))
+
+
 def vital_features(chart: DataFrame, index: DataFrame) -> DataFrame:
     """First-24-hour vital statistics per cohort admission."""
-    readings = first_day_readings(distinct_vital_rows(chart), index)
-    return vital_statistics(readings.where("plausible"))
+    return vital_statistics(plausible_first_day(chart, index))
 
 
 def first_day_vital_rows(chart: DataFrame, index: DataFrame, d_items: DataFrame) -> DataFrame:
@@ -69,7 +77,7 @@ def first_day_vital_rows(chart: DataFrame, index: DataFrame, d_items: DataFrame)
 
     The dictionary has a fixed size, so it is broadcast.
     """
-    readings = first_day_readings(distinct_vital_rows(chart), index).where("plausible")
+    readings = plausible_first_day(chart, index)
     names = F.broadcast(d_items.select("itemid", "label"))
     return readings.join(names, "itemid", "left").select(
         "hadm_id", "stay_id", "itemid", "label", "vital", "charttime", "value_si")

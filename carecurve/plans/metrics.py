@@ -15,18 +15,19 @@ from pyspark.sql import functions as F
 
 from carecurve.plans.sequence import running_sums
 
-#: Scores are compared at this many decimal places, so that values equal in
-#: exact arithmetic but a rounding error apart count as ties.
+#: Scores are compared at this many significant digits, so that values equal in
+#: exact arithmetic but a rounding error apart count as ties and small ones stay apart.
 SCORE_DIGITS = 12
 
 
 def score_value(score: str) -> F.Column:
-    return F.round(F.col(score).cast("double"), SCORE_DIGITS)
+    return F.format_string(f"%.{SCORE_DIGITS - 1}e", F.col(score).cast("double")).cast("double")
 
 
 def _score_counts(df: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:
     return df.groupBy(*by, score_value(score).alias("p")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"),
+        F.min(F.col(score).cast("double")).alias("lowest"))
 
 
 def _class_totals(df: DataFrame, by: Sequence[str], label: str) -> DataFrame:
@@ -39,7 +40,7 @@ def roc_auc(df: DataFrame, by: Sequence[str], label: str = "label", score: str =
             min_rows: int = 10) -> DataFrame:
     """AUC per group: share of (positive, negative) pairs ranked right, ties counting 1/2.
 
-    Scores are compared at SCORE_DIGITS decimal places.
+    Scores are compared at SCORE_DIGITS significant digits.
 
     NULL when a class is absent or the group has fewer than ``min_rows`` rows.
     """
@@ -67,7 +68,7 @@ def roc_curve(df: DataFrame, by: Sequence[str], label: str = "label", score: str
     by = list(by)
     totals = _class_totals(df, by, label).where((F.col("positives") > 0) & (F.col("negatives") > 0))
     pts = roc_points(df, by, label, score).join(totals, by, "inner")
-    points = pts.select(*by, F.col("p").alias("threshold"), "tp", "fp", "positives", "negatives")
+    points = pts.select(*by, F.col("lowest").alias("threshold"), "tp", "fp", "positives", "negatives")
     start = totals.select(*by, F.lit(None).cast("double").alias("threshold"), F.lit(0).cast("bigint").alias("tp"),
                           F.lit(0).cast("bigint").alias("fp"), "positives", "negatives")
     allp = points.unionByName(start)

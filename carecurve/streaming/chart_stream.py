@@ -86,8 +86,8 @@ def start_hourly_windows(spark: SparkSession, source_dir: str, checkpoint: str,
     rows = chart_stream(spark, source_dir, max_files_per_trigger).select(*CHART_COLUMNS)
     if watermark:
         rows = rows.withWatermark("charttime", watermark)
-    distinct = rows.dropDuplicates(list(CHART_COLUMNS))
-    readings = _readings(distinct)
+    # Only plausible vital readings are kept in state to find repeated rows.
+    readings = _readings(rows).dropDuplicates(list(CHART_COLUMNS))
     agg = readings.groupBy("stay_id", "vital", F.window("charttime", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("readings"), F.sum("value_si").alias("value_sum"),
         F.min("hadm_id").alias("hadm_id"))

@@ -10,7 +10,7 @@ from pyspark.sql import Row
 from carecurve.jobs import cohort as jobs
 from carecurve.jobs import reference_sql as ref
 from carecurve.operators import labels
-from conftest import assert_same, duck
+from compare import assert_same, duck
 
 CASES = [
     ("readmission_rate_by_year", ref.READMISSION_RATE_BY_YEAR),

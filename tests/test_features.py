@@ -9,7 +9,7 @@ from carecurve.functions.clinical import normalize_icd
 from carecurve.jobs import cohort as cohort_jobs
 from carecurve.jobs import features as jobs
 from carecurve.jobs import reference_sql as ref
-from conftest import assert_same, duck
+from compare import assert_same, duck
 
 CASES = [
     (jobs.vital_features, ref.VITAL_FEATURES),

@@ -7,7 +7,7 @@ import pytest
 from carecurve.jobs import features as feature_jobs
 from carecurve.jobs import prepare as jobs
 from carecurve.jobs import reference_sql as ref
-from conftest import assert_same, duck
+from compare import assert_same, duck
 
 CASES = [
     (jobs.train_medians, ref.TRAIN_MEDIANS),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carecurve.jobs import notes as jobs
 from carecurve.jobs import reference_sql as ref
 from carecurve.operators import notes
-from conftest import assert_same, duck
+from compare import assert_same, duck
 
 
 def test_clean_notes_matches_reference_sql(spark, sf001):

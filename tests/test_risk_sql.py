@@ -6,7 +6,7 @@ import pytest
 
 from carecurve.jobs import models as jobs
 from carecurve.jobs import reference_sql as ref
-from conftest import assert_same, duck
+from compare import assert_same, duck
 
 CASES = [
     (jobs.partial_hazard, ref.PARTIAL_HAZARD),
