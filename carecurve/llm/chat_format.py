@@ -17,6 +17,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -53,17 +54,25 @@ def turns_of(formatted: Column) -> Column:
         unescaped(F.substring_index(part, MIDDLE, -1)).alias("text")))
 
 
-def encode_with_places(encoder: Encoder, text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of a rendered conversation, and the byte at which each begins; one more for the end.
+def encode_with_places(encoder: Encoder, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per rendered conversation its token ids, and the byte at which each begins; one more for the end.
 
     Control strings have the ids after the vocabulary's highest, in the order of ``CONTROLS``.
+    The pieces between them are encoded together, for all conversations at once.
     """
-    pieces = _SPLIT.split(text)
-    lists = encoder.encode(pa.array(pieces[::2]))
-    ids, bounds, first = np.asarray(lists.flatten()), np.asarray(lists.offsets), max(encoder.ids) + 1
-    controls = [first + CONTROLS.index(c) for c in pieces[1::2]]
-    lengths = np.insert(encoder.lengths()[ids], bounds[1:-1], [len(c) for c in pieces[1::2]])
-    return np.insert(ids, bounds[1:-1], controls), np.concatenate([[0], np.cumsum(lengths)])
+    split = [_SPLIT.split(text) for text in texts]
+    lists = encoder.encode(pa.array([piece for pieces in split for piece in pieces[::2]], pa.string()))
+    ids, bounds = np.asarray(lists.flatten()), np.asarray(lists.offsets)
+    lengths, first = encoder.lengths()[ids], len(encoder.lengths()) - 1
+    found, done = [], 0
+    for pieces in split:
+        own = bounds[done:done + len(pieces[::2]) + 1]
+        done += len(own) - 1
+        inside, places = slice(own[0], own[-1]), own[1:-1] - own[0]
+        controls = [first + CONTROLS.index(c) for c in pieces[1::2]]
+        sizes = np.insert(lengths[inside], places, [len(c) for c in pieces[1::2]])
+        found.append((np.insert(ids[inside], places, controls), np.concatenate([[0], np.cumsum(sizes)])))
+    return found
 
 
 def learned_spans(text: str) -> np.ndarray:
@@ -88,8 +97,8 @@ def format_conversations(conversations: DataFrame, bpe: ByteBpe) -> DataFrame:
     def encoded(texts: pa.Array) -> pa.Array:
         encoder = Encoder(shared.value)
         all_ids, masks = [], []
-        for text in texts.to_pylist():
-            ids, places = encode_with_places(encoder, text)
+        rendered_texts = texts.to_pylist()
+        for text, (ids, places) in zip(rendered_texts, encode_with_places(encoder, rendered_texts)):
             change = np.zeros(len(ids) + 1, np.int64)
             # Control strings bound every text, so tokens begin exactly where spans begin and end.
             first, last = np.searchsorted(places, learned_spans(text)).T
@@ -110,12 +119,18 @@ def learned_texts(token_ids: Column | str, loss_mask: Column | str, bpe: ByteBpe
     @arrow_udf("array<string>")
     def texts(ids: pa.Array, masks: pa.Array) -> pa.Array:
         encoder = Encoder(shared.value)
-        found = []
-        for own, mask in zip(ids.to_pylist(), masks.to_pylist()):
-            edges = np.flatnonzero(np.diff(np.concatenate([[0], np.array(mask, np.int8), [0]])))
-            runs = [own[a:b] for a, b in edges.reshape(-1, 2)]
-            found.append([b.decode() for b in encoder.decode(pa.array(runs, pa.list_(pa.int32()))).to_pylist()])
-        return pa.array(found, pa.list_(pa.string()))
+        bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(ids))])
+        marked = np.asarray(masks.flatten().cast(pa.int8()))
+        # A run begins where the mask does, or where a conversation begins under it.
+        before = np.concatenate([[0], marked])[:-1]
+        after = np.concatenate([marked, [0]])[1:]
+        before[bounds[:-1][bounds[:-1] < len(marked)]] = 0
+        after[bounds[1:][bounds[1:] > 0] - 1] = 0
+        starts, ends = np.flatnonzero(marked & ~before & 1), np.flatnonzero(marked & ~after & 1) + 1
+        learned = np.asarray(ids.flatten())[marked > 0]
+        runs = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(ends - starts)]), pa.int32()), pa.array(learned))
+        places = pa.array(np.searchsorted(starts, bounds), pa.int32())
+        return pa.ListArray.from_arrays(places, encoder.decode(runs).cast(pa.string()))
 
     return F.transform(texts(token_ids, loss_mask), unescaped)
 
