@@ -7,6 +7,8 @@ session fits each model once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from carecurve.operators.prepare import TASKS
 from carecurve.plans import metrics, risk as risk_plan
 from carecurve.plans.cox import fit_cox_groups as cox_fit_groups
 from carecurve.plans.cox import linear_predictor
+from carecurve.plans.joins import lookup_join
 from carecurve.plans.logistic import fit_balanced_logistic, predict_proba
 from carecurve.plans.sequence import running_sums
 from carecurve.plans.survival import grid_cumulative, kaplan_meier as km_curve, km_at_grid
@@ -99,7 +102,8 @@ def baseline(ctx: Hospital) -> DataFrame:
 
 
 def curves(ctx: Hospital) -> DataFrame:
-    return risk_plan.survival_curves(scored(ctx), baseline(ctx))
+    """Design rows (task, hadm_id, split, time, event) with the survival curve of the stand-in model."""
+    return risk_plan.with_curves(scored(ctx), baseline(ctx))
 
 
 def partial_hazard(spark: SparkSession, root: str) -> DataFrame:
@@ -107,7 +111,7 @@ def partial_hazard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def survival_curves(spark: SparkSession, root: str) -> DataFrame:
-    return curves(_ctx(spark, root))
+    return risk_plan.survival_curves(curves(_ctx(spark, root)))
 
 
 def horizon_frame(ctx: Hospital) -> DataFrame:
@@ -134,9 +138,7 @@ def discharge_scenarios(spark: SparkSession, root: str) -> DataFrame:
 def prediction_records(spark: SparkSession, root: str) -> DataFrame:
     """Nested prediction records, stored as Parquet and as JSON lines."""
     ctx = _ctx(spark, root)
-    c = curves(ctx)
-    records = risk_plan.prediction_records(risk_plan.horizon_risk(c), risk_plan.hazard_curve(c),
-                                           risk_plan.rmst(c), c)
+    records = risk_plan.prediction_records(curves(ctx))
     path = output_path(spark, root, "prediction_records")
     records.write.mode("overwrite").parquet(path)
     spark.read.parquet(path).write.mode("overwrite").json(output_path(spark, root, "prediction_records_json"))
@@ -205,10 +207,8 @@ def train_readmission_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def classification_rows(ctx: Hospital) -> DataFrame:
     """Readmission rows with label = event and p = horizon risk."""
-    rows = ctx.design.where(F.col("task") == "readmission").select("task", "hadm_id", "split", "event")
-    hr = horizon_frame(ctx).select("task", "hadm_id", "risk")
-    return rows.join(hr, ["task", "hadm_id"], "inner").select(
-        "hadm_id", "split", F.col("event").alias("label"), F.col("risk").alias("p"))
+    return curves(ctx).where(F.col("task") == "readmission").select(
+        "hadm_id", "split", F.col("event").alias("label"), risk_plan.risk_by_horizon().alias("p"))
 
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
@@ -234,20 +234,19 @@ def score_histogram(spark: SparkSession, root: str) -> DataFrame:
     return metrics.score_histogram(rows, [], "label", "p")
 
 
-def risk_rows(ctx: Hospital) -> DataFrame:
-    """Design rows of every task joined to their horizon risk."""
-    hr = horizon_frame(ctx).select("task", "hadm_id", "risk", "risk_level")
-    return ctx.design.select("task", "hadm_id", "split", "time", "event").join(hr, ["task", "hadm_id"], "inner")
+def risk_rows(curved: DataFrame) -> DataFrame:
+    """Rows with a survival curve, with their risk by the horizon in its place."""
+    return curved.select("task", "hadm_id", "split", "time", "event", risk_plan.risk_by_horizon().alias("risk"))
 
 
 def concordance(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.concordance(risk_rows(_ctx(spark, root)), ["task", "split"])
+    return metrics.concordance(risk_rows(curves(_ctx(spark, root))), ["task", "split"])
 
 
 def horizon_rows(ctx: Hospital) -> DataFrame:
     """Test rows labelled for having the event by the horizon; earlier-censored rows left out."""
     horizon = F.when(F.col("task") == "readmission", F.lit(30.0)).otherwise(F.lit(360.0))
-    rows = risk_rows(ctx).where("split = 'test'")
+    rows = risk_rows(curves(ctx)).where("split = 'test'")
     rows = rows.where(~((F.col("event") == 0) & (F.col("time") < horizon)))
     return rows.withColumn("label", F.when((F.col("event") == 1) & (F.col("time") <= horizon), 1).otherwise(0))
 
@@ -263,8 +262,12 @@ def threshold_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def calibration_bins(spark: SparkSession, root: str) -> DataFrame:
     """Mean predicted risk against observed Kaplan-Meier risk at the horizon, in ten risk bins."""
-    ctx = _ctx(spark, root)
-    rows = risk_rows(ctx).where("split = 'test'").withColumn(
+    return calibration(curves(_ctx(spark, root)))
+
+
+def calibration(curved: DataFrame) -> DataFrame:
+    """``calibration_bins`` for the test rows of any model's curves."""
+    rows = risk_rows(curved).where("split = 'test'").withColumn(
         "bin", F.least(F.floor(F.col("risk") * 10) + 1, F.lit(10)).cast("int"))
     summary = rows.groupBy("task", "bin").agg(F.count(F.lit(1)).alias("rows"), F.avg("risk").alias("mean_predicted"))
     parts = []
@@ -282,8 +285,12 @@ def calibration_bins(spark: SparkSession, root: str) -> DataFrame:
 
 def integrated_brier(spark: SparkSession, root: str) -> DataFrame:
     """Censoring-weighted Brier score over the grid (Graf et al.), on test rows, per task."""
-    ctx = _ctx(spark, root)
-    test = ctx.design.where("split = 'test'").select("task", "hadm_id", "time", "event")
+    return brier_over_grid(curves(_ctx(spark, root)))
+
+
+def brier_over_grid(curved: DataFrame) -> DataFrame:
+    """``integrated_brier`` for the test rows of any model's curves."""
+    test = curved.where("split = 'test'")
     cens = km_curve(test.withColumn("cens", 1 - F.col("event")), ["task"], event="cens")
     g_before = cens.select("task", F.col("t").alias("time"), F.col("survival_before").alias("g_before"))
     g_grid = []
@@ -293,8 +300,9 @@ def integrated_brier(spark: SparkSession, root: str) -> DataFrame:
     g_t = g_grid[0]
     for p in g_grid[1:]:
         g_t = g_t.unionByName(p)
-    rows = test.join(g_before, ["task", "time"], "inner")
-    pts = curves(ctx).join(rows, ["task", "hadm_id"], "inner").join(F.broadcast(g_t), ["task", "t"], "inner")
+    # Most rows are censored at the horizon and share that time, so they aren't shuffled by it.
+    rows = lookup_join(test, g_before, ["task", "time"], salt_from=["hadm_id"])
+    pts = rows.select("task", "time", "event", "g_before", F.inline("curve")).join(F.broadcast(g_t), ["task", "t"], "inner")
     term = (F.when((F.col("time") <= F.col("t")) & (F.col("event") == 1),
                    F.try_divide(F.col("s_t") * F.col("s_t"), F.col("g_before")))
             .when(F.col("time") > F.col("t"), F.try_divide((1 - F.col("s_t")) * (1 - F.col("s_t")), F.col("g_t")))
@@ -384,21 +392,17 @@ def discharge_worklist(spark: SparkSession, root: str, as_of: str = "2125-01-01
     scored_rows = per_task.join(F.broadcast(means), "task").join(F.broadcast(last), "task")
     lp = risk_plan.linear_predictor()
     risk = F.lit(1.0) - F.exp(-F.col("H0") * F.exp(lp))
-    lo, hi = risk_plan.TIER_CUTOFFS
     scored_rows = scored_rows.select("hadm_id", "task", risk.alias("risk"))
     wide = scored_rows.groupBy("hadm_id").agg(
         F.max(F.when(F.col("task") == "readmission", F.col("risk"))).alias("readmission_risk"),
         F.max(F.when(F.col("task") == "mortality", F.col("risk"))).alias("mortality_risk"))
 
-    def level(c):
-        return F.when(F.col(c) < lo, "low").when(F.col(c) < hi, "medium").otherwise("high")
-
     vit = latest_vitals(t.chartevents, t.admissions).groupBy("hadm_id").agg(
         *[F.max(F.when(F.col("vital") == v, F.col("value"))).alias(v) for v in ("sbp", "spo2", "hr", "temp")])
     rows = stays.join(wide, "hadm_id", "inner").join(vit, "hadm_id", "left").select(
         "admission_location", "hadm_id", "subject_id", "admittime", F.col("age").cast("int").alias("age"),
-        "readmission_risk", "mortality_risk", level("readmission_risk").alias("readmission_level"),
-        level("mortality_risk").alias("mortality_level"), "sbp", "spo2", "hr", "temp")
+        "readmission_risk", "mortality_risk", risk_plan.risk_level("readmission_risk").alias("readmission_level"),
+        risk_plan.risk_level("mortality_risk").alias("mortality_level"), "sbp", "spo2", "hr", "temp")
     # Rank within location by a skew-safe running count over the ranking order.
     keyed = rows.withColumns({"_loc": F.coalesce(F.col("admission_location"), F.lit(NULL_GROUP)),
                               "_m": -F.col("mortality_risk"), "_r": -F.col("readmission_risk"), "_one": F.lit(1)})
@@ -416,44 +420,71 @@ def latest_vitals(spark: SparkSession, root: str) -> DataFrame:
     return latest(t.chartevents, t.admissions)
 
 
+def boosted_curves(ctx: Hospital) -> DataFrame:
+    """As ``curves``, from the boosted survival model with a Weibull layer, and its score."""
+    from carecurve.plans.boosted import fit_stacked
+
+    return reduce(DataFrame.unionByName, [
+        fit_stacked(ctx.design.where(F.col("task") == task), spec["grid"]).withColumn("task", F.lit(task))
+        for task, spec in TASKS.items()])
+
 
 def stacked_survival_models(spark: SparkSession, root: str) -> DataFrame:
     """Boosted survival model per task with a Weibull layer: curve of every admission on the task grid."""
-    from carecurve.plans.boosted import fit_stacked
+    return boosted_curves(_ctx(spark, root)).select("task", "hadm_id", "split", F.inline("curve"), "score").select(
+        "task", "hadm_id", "split", "t", "s_t", "score")
 
-    ctx = _ctx(spark, root)
-    parts = []
-    for task, spec in TASKS.items():
-        rows = ctx.design.where(F.col("task") == task)
-        parts.append(fit_stacked(rows, spec["grid"]).select(F.lit(task).alias("task"), "hadm_id", "split", "t",
-                                                              "s_t", "score"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+def fitted_curves(ctx: Hospital) -> DataFrame | None:
+    """As ``curves``, from the fitted Cox models; None if no task could be fitted.
+
+    Relative risk is ``exp((x - train mean) . beta)``; the Breslow baseline
+    comes from each task's training rows.
+    """
+    def build():
+        parts = [linear_predictor(ctx.design.where(F.col("task") == task), model, FEATURE_COLUMNS, out="lp")
+                 for task, model in cox_models(ctx).items() if model is not None]
+        if not parts:
+            return None
+        rows = reduce(DataFrame.unionByName, parts).select("task", "hadm_id", "split", "time", "event",
+                                                           F.exp("lp").alias("partial_hazard")).checkpoint()
+        return risk_plan.with_curves(rows, risk_plan.baselines(rows).checkpoint())
+
+    return ctx.memo("fitted_curves", build)
 
 
 def cox_survival_curves(spark: SparkSession, root: str) -> DataFrame:
     """Survival curve of every admission on its task grid from the fitted ridge Cox model.
 
-    Relative risk is ``exp((x - train mean) . beta)`` with the fitted
-    coefficients; the Breslow baseline comes from each task's training rows.
     Tasks without a fit give no rows.
     """
-    from carecurve.plans.survival import breslow_baseline, curves_from_baseline
+    curved = fitted_curves(_ctx(spark, root))
+    if curved is None:
+        return spark.createDataFrame([], "task string, hadm_id bigint, t double, s_t double")
+    return risk_plan.survival_curves(curved)
+
 
+def fitted_horizon_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Risk and tier of every admission by the horizon, from the fitted Cox model instead of fixed coefficients."""
+    curved = fitted_curves(_ctx(spark, root))
+    return risk_plan.horizon_risk(curves(_ctx(spark, root)).limit(0) if curved is None else curved)
+
+
+def fitted_calibration_bins(spark: SparkSession, root: str) -> DataFrame:
+    """``calibration_bins`` of the fitted Cox model."""
+    curved = fitted_curves(_ctx(spark, root))
+    return calibration(curves(_ctx(spark, root)).limit(0) if curved is None else curved)
+
+
+def survival_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """C-index and Brier scores on test rows, per task, of the fitted Cox model, the boosted model and the fixed coefficients."""
     ctx = _ctx(spark, root)
+    boosted = ctx.memo("boosted_curves", lambda: boosted_curves(ctx).checkpoint())
     parts = []
-    for task, model in cox_models(ctx).items():
-        if model is None:
+    for name, curved in (("cox", fitted_curves(ctx)), ("boosted", boosted), ("fixed", curves(ctx))):
+        if curved is None:
             continue
-        rows = linear_predictor(ctx.design.where(F.col("task") == task), model, FEATURE_COLUMNS, out="lp")
-        scored = rows.withColumn("partial_hazard", F.exp("lp"))
-        base = breslow_baseline(scored.where("split = 'train'"), ["task"], TASKS[task]["grid"])
-        parts.append(curves_from_baseline(scored, base, ["task"]))
-    if not parts:
-        return spark.createDataFrame([], "task string, hadm_id bigint, t double, s_t double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        order = metrics.concordance(risk_rows(curved).where("split = 'test'"), ["task"]).select("task", "c_index")
+        parts.append(brier_over_grid(curved).join(order, "task", "left").select(
+            F.lit(name).alias("model"), "task", "rows", "c_index", "brier_at_horizon", "ibs"))
+    return reduce(DataFrame.unionByName, parts)

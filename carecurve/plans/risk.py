@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecurve.operators.prepare import TASKS
-from carecurve.plans.survival import breslow_baseline, curves_from_baseline
+from carecurve.plans.survival import breslow_baseline
 
 #: Stand-in model per task: coefficients on (age, duration_days). Parameters
 #: of the risk jobs; these defaults make every downstream table reproducible.
@@ -87,79 +87,102 @@ def baselines(scored: DataFrame) -> DataFrame:
     return out
 
 
-def survival_curves(scored: DataFrame, baseline: DataFrame) -> DataFrame:
-    """(task, hadm_id, t, s_t) for every scored row and grid point."""
-    return curves_from_baseline(scored, baseline, ["task"])
+def _with_grid(scored: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Every scored row with its task's baseline as an array ``grid`` of (t, H0), by rising t; one array per task is broadcast."""
+    grids = baseline.groupBy("task").agg(F.sort_array(F.collect_list(F.struct("t", "H0"))).alias("grid"))
+    return scored.join(F.broadcast(grids), "task")
 
 
-def horizon_risk(curves: DataFrame, cutoffs: Sequence[float] = TIER_CUTOFFS) -> DataFrame:
-    """Risk by the horizon: 1 - S at the grid's last point, as fraction, percent and tier."""
-    last = _task_expr({task: spec["grid"][-1] for task, spec in TASKS.items()})
-    at_end = curves.where(F.col("t") == last)
-    risk = F.lit(1.0) - F.col("s_t")
-    lo, hi = cutoffs
-    level = F.when(F.col("risk") < lo, "low").when(F.col("risk") < hi, "medium").otherwise("high")
-    out = at_end.select("task", "hadm_id", _task_expr({t: s["horizon"] for t, s in TASKS.items()}).alias("horizon"),
-                        risk.alias("risk"))
-    return out.withColumns({"risk_percent": F.round(F.col("risk") * 100.0, 1), "risk_level": level})
+def _curve(hazard: F.Column) -> F.Column:
+    return F.transform("grid", lambda p: F.struct(p["t"].alias("t"), F.exp(-p["H0"] * hazard).alias("s_t")))
 
 
-def hazard_curve(curves: DataFrame) -> DataFrame:
-    """Discrete hazard per grid interval: ``1 - s_t / s_prev`` (``s_prev`` = 1 before the first point).
+def with_curves(scored: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Every scored row with its survival curve as an array ``curve`` of (t, s_t), by rising t.
 
-    The window holds one admission's grid (at most 30 rows).
+    Everything that is read off a curve below is computed within its row,
+    without a shuffle.
     """
-    w = Window.partitionBy("task", "hadm_id").orderBy("t")
-    prev = F.lag("s_t", 1, 1.0).over(w)
-    h = F.when(prev == 0, F.lit(None).cast("double")).otherwise(F.lit(1.0) - F.col("s_t") / prev)
-    return curves.select("task", "hadm_id", "t", h.alias("h_t"))
+    return _with_grid(scored, baseline).withColumn("curve", _curve(F.col("partial_hazard"))).drop("grid")
+
+
+def survival_curves(curves: DataFrame) -> DataFrame:
+    """(task, hadm_id, t, s_t) for every row and grid point."""
+    return curves.select("task", "hadm_id", F.inline("curve"))
+
+
+def risk_by_horizon(curve: F.Column | str = "curve") -> F.Column:
+    """1 - S at the grid's last point."""
+    return F.lit(1.0) - F.element_at(curve, -1)["s_t"]
+
+
+def risk_level(risk: F.Column | str, cutoffs: Sequence[float] = TIER_CUTOFFS) -> F.Column:
+    """Tier of a risk; NULL counts as high, as it lies below no cut-off."""
+    risk = F.col(risk) if isinstance(risk, str) else risk
+    return F.when(risk < cutoffs[0], "low").when(risk < cutoffs[1], "medium").otherwise("high")
+
+
+def hazards(curve: F.Column | str = "curve") -> F.Column:
+    """Discrete hazard per grid interval, ``1 - s_t / s_prev`` (``s_prev`` = 1 before the first), as (t, h_t)."""
+    curve = F.col(curve) if isinstance(curve, str) else curve
+
+    def at(point, i):
+        before = F.when(i == 0, F.lit(1.0)).otherwise(F.get(curve, i - 1)["s_t"])
+        return F.struct(point["t"].alias("t"), F.when(before != 0, F.lit(1.0) - point["s_t"] / before).alias("h_t"))
+
+    return F.transform(curve, at)
+
+
+def area_under(curve: F.Column | str = "curve") -> F.Column:
+    """Restricted mean survival time: the sum of s_t over intervals of one unit (a day, or a month for mortality)."""
+    return F.aggregate(curve, F.lit(0.0), lambda total, point: total + point["s_t"])
+
+
+def horizon_risk(curves: DataFrame, cutoffs: Sequence[float] = TIER_CUTOFFS) -> DataFrame:
+    """Risk by the horizon as fraction, percent and tier."""
+    out = curves.select("task", "hadm_id", _task_expr({t: s["horizon"] for t, s in TASKS.items()}).alias("horizon"),
+                        risk_by_horizon().alias("risk"))
+    return out.withColumns({"risk_percent": F.round(F.col("risk") * 100.0, 1), "risk_level": risk_level("risk", cutoffs)})
+
+
+def hazard_curve(curves: DataFrame) -> DataFrame:
+    """(task, hadm_id, t, h_t) for every row and grid interval."""
+    return curves.select("task", "hadm_id", F.inline(hazards()))
 
 
 def rmst(curves: DataFrame) -> DataFrame:
-    """Restricted mean survival time: sum of s_t x width (1 day, or 1 month for mortality)."""
-    width = _task_expr({task: 1.0 for task in TASKS})
-    return curves.groupBy("task", "hadm_id").agg(F.sum(F.col("s_t") * width).alias("rmst"))
+    return curves.select("task", "hadm_id", area_under().alias("rmst"))
 
 
-def scenarios(scored: DataFrame, baseline: DataFrame, options=DISCHARGE_OPTIONS,
-              cutoffs: Sequence[float] = TIER_CUTOFFS) -> DataFrame:
+def scenarios(scored: DataFrame, baseline: DataFrame, options=DISCHARGE_OPTIONS) -> DataFrame:
     """Risk and RMST per admission under each discharge option, and their change from the first option.
 
     Each option adds its effect to the linear predictor; all options of one
-    admission are computed together, so the change needs no self-join.
+    admission are computed in its row.
     """
-    opts = F.array(*[F.struct(F.lit(name).alias("option"), F.lit(float(effect)).alias("effect"))
-                     for name, effect in options])
-    last = _task_expr({task: spec["grid"][-1] for task, spec in TASKS.items()})
-    base = scored.select("task", "hadm_id", "partial_hazard")
-    curves = base.join(F.broadcast(baseline), "task", "inner")
-    expanded = curves.select("task", "hadm_id", "t", "H0", "partial_hazard", F.explode(opts).alias("o"))
-    s = F.exp(-F.col("H0") * F.col("partial_hazard") * F.exp(F.col("o.effect")))
-    per = expanded.groupBy("task", "hadm_id", F.col("o.option").alias("option")).agg(
-        F.sum(s).alias("rmst"), F.max(F.when(F.col("t") == last, F.lit(1.0) - s)).alias("risk"))
-    home = options[0][0]
-    w = Window.partitionBy("task", "hadm_id")
-    ref_risk = F.max(F.when(F.col("option") == home, F.col("risk"))).over(w)
-    ref_rmst = F.max(F.when(F.col("option") == home, F.col("rmst"))).over(w)
-    return per.select("task", "hadm_id", "option", "risk", "rmst",
-                      (F.col("risk") - ref_risk).alias("risk_change"), (F.col("rmst") - ref_rmst).alias("rmst_change"))
-
-
-def prediction_records(risk: DataFrame, hazards: DataFrame, areas: DataFrame, curves: DataFrame) -> DataFrame:
+    def outcome(name: str, effect: float) -> F.Column:
+        curve = _curve(F.col("partial_hazard") * F.exp(F.lit(float(effect))))
+        return F.struct(F.lit(name).alias("option"), risk_by_horizon(curve).alias("risk"), area_under(curve).alias("rmst"))
+
+    rows = _with_grid(scored, baseline).select("task", "hadm_id", F.array(*[outcome(*o) for o in options]).alias("all"))
+    each = rows.select("task", "hadm_id", F.col("all")[0].alias("first"), F.inline("all"))
+    return each.select("task", "hadm_id", "option", "risk", "rmst", (F.col("risk") - F.col("first.risk")).alias("risk_change"),
+                       (F.col("rmst") - F.col("first.rmst")).alias("rmst_change"))
+
+
+def prediction_records(curves: DataFrame) -> DataFrame:
     """One nested record per admission and task: risk, tier, survival and hazard curves, RMST.
 
     Curves start at (0, 1.0); t is in days for readmission and in months for
-    mortality. Each record collects at most 31 points.
+    mortality.
     """
-    unit = _task_expr({task: spec["unit_days"] for task, spec in TASKS.items()})
-    pts = curves.join(hazards, ["task", "hadm_id", "t"], "inner").select(
-        "task", "hadm_id", (F.col("t") / unit).alias("tu"), "s_t", "h_t")
-    nested = pts.groupBy("task", "hadm_id").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("tu").alias("t"), F.col("s_t")))).alias("_s"),
-        F.sort_array(F.collect_list(F.struct(F.col("tu").alias("t"), F.col("h_t")))).alias("_h"))
+    unit = _task_expr({task: float(spec["unit_days"]) for task, spec in TASKS.items()})
     start = F.array(F.struct(F.lit(0.0).alias("t"), F.lit(1.0).alias("s_t")))
-    nested = nested.select("task", "hadm_id", F.concat(start, "_s").alias("survival_function"),
-                           F.col("_h").alias("hazard_function"))
-    out = risk.join(nested, ["task", "hadm_id"], "inner").join(areas, ["task", "hadm_id"], "inner")
-    return out.select("task", "hadm_id", "horizon", "risk", "risk_percent", "risk_level",
-                      "survival_function", "hazard_function", "rmst")
+    survival = F.transform("curve", lambda p: F.struct((p["t"] / unit).alias("t"), p["s_t"].alias("s_t")))
+    hazard = F.transform(hazards(), lambda p: F.struct((p["t"] / unit).alias("t"), p["h_t"].alias("h_t")))
+    risk = F.round(risk_by_horizon() * 100.0, 1)
+    return curves.select("task", "hadm_id", _task_expr({t: s["horizon"] for t, s in TASKS.items()}).alias("horizon"),
+                         risk_by_horizon().alias("risk"), risk.alias("risk_percent"),
+                         risk_level(risk_by_horizon()).alias("risk_level"),
+                         F.concat(start, survival).alias("survival_function"), hazard.alias("hazard_function"),
+                         area_under().alias("rmst"))

@@ -108,15 +108,3 @@ def breslow_baseline(train: DataFrame, by: Sequence[str], grid: Sequence[float],
     per_g = inc.where(F.col("g").isNotNull()).groupBy(*by, "g").agg(F.sum("h").alias("h"))
     cum = grid_cumulative(per_g, by, grid, {"h": "H0"}, groups=train.select(*by).distinct())
     return cum.withColumnRenamed("g", "t")
-
-
-def curves_from_baseline(scored: DataFrame, baseline: DataFrame, by: Sequence[str],
-                         hazard: str = "partial_hazard", keep: Sequence[str] = ("hadm_id",)) -> DataFrame:
-    """``s_t = exp(-H0(t) * hazard)`` for every row and grid point.
-
-    The baseline has one row per group and grid point (a fixed, small table),
-    so it is broadcast; each row fans out to the grid size.
-    """
-    by = list(by)
-    joined = scored.select(*by, *keep, hazard).join(F.broadcast(baseline), by, "inner")
-    return joined.select(*by, *keep, "t", F.exp(-F.col("H0") * F.col(hazard)).alias("s_t"))

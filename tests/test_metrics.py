@@ -105,13 +105,12 @@ def test_histogram_puts_maximum_in_last_bin(binary):
 
 
 def test_risk_output_goldens(spark):
-    curves = spark.createDataFrame([("readmission", 1, float(t), s) for t, s in ((1, 0.9), (2, 0.72), (3, 0.36))],
-                                   "task string, hadm_id long, t double, s_t double")
+    curves = spark.createDataFrame([("readmission", 1, [(1.0, 0.9), (2.0, 0.72), (3.0, 0.36)])],
+                                   "task string, hadm_id long, curve array<struct<t:double,s_t:double>>")
     h = [r.h_t for r in risk.hazard_curve(curves).orderBy("t").collect()]
     assert h == pytest.approx([0.1, 0.2, 0.5])
     assert risk.rmst(curves).first().rmst == pytest.approx(1.98)
-    last = curves.where("t = 3.0").withColumn("t", F.lit(30.0))
-    r = risk.horizon_risk(last).first()
+    r = risk.horizon_risk(curves).first()
     assert r.risk == pytest.approx(0.64) and r.risk_level == "high"
 
 
@@ -188,7 +187,7 @@ def test_stacked_model_curves_are_survival_curves(spark):
         split = "train" if i < 200 else ("val" if i < 250 else "test")
         rows.append((i, split, min(t, 30.0), e, [float(v) for v in x]))
     df = spark.createDataFrame(rows, "hadm_id long, split string, time double, event int, features array<double>")
-    curves = fit_stacked(df, [float(d) for d in range(1, 31)], max_iter=10).collect()
+    curves = fit_stacked(df, [float(d) for d in range(1, 31)], max_iter=10).select("hadm_id", F.inline("curve")).collect()
     by_row = {}
     for r in curves:
         assert 0.0 <= r.s_t <= 1.0

@@ -61,3 +61,14 @@ def test_partitioned_write_spreads_a_busy_value(spark, tmp_path):
     busy = glob.glob(f"{path}/part=busy/*.parquet")
     assert len(busy) > 1
     assert spark.read.parquet(path).count() == 4000
+
+
+def test_risks_are_read_off_each_row_without_a_shuffle(spark, sf001):
+    """Only the tasks' baselines, a few rows, are exchanged; admissions are not."""
+    from carecurve.jobs import models
+
+    for job in (models.horizon_risk, models.hazard_curve, models.rmst, models.discharge_scenarios):
+        plan = _plan(job(spark, sf001))
+        shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+        assert all("hadm_id" not in line for line in shuffles), job.__name__
+        assert "SortMergeJoin" not in plan and "Window" not in plan

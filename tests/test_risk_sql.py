@@ -84,3 +84,22 @@ def test_hourly_windows_batch_matches_reference_sql(spark, request, scale):
 
     root = request.getfixturevalue(scale)
     assert_same(hourly_windows_batch(read_table(spark, root, "chartevents")), duck(root, ref.HOURLY_VITAL_WINDOWS))
+
+
+def test_fitted_models_are_judged_on_test_rows(spark, sf001):
+    found = {(r.model, r.task): r for r in jobs.survival_model_evaluation(spark, sf001).collect()}
+    assert {model for model, _ in found} == {"cox", "boosted", "fixed"}
+    fixed = {r.task: r for r in jobs.integrated_brier(spark, sf001).collect()}
+    for (model, task), r in found.items():
+        assert r.rows == fixed[task].rows and 0.0 <= r.c_index <= 1.0 and 0.0 <= r.ibs <= 1.0
+        if model == "fixed":
+            assert r.ibs == pytest.approx(fixed[task].ibs)
+
+
+def test_fitted_risk_is_the_end_of_the_fitted_curve(spark, sf001):
+    ends = {}
+    for r in jobs.cox_survival_curves(spark, sf001).orderBy("t").collect():
+        ends[r.task, r.hadm_id] = 1.0 - r.s_t
+    assert {(r.task, r.hadm_id): r.risk for r in jobs.fitted_horizon_risk(spark, sf001).collect()} == pytest.approx(ends)
+    bins = jobs.fitted_calibration_bins(spark, sf001).collect()
+    assert bins and all(0.0 <= r.observed <= 1.0 and (r.bin - 1) / 10 <= r.mean_predicted <= r.bin / 10 for r in bins)
