@@ -25,24 +25,19 @@ def readmission_rate_by_year(spark: SparkSession, root: str) -> DataFrame:
 def silver_admissions(spark: SparkSession, root: str) -> DataFrame:
     """Write the Silver admissions table partitioned by admission year and return it.
 
-    The write overwrites, so a rerun after a stop leaves the same table.
+    Its cohort summary and counts per year are written beside it as the tables
+    ``silver_cohort_summary`` and ``silver_admissions_per_year``. Writes
+    overwrite, so a rerun after a stop leaves the same tables.
     """
     ctx = Hospital.of(spark, root)
     path = output_path(spark, root, "silver_admissions")
     write_table(ctx.silver, path, partition_by="admityear")
     stored = spark.read.parquet(path)
-    return stored.select(*[F.col(c).cast("int").alias(c) if c == "admityear" else F.col(c)
-                           for c in cohort.SILVER_COLUMNS])
-
-
-def silver_admissions_report(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The Silver table with its cohort summary and per-year counts."""
-    table = silver_admissions(spark, root)
-    return {
-        "table": table,
-        "summary": cohort.cohort_summary(table),
-        "per_year": cohort.count_by(table, "admityear"),
-    }
+    table = stored.select(*[F.col(c).cast("int").alias(c) if c == "admityear" else F.col(c)
+                            for c in cohort.SILVER_COLUMNS])
+    write_table(cohort.cohort_summary(table), output_path(spark, root, "silver_cohort_summary"))
+    write_table(cohort.count_by(table, "admityear"), output_path(spark, root, "silver_admissions_per_year"))
+    return table
 
 
 def admission_index(spark: SparkSession, root: str) -> DataFrame:

@@ -156,10 +156,3 @@ def align_columns(spark: SparkSession, root: str) -> DataFrame:
             exprs.append(F.lit(ctx.fills[f]).cast("double").alias(f))
     wide = rows.select("patientunitstayid", *exprs)
     return wide.unpivot(["patientunitstayid"], list(FEATURE_COLUMNS), "feature", "value")
-
-
-def write_gold(spark: SparkSession, root: str) -> str:
-    """Folder of the stored Gold table (partitioned by split)."""
-    return Hospital.of(spark, root).gold_path
-
-

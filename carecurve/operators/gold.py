@@ -39,3 +39,9 @@ def build_gold(index: DataFrame, readmission: DataFrame, mortality: DataFrame, v
     cols = [c for c in index.columns] + [*VITAL_STAT_COLUMNS, *LAB_STAT_COLUMNS, *DIAGNOSIS_COLUMNS,
                                          *LABEL_COLUMNS]
     return gold.select(*cols, F.lit(source_dataset).alias("source_dataset"), "split")
+
+
+def with_note_embeddings(gold: DataFrame, embeddings: DataFrame) -> DataFrame:
+    """Every row with its admission's note embedding; zeros where it has no note, or none with a known word."""
+    numbers = [c for c in embeddings.columns if c != "hadm_id"]
+    return gold.join(embeddings, "hadm_id", "left").fillna(0.0, subset=numbers)

@@ -76,12 +76,8 @@ def fill_values(medians: DataFrame) -> dict[str, float]:
 
 
 def impute(df: DataFrame, fills: dict[str, float], features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
-    """Replace NULL (and NaN) feature values with their fill; other values stay."""
-    exprs = {}
-    for f in features:
-        v = F.col(f).cast("double")
-        exprs[f] = F.when(v.isNull() | F.isnan(v), F.lit(fills[f])).otherwise(v)
-    return df.withColumns(exprs)
+    """Replace NULL feature values with their fill; other values stay."""
+    return df.withColumns({f: F.coalesce(F.col(f).cast("double"), F.lit(fills[f])) for f in features})
 
 
 def fit_scaler(train: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> dict[str, tuple[float, float]]:

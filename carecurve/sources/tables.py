@@ -37,22 +37,16 @@ class Tables:
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None,
-                files_per_partition: int | None = None, max_records_per_file: int = 5_000_000) -> None:
+                max_records_per_file: int = 5_000_000) -> None:
     """Overwrite a Snappy Parquet table, optionally partitioned by one column.
 
-    For a partitioned write, rows are first spread over hash buckets within
-    each partition value (by default as many as ``spark.sql.shuffle.partitions``),
-    so a large value (a busy year, hospital or the training split) is written
-    by many tasks instead of one; ``max_records_per_file`` bounds file size.
+    For a partitioned write, Spark rebalances the rows by the partition column:
+    a small value is written by one task as one file, and a large one (a busy
+    year, hospital or the training split) is split by its measured size over
+    several tasks. ``max_records_per_file`` bounds file size.
     """
-    from pyspark.sql import functions as F
-
-    writer_df = df
-    if partition_by:
-        buckets = files_per_partition or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
-        writer_df = df.repartition(F.col(partition_by), salt)
-    writer = (writer_df.write.mode("overwrite").option("compression", "snappy")
+    rows = df.hint("rebalance", partition_by) if partition_by else df
+    writer = (rows.write.mode("overwrite").option("compression", "snappy")
               .option("maxRecordsPerFile", max_records_per_file))
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -91,3 +91,9 @@ def test_median_fill_and_all_null_column(spark):
     assert fills == {"a": 2.5, "b": 0.0}
     imputed = prepare.impute(df, fills, ["a", "b"]).collect()
     assert [r.a for r in imputed] == [1.0, 2.0, 3.0, 4.0, 2.5] and all(r.b == 0.0 for r in imputed)
+
+
+def test_impute_fills_only_missing_values(spark):
+    rows = spark.createDataFrame([(1, None), (2, float("nan")), (3, 4.0)], "hadm_id long, x double")
+    found = {r.hadm_id: r.x for r in prepare.impute(rows, {"x": 7.0}, ["x"]).collect()}
+    assert found[1] == 7.0 and found[2] != found[2] and found[3] == 4.0

@@ -76,3 +76,11 @@ def test_mortality_examples(spark):
     assert (got[2].mortality_time_days, got[2].mortality_event_12m) == (365.0, 0)
     assert (got[3].mortality_time_days, got[3].mortality_event_12m, got[3].death_at_or_before_discharge) == (365.0, 0, 0)
     assert (got[4].mortality_event_12m, got[4].death_at_or_before_discharge) == (0, 1)
+
+
+def test_silver_admissions_writes_its_report(spark, sf001):
+    from carecurve.session import output_path
+
+    jobs.silver_admissions(spark, sf001)
+    for name, sql in (("silver_cohort_summary", ref.COHORT_SUMMARY), ("silver_admissions_per_year", ref.ADMISSIONS_PER_YEAR)):
+        assert_same(spark.read.parquet(output_path(spark, sf001, name)), duck(sf001, sql))

@@ -74,3 +74,24 @@ def test_embeddings_are_mean_word_vectors(spark, sf001):
     for r in emb.limit(5).collect():
         expect = np.mean([vectors[t] for t in tokens[r.hadm_id]], axis=0)
         assert np.allclose(np.array(list(r)[1:]), expect, atol=1e-9)
+
+
+def test_gold_with_notes_keeps_every_admission_and_trains_a_model(spark, sf001):
+    from carecurve.jobs.prepare import gold_admissions
+
+    rows = jobs.gold_with_notes(spark, sf001)
+    assert rows.count() == gold_admissions(spark, sf001).count()
+    known = {r.hadm_id for r in jobs.note_embeddings(spark, sf001).select("hadm_id").collect()}
+    for r in rows.select("hadm_id", "note_emb_001", "note_emb_128").collect():
+        assert r.hadm_id in known or (r.note_emb_001, r.note_emb_128) == (0.0, 0.0)
+    scores = {r.split: r.auc for r in jobs.readmission_with_notes(spark, sf001).collect()}
+    assert scores["train"] > 0.6
+
+
+def test_admission_without_a_note_gets_zeros(spark):
+    from carecurve.operators.gold import with_note_embeddings
+
+    gold = spark.createDataFrame([(1, None), (2, 5.0)], "hadm_id long, age double")
+    embeddings = spark.createDataFrame([(2, 0.5)], "hadm_id long, note_emb_001 double")
+    found = {r.hadm_id: (r.age, r.note_emb_001) for r in with_note_embeddings(gold, embeddings).collect()}
+    assert found == {1: (None, 0.0), 2: (5.0, 0.5)}

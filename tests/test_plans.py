@@ -40,27 +40,29 @@ def test_reading_one_split_prunes_partitions(spark, sf001):
     assert "PartitionFilters: [isnotnull(split" in scan and "(split#" in scan and "= test)" in scan
 
 
-def test_partitioned_write_spreads_a_busy_value(spark, tmp_path):
+def test_partitioned_write_splits_only_a_busy_value(spark, tmp_path):
     import glob
 
     from pyspark.sql import functions as F
 
     from carecurve.sources.tables import write_table
 
-    df = spark.range(0, 4000).select(F.when(F.col("id") < 3600, "busy").otherwise("quiet").alias("part"), "id")
+    df = spark.range(0, 400_000, 1, 16).select(
+        F.when(F.col("id") % 10 > 0, "busy").otherwise(F.concat(F.lit("quiet"), F.col("id") % 7)).alias("part"), "id",
+        F.sha2(F.col("id").cast("string"), 256).alias("filler"))
     path = str(tmp_path / "table")
-    # At this tiny size adaptive execution would merge the shuffle partitions
-    # into one task; at scale it only merges small ones, so turn it off here.
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    # A partition counts as large from this size on; at scale it is tens of megabytes.
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     before = spark.conf.get(key)
-    spark.conf.set(key, "false")
+    spark.conf.set(key, "2m")
     try:
-        write_table(df, path, partition_by="part", files_per_partition=4)
+        write_table(df, path, partition_by="part")
     finally:
         spark.conf.set(key, before)
-    busy = glob.glob(f"{path}/part=busy/*.parquet")
-    assert len(busy) > 1
-    assert spark.read.parquet(path).count() == 4000
+    assert len(glob.glob(f"{path}/part=busy/*.parquet")) > 2
+    for value in range(7):
+        assert 1 <= len(glob.glob(f"{path}/part=quiet{value}/*.parquet")) <= 2
+    assert spark.read.parquet(path).count() == 400_000
 
 
 def test_risks_are_read_off_each_row_without_a_shuffle(spark, sf001):
