@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecurve.jobs.context import Hospital
-from carecurve.operators import cohort, labels
+from carecurve.operators import cohort, history, labels
 from carecurve.session import output_path
 from carecurve.sources.tables import write_table
 
@@ -88,6 +88,17 @@ def cohort_funnel(spark: SparkSession, root: str) -> DataFrame:
     return out.select("stage", F.col("rows").cast("bigint"))
 
 
+def admission_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each admission's earlier hospital use by the same patient, as known at admission."""
+    ctx = Hospital.of(spark, root)
+    return history.admission_history(ctx.index, ctx.tables.admissions)
+
+
+def daily_census(spark: SparkSession, root: str) -> DataFrame:
+    """Inpatients, admissions, discharges and deaths per calendar day and admitting location."""
+    return history.daily_census(Hospital.of(spark, root).tables.admissions)
+
+
 def next_admission(spark: SparkSession, root: str) -> DataFrame:
     return Hospital.of(spark, root).next_admission
 

@@ -71,6 +71,11 @@ def diagnosis_chapter_flags(spark: SparkSession, root: str) -> DataFrame:
     return Hospital.of(spark, root).diagnosis_features.select("hadm_id", *CHAPTER_COLUMNS)
 
 
+def comorbidity_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Heart failure, diabetes, chronic lung disease, kidney failure and cancer per admission, by both ICD versions."""
+    return diagnoses.comorbidity_flags(Hospital.of(spark, root).normalized_diagnoses)
+
+
 def diagnosis_profile(spark: SparkSession, root: str) -> DataFrame:
     return diagnoses.diagnosis_profile(Hospital.of(spark, root).tables.diagnoses_icd)
 

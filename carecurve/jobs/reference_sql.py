@@ -239,6 +239,24 @@ DIAGNOSIS_CHAPTER_FLAGS = "WITH " + DIAGNOSIS_CTES + "SELECT hadm_id, " + ", ".j
     f"CAST(max(CASE WHEN chapter = {n} THEN 1 ELSE 0 END) AS INTEGER) AS icd_chapter_{n:02d}" for n in range(1, 22)
 ) + " FROM ndx GROUP BY hadm_id"
 
+COMORBIDITY_FLAGS = "WITH " + DIAGNOSIS_CTES + """,
+flags AS (
+  SELECT hadm_id,
+         max(CASE WHEN icd_version = 10 AND left(icd_code, 3) = 'I50' OR icd_version = 9 AND left(icd_code, 3) = '428'
+             THEN 1 ELSE 0 END) AS heart_failure,
+         max(CASE WHEN icd_version = 10 AND left(icd_code, 3) BETWEEN 'E10' AND 'E14'
+                    OR icd_version = 9 AND left(icd_code, 3) = '250' THEN 1 ELSE 0 END) AS diabetes,
+         max(CASE WHEN icd_version = 10 AND left(icd_code, 3) BETWEEN 'J40' AND 'J47'
+                    OR icd_version = 9 AND left(icd_code, 3) BETWEEN '490' AND '496' THEN 1 ELSE 0 END) AS chronic_lung,
+         max(CASE WHEN icd_version = 10 AND left(icd_code, 3) BETWEEN 'N17' AND 'N19'
+                    OR icd_version = 9 AND left(icd_code, 3) BETWEEN '584' AND '586' THEN 1 ELSE 0 END) AS kidney_failure,
+         max(CASE WHEN icd_version = 10 AND left(icd_code, 3) BETWEEN 'C00' AND 'C97'
+                    OR icd_version = 9 AND left(icd_code, 3) BETWEEN '140' AND '208' THEN 1 ELSE 0 END) AS cancer
+  FROM ndx GROUP BY hadm_id
+)
+SELECT *, heart_failure + diabetes + chronic_lung + kidney_failure + cancer AS comorbidities FROM flags
+"""
+
 DIAGNOSIS_PROFILE = """
 SELECT count(*) AS rows, count(DISTINCT hadm_id) AS admissions,
        (SELECT count(*) FROM (SELECT DISTINCT replace(upper(trim(icd_code)), '.', ''), icd_version
@@ -846,3 +864,37 @@ CHART_STREAM_INGEST = """
 SELECT itemid, count(*) AS rows, min(charttime) AS first_charttime, max(charttime) AS last_charttime
 FROM chartevents GROUP BY itemid
 """
+
+# Earlier hospital use and occupancy.
+ADMISSION_HISTORY = "WITH " + COHORT_CTES + """,
+earlier AS (
+  SELECT i.hadm_id, a.dischtime, a.edregtime, a.dischtime >= i.admittime - INTERVAL 365 DAY AS recent,
+         date_diff('day', CAST(a.admittime AS DATE), CAST(a.dischtime AS DATE)) AS days
+  FROM idx i JOIN adm a ON a.subject_id = i.subject_id AND a.admittime <= a.dischtime AND a.dischtime <= i.admittime
+)
+SELECT i.hadm_id, count(*) FILTER (WHERE e.recent) AS prior_stays,
+       count(*) FILTER (WHERE e.recent AND e.edregtime IS NOT NULL) AS prior_emergency_stays,
+       CAST(coalesce(sum(e.days) FILTER (WHERE e.recent), 0) AS BIGINT) AS prior_bed_days,
+       date_diff('second', max(e.dischtime), i.admittime) / 86400.0 AS days_since_discharge
+FROM idx i LEFT JOIN earlier e ON e.hadm_id = i.hadm_id GROUP BY i.hadm_id, i.admittime
+"""
+
+DAILY_CENSUS = """
+WITH stays AS (SELECT DISTINCT * FROM admissions WHERE dischtime IS NULL OR dischtime >= admittime),
+days AS (
+  SELECT CAST(unnest(generate_series((SELECT CAST(min(admittime) AS DATE) FROM stays), DATE '2124-12-31', INTERVAL 1 DAY)) AS DATE) AS day
+),
+grid AS (SELECT day, admission_location FROM days, (SELECT DISTINCT admission_location FROM stays)),
+came AS (SELECT admission_location, CAST(admittime AS DATE) AS day, count(*) AS n FROM stays GROUP BY ALL),
+went AS (
+  SELECT admission_location, CAST(dischtime AS DATE) AS day, count(*) AS n,
+         count(*) FILTER (WHERE hospital_expire_flag = 1) AS died
+  FROM stays WHERE dischtime IS NOT NULL GROUP BY ALL
+)
+SELECT g.day, g.admission_location, coalesce(c.n, 0) AS admitted, coalesce(w.n, 0) AS discharged,
+       coalesce(w.died, 0) AS died,
+       CAST(sum(coalesce(c.n, 0) - coalesce(w.n, 0)) OVER (PARTITION BY g.admission_location ORDER BY g.day) AS BIGINT) AS in_hospital
+FROM grid g
+LEFT JOIN came c ON c.day = g.day AND c.admission_location IS NOT DISTINCT FROM g.admission_location
+LEFT JOIN went w ON w.day = g.day AND w.admission_location IS NOT DISTINCT FROM g.admission_location
+"""

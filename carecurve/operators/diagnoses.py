@@ -12,6 +12,15 @@ from pyspark.sql import functions as F
 
 from carecurve.functions.clinical import CHAPTER_COLUMNS, ICD10_CHAPTERS, icd10_chapter, normalize_icd
 
+#: First and last three-character code of each comorbidity, per ICD version.
+COMORBIDITY_CODES = {
+    "heart_failure": {10: ("I50", "I50"), 9: ("428", "428")},
+    "diabetes": {10: ("E10", "E14"), 9: ("250", "250")},
+    "chronic_lung": {10: ("J40", "J47"), 9: ("490", "496")},
+    "kidney_failure": {10: ("N17", "N19"), 9: ("584", "586")},
+    "cancer": {10: ("C00", "C97"), 9: ("140", "208")},
+}
+
 KEY = ("hadm_id", "seq_num", "icd_code", "icd_version")
 
 
@@ -40,6 +49,23 @@ def chapter_flags(norm: DataFrame) -> DataFrame:
     return norm.groupBy("hadm_id").agg(*aggs)
 
 
+def comorbidity_flags(norm: DataFrame, codes: dict[str, dict[int, tuple[str, str]]] = COMORBIDITY_CODES) -> DataFrame:
+    """One 0/1 column per named code range for every admission with diagnosis rows, and how many are 1.
+
+    A code counts only by the range of its own version.
+    """
+    block = F.substring("icd_code", 1, 3)
+
+    def falls_in(ranges: dict[int, tuple[str, str]]) -> F.Column:
+        inside = F.lit(False)
+        for version, (first, last) in ranges.items():
+            inside = inside | ((F.col("icd_version") == version) & block.between(first, last))
+        return F.max(F.when(inside, 1).otherwise(0)).cast("int")
+
+    flags = norm.groupBy("hadm_id").agg(*[falls_in(ranges).alias(name) for name, ranges in codes.items()])
+    return flags.withColumn("comorbidities", sum((F.col(name) for name in codes), F.lit(0)))
+
+
 def diagnosis_features(norm: DataFrame) -> DataFrame:
     """Chapter flags and the primary diagnosis per admission (the Silver diagnoses table)."""
     aggs = [F.max(F.when(F.col("chapter") == n, 1).otherwise(0)).cast("int").alias(name)

@@ -27,6 +27,8 @@ CASES = [
     ("admission_splits", ref.ADMISSION_SPLITS),
     ("split_label_counts", ref.SPLIT_LABEL_COUNTS),
     ("labelled_rows", ref.LABELLED_ROWS),
+    ("admission_history", ref.ADMISSION_HISTORY),
+    ("daily_census", ref.DAILY_CENSUS),
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     (jobs.normalized_diagnoses, ref.NORMALIZED_DIAGNOSES),
     (jobs.primary_diagnosis, ref.PRIMARY_DIAGNOSIS),
     (jobs.diagnosis_chapter_flags, ref.DIAGNOSIS_CHAPTER_FLAGS),
+    (jobs.comorbidity_flags, ref.COMORBIDITY_FLAGS),
     (jobs.diagnosis_profile, ref.DIAGNOSIS_PROFILE),
     (jobs.diagnoses_per_version, ref.DIAGNOSES_PER_VERSION),
     (jobs.harmonized_icu_vitals, ref.HARMONIZED_ICU_VITALS),
@@ -75,3 +76,13 @@ def test_feature_coverage_shape(spark, sf001):
     assert cov["any_vital"].missing_rate <= cov["all_vitals"].missing_rate
     for r in cov.values():
         assert 0.0 <= r.missing_rate <= 1.0
+
+
+def test_comorbidity_codes_are_a_parameter_and_stay_within_their_version(spark):
+    from carecurve.operators.diagnoses import comorbidity_flags, normalized_diagnoses
+
+    rows = [(1, 1, 1, " i50.9", 10), (1, 1, 1, "I509", 10), (1, 2, 1, "I509", 9), (1, 2, 2, "4280", 10), (1, 3, 1, None, 10)]
+    norm = normalized_diagnoses(spark.createDataFrame(rows, "subject_id long, hadm_id long, seq_num int, icd_code string, icd_version int"))
+    found = comorbidity_flags(norm, {"failure": {10: ("I50", "I50"), 9: ("428", "428")}})
+    assert found.columns == ["hadm_id", "failure", "comorbidities"]
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 1), (2, 0, 0), (3, 0, 0)]
