@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carecurve.jobs.context import Hospital
+from carecurve.jobs.prepare import combined_sources
+from carecurve.operators import prepare
 from carecurve.operators.gold import FEATURE_COLUMNS
 from carecurve.operators.prepare import TASKS
 from carecurve.plans import metrics, risk as risk_plan
@@ -193,14 +195,31 @@ def train_readmission_classifier(spark: SparkSession, root: str) -> DataFrame:
     scores = logistic_frame(ctx)
     scores.write.mode("overwrite").parquet(output_path(spark, root, "readmission_scores"))
     scores = spark.read.parquet(output_path(spark, root, "readmission_scores"))
-    auc = metrics.roc_auc(scores, ["split"])
-    ap = metrics.average_precision(scores, ["split"]).select("split", "average_precision")
-    br = metrics.brier(scores, ["split"]).select("split", "brier")
-    out = auc.join(ap, "split").join(br, "split")
-    valid = (F.col("rows") >= 10) & (F.col("positives") > 0) & (F.col("negatives") > 0)
-    return out.select("split", "rows", "positives", F.when(valid, F.col("auc")).alias("auc"),
-                      F.when(valid, F.col("average_precision")).alias("average_precision"),
-                      F.when(valid, F.col("brier")).alias("brier"))
+    return metrics.classification_report(scores, ["split"])
+
+
+def external_validation(spark: SparkSession, root: str) -> DataFrame:
+    """In-hospital mortality model of hospital admissions, judged on its own splits and on each ICU-unit hospital.
+
+    Medians, scaling and coefficients come from training rows alone. If those
+    allow no fit, rows and deaths are still reported.
+    """
+    ctx = _ctx(spark, root)
+    features = ("age", "gender_code", "sbp_mean", "spo2_mean", "hr_mean", "temp_mean", "rr_mean")
+    rows = combined_sources(ctx).where("in_hospital_death IS NOT NULL").checkpoint()
+    train = F.col("split") == "train"
+    filled = prepare.impute(rows, prepare.fill_values(prepare.exact_medians(rows.where(train), features)), features)
+    scaler = prepare.fit_scaler(filled.where(train), features)
+    design = filled.select("split", "hospitalid", F.col("in_hospital_death").alias("label"), F.array(*features).alias("features"))
+    fitted = fit_balanced_logistic(design.where(train), scaler, features, label="label")
+    scores = (design.withColumn("p", F.lit(0.0)) if fitted is None else predict_proba(design, scaler, fitted, features))
+    # Each row counts for its split and, in the ICU-unit data set, for its hospital too.
+    groups = F.explode(F.array_compact(F.array(F.lit(""), F.col("hospitalid").cast("string"))))
+    report = metrics.classification_report(scores.select("split", groups.alias("hospital"), "label", "p"), ["split", "hospital"])
+    known = F.lit(fitted is not None)
+    return report.select("split", F.when(F.col("hospital") != "", F.col("hospital")).cast("bigint").alias("hospitalid"), "rows",
+                         F.col("positives").alias("deaths"),
+                         *[F.when(known, F.col(c)).alias(c) for c in ("auc", "average_precision", "brier")])
 
 
 # Evaluation of the horizon risk ------------------------------------------------------

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carecurve.functions.clinical import CHAPTER_COLUMNS, icu_gender_code
 from carecurve.jobs.context import Hospital
 from carecurve.operators import prepare
-from carecurve.operators.gold import FEATURE_COLUMNS, VITAL_STAT_COLUMNS
+from carecurve.operators.gold import FEATURE_COLUMNS, VITAL_STAT_COLUMNS, features_of
 from carecurve.session import output_path
 from carecurve.sources.tables import read_split
 
@@ -23,13 +23,8 @@ def encode_gender(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_columns(spark: SparkSession, root: str) -> DataFrame:
-    """The model feature list, checked against the stored Gold schema."""
-    ctx = Hospital.of(spark, root)
-    present = set(ctx.model_frame.columns)
-    missing = [f for f in FEATURE_COLUMNS if f not in present]
-    if missing:
-        raise ValueError(f"Gold lacks feature columns: {missing}")
-    return prepare.feature_list(spark)
+    """The model features, chosen from the schema of the stored Gold table."""
+    return prepare.feature_list(spark, features_of(Hospital.of(spark, root).model_frame))
 
 
 def train_medians(spark: SparkSession, root: str) -> DataFrame:
@@ -81,25 +76,31 @@ def export_splits(spark: SparkSession, root: str) -> DataFrame:
 # ICU-unit stays against the hospital model --------------------------------------
 
 def _icu_rows(ctx: Hospital) -> DataFrame:
-    stays = ctx.tables.icu_patient.select("patientunitstayid", "gender", "hospitaldischargestatus")
+    stays = ctx.tables.icu_patient.select("patientunitstayid", "hospitalid", "gender", "hospitaldischargestatus")
     return (stays.join(ctx.icu_age.select("patientunitstayid", "age_num"), "patientunitstayid", "left")
             .join(ctx.icu_stay_vitals.drop("hospitalid"), "patientunitstayid", "left"))
 
 
 def combine_sources(spark: SparkSession, root: str) -> DataFrame:
     """Hospital Gold rows and ICU-unit stays stacked on their shared columns."""
-    ctx = Hospital.of(spark, root)
+    return combined_sources(Hospital.of(spark, root)).drop("hospitalid")
+
+
+def combined_sources(ctx: Hospital) -> DataFrame:
+    """``combine_sources`` with the hospital of each ICU-unit stay."""
     means = ["sbp_mean", "spo2_mean", "hr_mean", "temp_mean", "rr_mean"]
     hospital = ctx.model_frame.select(
         F.lit("mimic_iv").alias("source_dataset"), F.col("hadm_id").cast("string").alias("record_id"), "split",
         F.col("age").cast("double").alias("age"), "gender_code", *means,
-        F.col("hospital_expire_flag").cast("int").alias("in_hospital_death"))
+        F.col("hospital_expire_flag").cast("int").alias("in_hospital_death"),
+        F.lit(None).cast("bigint").alias("hospitalid"))
     unit = _icu_rows(ctx).select(
         F.lit("eicu").alias("source_dataset"), F.col("patientunitstayid").cast("string").alias("record_id"),
         F.lit("test_external").alias("split"), F.col("age_num").alias("age"),
         icu_gender_code(F.col("gender")).alias("gender_code"), *means,
         F.when(F.col("hospitaldischargestatus") == "Expired", 1)
-        .when(F.col("hospitaldischargestatus") == "Alive", 0).cast("int").alias("in_hospital_death"))
+        .when(F.col("hospitaldischargestatus") == "Alive", 0).cast("int").alias("in_hospital_death"),
+        F.col("hospitalid").cast("bigint").alias("hospitalid"))
     return hospital.unionByName(unit)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from carecurve.functions.clinical import CHAPTER_COLUMNS, LAB_ITEMS, VITAL_ORDER
 
@@ -22,6 +23,10 @@ DIAGNOSIS_COLUMNS = (*CHAPTER_COLUMNS, "primary_icd_code", "primary_icd_version"
 #: statistics, lab statistics, then ICD-10 chapter flags (94 columns).
 FEATURE_COLUMNS = ("gender_code", "age", "duration_days", *VITAL_STAT_COLUMNS, *LAB_STAT_COLUMNS, *CHAPTER_COLUMNS)
 
+#: Numeric columns that identify, date or describe an admission, or tell its outcome.
+NOT_FEATURES = ("subject_id", "hadm_id", "admityear", "anchor_age", "anchor_year", "hospital_expire_flag",
+                "primary_icd_version", "primary_diagnosis_group", "death_at_or_before_discharge")
+
 CATEGORY_COLUMNS = ("admission_type", "insurance", "marital_status", "race", "discharge_location")
 
 
@@ -41,6 +46,18 @@ def build_gold(index: DataFrame, readmission: DataFrame, mortality: DataFrame, v
     return gold.select(*cols, F.lit(source_dataset).alias("source_dataset"), "split")
 
 
+def features_of(table: DataFrame) -> tuple[str, ...]:
+    """The model features among a Gold table's columns: gender, age and stay length, then every other numeric one in order.
+
+    A new numeric column becomes a feature by itself; identifiers, labels and outcomes never do.
+    """
+    numeric = [f.name for f in table.schema.fields
+               if isinstance(f.dataType, NumericType) and f.name not in NOT_FEATURES
+               and not f.name.startswith(("readmission_", "mortality_"))]
+    first = [c for c in FEATURE_COLUMNS[:3] if c in numeric]
+    return (*first, *[c for c in numeric if c not in first])
+
+
 def with_note_embeddings(gold: DataFrame, embeddings: DataFrame) -> DataFrame:
     """Every row with its admission's note embedding; zeros where it has no note, or none with a known word."""
     numbers = [c for c in embeddings.columns if c != "hadm_id"]

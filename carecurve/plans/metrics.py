@@ -97,6 +97,19 @@ def brier(df: DataFrame, by: Sequence[str], label: str = "label", score: str = "
     return agg.select(*by, "rows", F.when(F.col("rows") >= min_rows, F.col("b")).alias("brier"))
 
 
+def classification_report(df: DataFrame, by: Sequence[str], label: str = "label", score: str = "p",
+                          min_rows: int = 10) -> DataFrame:
+    """Rows, positives, AUC, average precision and Brier score per group.
+
+    The last three are NULL below ``min_rows`` rows or with one class only.
+    """
+    by = list(by)
+    out = (roc_auc(df, by, label, score).join(average_precision(df, by, label, score).select(*by, "average_precision"), by)
+           .join(brier(df, by, label, score).select(*by, "brier"), by))
+    valid = (F.col("rows") >= min_rows) & (F.col("positives") > 0) & (F.col("negatives") > 0)
+    return out.select(*by, "rows", "positives", *[F.when(valid, F.col(c)).alias(c) for c in ("auc", "average_precision", "brier")])
+
+
 def score_histogram(df: DataFrame, by: Sequence[str], label: str = "label", score: str = "p",
                     bins: int = 30) -> DataFrame:
     """Equal-width histogram per group and label over that label's own score range.
