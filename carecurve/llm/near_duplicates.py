@@ -93,36 +93,44 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return rows
 
 
+def set_keys(shingles: np.ndarray, bounds: np.ndarray) -> list[bytes | None]:
+    """The identity (128 bits) of each text's shingle set, null for an empty set."""
+    counts = np.diff(bounds)
+    begins = bounds[:-1][counts > 0]
+    sums = [np.add.reduceat(mix(shingles + _U64(salt)), begins) if len(begins) else np.zeros(0, _U64)
+            for salt in (1 << 60, 1 << 61)]
+    packed, place = np.stack(sums, axis=1), np.cumsum(counts > 0) - 1
+    return [packed[p].tobytes() if c else None for p, c in zip(place, counts)]
+
+
 @arrow_udf(StructType().add("n_shingles", LongType()).add("set_key", BinaryType()).add("signature", BinaryType()))
 def describe(texts: pa.Array) -> pa.Array:
-    """Size, identity (128 bits) and signature of each text's shingle set; the last two are null for an empty set."""
+    """Size, identity and signature of each text's shingle set; the last two are null for an empty set."""
     sizes, keys, rows = [], [], []
     for chunk in byte_chunks(texts):
         shingles, bounds = shingle_sets(chunk)
         counts = np.diff(bounds)
-        begins = bounds[:-1][counts > 0]
-        sums = [np.add.reduceat(mix(shingles + _U64(salt)), begins) if len(begins) else np.zeros(0, _U64)
-                for salt in (1 << 60, 1 << 61)]
-        packed, signed = np.stack(sums, axis=1), signatures(shingles, bounds)
-        place = np.cumsum(counts > 0) - 1
+        signed, place = signatures(shingles, bounds), np.cumsum(counts > 0) - 1
         sizes.append(counts)
-        keys += [packed[p].tobytes() if c else None for p, c in zip(place, counts)]
+        keys += set_keys(shingles, bounds)
         rows += [signed[p].tobytes() if c else None for p, c in zip(place, counts)]
     sizes = pa.array(np.concatenate([*sizes, np.zeros(0, np.int64)]).astype(np.int64))
     return pa.StructArray.from_arrays([sizes, pa.array(keys, pa.binary()), pa.array(rows, pa.binary())],
                                       ["n_shingles", "set_key", "signature"])
 
 
-@arrow_udf(ArrayType(LongType()))
-def shingles_of(texts: pa.Array) -> pa.Array:
-    """The sorted distinct shingles of each text."""
-    values, sizes = [np.zeros(0, _U64)], [np.zeros(1, np.int64)]
+@arrow_udf(StructType().add("set_key", BinaryType()).add("shingles", ArrayType(LongType())))
+def keyed_shingles(texts: pa.Array) -> pa.Array:
+    """The identity and the sorted distinct shingles of each text's set."""
+    keys, values, sizes = [], [np.zeros(0, _U64)], [np.zeros(1, np.int64)]
     for chunk in byte_chunks(texts):
         shingles, bounds = shingle_sets(chunk)
+        keys += set_keys(shingles, bounds)
         values.append(shingles)
         sizes.append(np.diff(bounds))
     offsets = np.cumsum(np.concatenate(sizes)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values).astype(np.int64)))
+    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values).astype(np.int64)))
+    return pa.StructArray.from_arrays([pa.array(keys, pa.binary()), lists], ["set_key", "shingles"])
 
 
 @arrow_udf(ArrayType(BinaryType()))
@@ -204,29 +212,31 @@ def _confirmed(links: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * shared >= MIN_PERCENT * total).select("a", "b")
 
 
-def near_duplicate_groups(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each document's shingle count and near-duplicate component.
+def _shingles_of(documents: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The shingle sets (node, shingles) of the classes that links (a, b) name."""
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    ends = classes.select("set_key", "id", "node").join(nodes, "node", "left_semi").checkpoint()
+    texts = lookup_join(documents, ends.select("id").distinct(), ["id"], "left_semi",
+                        max_broadcast_rows=MAX_BROADCAST_IDS, salt_from=["id"])
+    # An id may have other texts too; those have other keys.
+    sets = texts.select(keyed_shingles("text").alias("s")).select("s.*").dropDuplicates(["set_key"])
+    return sets.join(ends, "set_key").select(F.col("node").alias("id"), "shingles").checkpoint()
 
-    Returns (id, n_shingles, component_id, kept): the component is the lowest
-    id that links lead to, the document's own if it has none; kept marks that
-    document. Missing texts and texts without words have no shingles and no
-    links. Rows that repeat an id are copies like any others. A row without an
-    id has no component and is kept.
-    """
-    spark = documents.sparkSession
-    ensure_checkpoint_dir(spark)
-    described = documents.select(F.col(id).alias("id"), describe(text).alias("d")).select("id", "d.*").checkpoint()
+
+def _grouped(documents: DataFrame) -> DataFrame:
+    """The groups of documents (id, text), a row each: id, set_key, n_shingles, component_id and kept."""
+    ensure_checkpoint_dir(documents.sparkSession)
+    described = documents.select("id", F.monotonically_increasing_id().alias("row"), describe("text").alias("d"))
+    described = described.select("id", "row", "d.*").checkpoint()
+    # A class is known by the number of its first row, as an id may have rows in several classes.
     classes = (described.where("set_key IS NOT NULL AND id IS NOT NULL").groupBy("set_key")
-               .agg(F.min("id").alias("id"), F.first("signature").alias("signature")))
-    orders = classes.select("id", F.posexplode(turned("signature")).alias("ordinal", "turned"))
+               .agg(F.min(F.struct("id", "row")).alias("lowest"), F.first("signature").alias("signature"))
+               .select("set_key", "lowest.id", F.col("lowest.row").alias("node"), "signature"))
+    orders = classes.select(F.col("node").alias("id"), F.posexplode(turned("signature")).alias("ordinal", "turned"))
     ranged = orders.repartitionByRange("ordinal", "turned").sortWithinPartitions("ordinal", "turned", "id")
     links = (ranged.mapInArrow(neighbours, "a long, b long, agreed int")
              .groupBy("a", "b").agg(F.max("agreed").alias("agreed")).checkpoint())
-
-    ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
-    texts = lookup_join(documents.select(F.col(id).alias("id"), F.col(text).alias("_text")), ends, ["id"], "left_semi",
-                        max_broadcast_rows=MAX_BROADCAST_IDS, salt_from=["id"])
-    sets = texts.select("id", shingles_of("_text").alias("shingles")).dropDuplicates(["id"]).checkpoint()
+    sets = _shingles_of(documents, classes, links)
 
     each_way = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "agreed"))
     best = each_way.groupBy("a").agg(F.max(F.struct("agreed", F.col("b").alias("other"))).alias("m"))
@@ -241,15 +251,43 @@ def near_duplicate_groups(documents: DataFrame, id: str = "doc_id", text: str =
              .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b"))
     components = connected_components(first.unionByName(_confirmed(apart, sets)))
 
-    of_class = classes.select("set_key", "id").join(components, F.col("id") == F.col("node"), "left")
-    of_class = of_class.select("set_key", F.coalesce("component", "id").alias("component_id"))
+    # The lowest node of a component isn't in its own list.
+    components = components.unionByName(components.select(F.col("component").alias("node"), "component").distinct())
+    # The row to keep of each component is the first one with its lowest id.
+    linked = classes.select("id", "node").join(components, "node")
+    lowest = linked.groupBy("component").agg(F.min(F.struct("id", "node")).alias("lowest"))
+    of_class = (classes.select("set_key", "id", "node").join(components.join(lowest, "component"), "node", "left")
+                .select("set_key", F.coalesce("lowest", F.struct("id", "node")).alias("lowest")))
+    has_id = F.col("id").isNotNull()
     return described.join(of_class, "set_key", "left").select(
-        F.col("id").alias(id), "n_shingles",
-        F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
-    ).withColumn("kept", F.coalesce(F.col(id) == F.col("component_id"), F.lit(True)))
+        "id", "set_key", "n_shingles",
+        F.when(has_id, F.coalesce("lowest.id", "id")).alias("component_id"),
+        F.coalesce(F.when(has_id, F.col("row") == F.col("lowest.node")), F.lit(True)).alias("kept"))
+
+
+def near_duplicate_groups(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Each document's shingle count and near-duplicate component.
+
+    Returns (id, n_shingles, component_id, kept): the component is the lowest
+    id that links lead to, the document's own if it has none; kept marks one
+    row with that id. Missing texts and texts without words have no shingles
+    and no links. Rows that repeat an id are documents like any others, with
+    the same text or not. A row without an id has no component and is kept.
+    """
+    groups = _grouped(documents.select(F.col(id).alias("id"), F.col(text).alias("text")))
+    return groups.select(F.col("id").alias(id), "n_shingles", "component_id", "kept")
 
 
 def without_near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without near-duplicates of a lower id; all columns stay."""
-    dropped = near_duplicate_groups(documents, id, text).where("NOT kept").select(F.col(id).alias("_dropped"))
-    return documents.join(dropped, F.col(id) == F.col("_dropped"), "left_anti")
+    """One document of each group of near-duplicates, and those without any; all columns stay."""
+    groups = _grouped(documents.select(F.col(id).alias("id"), F.col(text).alias("text"))).checkpoint()
+    dropped = groups.where("NOT kept").select(F.col("id").alias("_id")).distinct()
+    others = documents.join(dropped, F.col(id) == F.col("_id"), "left_anti")
+    # Ids with rows of both kinds: there the text decides, and one row of each kept text stays.
+    mixed = groups.where("kept").join(dropped, F.col("id") == F.col("_id")).select("_id", F.col("set_key").alias("_key")).distinct().checkpoint()
+    if mixed.isEmpty():
+        return others
+    keyed = documents.withColumn("_set", keyed_shingles(text)["set_key"])
+    again = keyed.join(mixed, (F.col(id) == F.col("_id")) & F.col("_set").eqNullSafe(F.col("_key")), "left_semi")
+    once = again.where("_set IS NOT NULL").dropDuplicates([id, "_set"])
+    return others.unionByName(once.unionByName(again.where("_set IS NULL")).drop("_set"))

@@ -96,6 +96,15 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_rows_that_share_an_id_are_judged_by_their_text(spark):
+    copied, alone, other = prose(1, 60), prose(2, 60), prose(3, 60)
+    rows = [(1, copied), (2, copied), (2, alone), (3, other), (3, other), (4, ""), (4, ""), (4, copied), (None, copied)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = [(r.doc_id, r.text) for r in near_duplicates.without_near_duplicates(documents).collect()]
+    assert Counter(left) == Counter([(1, copied), (2, alone), (3, other), (4, ""), (4, ""), (None, copied)])
+    assert near_duplicates.near_duplicate_groups(documents).where("kept").count() == len(left)
+
+
 def test_url_parts_rules_and_classifier(spark):
     rules = [url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "b.net", "/en/")]
     labelled = spark.createDataFrame([(f"https://{h}{i}.org/", b) for i in range(8) for h, b in (("pills", 1), ("garden", 0))],
