@@ -96,6 +96,12 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_signatures_hardly_ever_hide_a_link():
+    n, share = near_duplicates.SIGNATURE, near_duplicates.MIN_PERCENT / 100
+    hidden = sum(math.comb(n, k) * share**k * (1 - share) ** (n - k) for k in range(near_duplicates.MIN_AGREEMENT))
+    assert hidden < 1e-5
+
+
 def test_rows_that_share_an_id_are_judged_by_their_text(spark):
     copied, alone, other = prose(1, 60), prose(2, 60), prose(3, 60)
     rows = [(1, copied), (2, copied), (2, alone), (3, other), (3, other), (4, ""), (4, ""), (4, copied), (None, copied)]
