@@ -18,6 +18,11 @@ shingle sets.
 Links are confirmed in two steps: first each class's best link, then those that
 still join different components, so that a large group of copies costs a link
 or two per member instead of one per pair.
+
+Members that were not compared with their whole region, or had more alike
+neighbours than they passed on, can have links that are still missing. These
+are found by an exact join: two sets that are similar enough share one of their
+rarest shingles, so every pair of different components that does is looked at.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
@@ -53,6 +58,11 @@ MIN_AGREEMENT = SIGNATURE // 2
 #: Up to so many ids of linked documents are broadcast to pick their texts; more are joined.
 MAX_BROADCAST_IDS = 1_000_000
 
+#: Share of the joined sets in which common shingles are looked for, and the least
+#: count and share of all shingles there that make one common. This sets only the
+#: order of shingles, on which the work of the exact join depends but not its result.
+SAMPLE_SHARE, MIN_SAMPLED, MIN_SAMPLED_SHARE = 0.02, 4, 1e-6
+
 _U64 = np.uint64
 _SEEDS = mix(np.arange(1, 2 * SIGNATURE + 1, dtype=_U64) * _U64(0x9E3779B97F4A7C15))
 _FACTORS = (_SEEDS[:SIGNATURE] >> _U64(32)).astype(np.uint32) | np.uint32(1)
@@ -103,6 +113,23 @@ def set_keys(shingles: np.ndarray, bounds: np.ndarray) -> list[bytes | None]:
     return [packed[p].tobytes() if c else None for p, c in zip(place, counts)]
 
 
+def rarest(shingles: np.ndarray, bounds: np.ndarray, common: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first shingles of every set, rarest first, and how many each set has of them.
+
+    They are so many that two sets of which neither has one of the other's can't
+    be similar enough. ``common``: sorted common shingles; ``ranks``: their order
+    from 1 on. The others come before them, by hash.
+    """
+    counts = np.diff(bounds)
+    owner = np.repeat(np.arange(len(counts)), counts)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        rank = np.where(common[at] == shingles, ranks[at], 0)
+        shingles = shingles[np.argsort(owner * (len(common) + 1) + rank, kind="stable")]
+    lengths = np.where(counts > 0, counts + 1 + -MIN_PERCENT * counts // 100, 0)
+    return shingles[np.arange(len(owner)) - bounds[owner] < lengths[owner]], lengths
+
+
 @arrow_udf(StructType().add("n_shingles", LongType()).add("set_key", BinaryType()).add("signature", BinaryType()))
 def describe(texts: pa.Array) -> pa.Array:
     """Size, identity and signature of each text's shingle set; the last two are null for an empty set."""
@@ -150,7 +177,10 @@ def turned(signature: pa.Array) -> pa.Array:
 
 
 def _alike(values: np.ndarray, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Links between the members of one region, which come sorted: ids, ids and equal values."""
+    """Links between the members of one region, which come sorted: ids, ids and equal values.
+
+    A member that may have more links than these comes linked to itself.
+    """
     n = len(ids)
     for start in range(0, n, WINDOW):
         rows = slice(start, min(start + WINDOW, n))
@@ -160,6 +190,8 @@ def _alike(values: np.ndarray, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np
             equal += values[rows, i, None] == values[None, around, i]
         own = np.arange(len(equal))
         equal[own, own + rows.start - around.start] = 0
+        more = ids[rows][(n > WINDOW) | ((equal >= MIN_AGREEMENT).sum(axis=1) > PASSED_ON)]
+        yield more, more, np.zeros(len(more), np.uint8)
         top = min(PASSED_ON, equal.shape[1])
         best = np.argpartition(-equal.astype(np.int16), top - 1, axis=1)[:, :top]
         agreed = np.take_along_axis(equal, best, axis=1)
@@ -171,7 +203,8 @@ def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Candidate links from one sorted stretch of an order: rows of ordinal, turned signature and id.
 
     A region that goes on in the next batch is carried over, up to the window
-    that later members need.
+    that later members need. The first and the last region may go on in another
+    stretch, so their members come linked to themselves, too.
     """
     head = 1 + 4 * MIN_DEPTH
     carried_rows, carried_ids = np.zeros((0, head + SIGNATURE), np.uint8), np.zeros(0, np.int64)
@@ -184,12 +217,20 @@ def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays(
             [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(agreed.astype(np.int32))], ["a", "b", "agreed"])
 
+    def at_edge(rows: np.ndarray, ids: np.ndarray, edge: int) -> pa.RecordBatch:
+        own = pa.array(ids[np.all(rows[:, :head] == rows[edge, :head], axis=1)])
+        return pa.RecordBatch.from_arrays([own, own, pa.array(np.zeros(len(own), np.int32))], ["a", "b", "agreed"])
+
+    begun = False
     for batch in batches:
         if not batch.num_rows:
             continue
         turned_rows = np.frombuffer(b"".join(batch.column("turned").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
         rows = np.column_stack([np.asarray(batch.column("ordinal")).astype(np.uint8), turned_rows])
         rows, ids = np.concatenate([carried_rows, rows]), np.concatenate([carried_ids, np.asarray(batch.column("id"))])
+        if not begun:
+            yield at_edge(rows, ids, 0)
+            begun = True
         open_region = int(np.argmax(np.all(rows[:, :head] == rows[-1, :head], axis=1)))
         if len(rows) - open_region > 4 * WINDOW:
             yield links(rows, ids)
@@ -197,7 +238,8 @@ def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         elif open_region:
             yield links(rows[:open_region], ids[:open_region])
         carried_rows, carried_ids = rows[open_region:], ids[open_region:]
-    if len(carried_ids) > 1:
+    if len(carried_ids):
+        yield at_edge(carried_rows, carried_ids, -1)
         yield links(carried_rows, carried_ids)
 
 
@@ -223,6 +265,70 @@ def _shingles_of(documents: DataFrame, classes: DataFrame, links: DataFrame) ->
     return sets.join(ends, "set_key").select(F.col("node").alias("id"), "shingles").checkpoint()
 
 
+def _common_shingles(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that are common in a sample, sorted, and their ranks by count from 1 on."""
+    sampled = sets.sample(SAMPLE_SHARE, seed=1).select(F.explode("shingles").alias("shingle"))
+    counts = sampled.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    rows = counts.where(F.col("n") >= max(MIN_SAMPLED, MIN_SAMPLED_SHARE * total)).toArrow().sort_by("shingle")
+    ranks = np.empty(len(rows), np.int64)
+    ranks[np.argsort(np.asarray(rows["n"]), kind="stable")] = np.arange(1, len(rows) + 1)
+    return np.asarray(rows["shingle"]).astype(_U64), ranks
+
+
+def _rarest_of(order) -> Column:
+    @arrow_udf(ArrayType(LongType()))
+    def first(sets: pa.Array) -> pa.Array:
+        lengths = np.asarray(sets.value_lengths()).astype(np.int64)
+        found, kept = rarest(np.asarray(sets.flatten()).astype(_U64), np.concatenate([[0], np.cumsum(lengths)]), *order.value)
+        offsets = np.concatenate([[0], np.cumsum(kept)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.astype(np.int64)))
+
+    return first("shingles")
+
+
+def _missed(sets: DataFrame, components: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different components that can be similar enough by their rarest shingles.
+
+    Similar sets have similar sizes, and the shingles before their first common
+    one bound what they can share. So a shingle's place in the larger set tells
+    which sizes the smaller one can have, and only those are joined.
+    """
+    order = sets.sparkSession.sparkContext.broadcast(_common_shingles(sets))
+    firsts = sets.select(F.col("id").alias("node"), F.size("shingles").cast("long").alias("n"), _rarest_of(order).alias("rarest"))
+    rooted = firsts.join(components, "node", "left").select("node", F.coalesce("component", "node").alias("root"), "n", "rarest").checkpoint()
+    places = rooted.select("node", "root", "n", F.posexplode("rarest").alias("place", "shingle"))
+    met = (places.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+           .where("low < high").select("shingle").checkpoint())
+    met = F.broadcast(met) if met.count() <= MAX_BROADCAST_IDS else met
+    places = places.join(met, "shingle", "left_semi").checkpoint()
+
+    whole = 100 + MIN_PERCENT
+
+    def size_class(size: str) -> Column:
+        return F.floor(20 * F.log(F.expr(size))).cast("int")
+
+    most = f"least(n, (100 * n - {whole} * place) div {MIN_PERCENT})"
+    least = f"({MIN_PERCENT} * n + 99) div 100"
+    larger = places.where(f"{most} >= {least}").withColumn("size", F.explode(F.sequence(size_class(least), size_class(most))))
+    smaller = places.where(f"(100 * n - {whole} * place) div {MIN_PERCENT} >= n").withColumn("size", size_class("n"))
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("shingle", "size", F.col("root").alias(f"{name}_root"), F.col("node").alias(name),
+                           F.col("n").alias(f"{name}_n"), (F.col("n") - F.col("place")).alias(f"{name}_left"))
+
+    a, b = side(larger, "a"), side(smaller, "b")
+    # Components meet first, so that members of the same one never do.
+    roots = (a.select("shingle", "size", "a_root").distinct().join(b.select("shingle", "size", "b_root").distinct(), ["shingle", "size"])
+             .where("a_root <> b_root"))
+    pairs = (roots.join(a, ["shingle", "size", "a_root"]).join(b, ["shingle", "size", "b_root"])
+             .where("a_n > b_n OR (a_n = b_n AND a < b)")
+             .where(f"{whole} * least(a_left, b_left) >= {MIN_PERCENT} * (a_n + b_n)"))
+    # What they share up to the last common place, and at most all that is left after it.
+    possible = pairs.groupBy("a", "b", "a_n", "b_n").agg((F.count("*") + F.min(F.least("a_left", "b_left")) - 1).alias("shared"))
+    return possible.where(f"{whole} * shared >= {MIN_PERCENT} * (a_n + b_n)").select("a", "b").checkpoint()
+
+
 def _grouped(documents: DataFrame) -> DataFrame:
     """The groups of documents (id, text), a row each: id, set_key, n_shingles, component_id and kept."""
     ensure_checkpoint_dir(documents.sparkSession)
@@ -234,9 +340,10 @@ def _grouped(documents: DataFrame) -> DataFrame:
                .select("set_key", "lowest.id", F.col("lowest.row").alias("node"), "signature"))
     orders = classes.select(F.col("node").alias("id"), F.posexplode(turned("signature")).alias("ordinal", "turned"))
     ranged = orders.repartitionByRange("ordinal", "turned").sortWithinPartitions("ordinal", "turned", "id")
-    links = (ranged.mapInArrow(neighbours, "a long, b long, agreed int")
+    found = (ranged.mapInArrow(neighbours, "a long, b long, agreed int")
              .groupBy("a", "b").agg(F.max("agreed").alias("agreed")).checkpoint())
-    sets = _shingles_of(documents, classes, links)
+    sets = _shingles_of(documents, classes, found)
+    links, unsure = found.where("a <> b"), found.where("a = b").select(F.col("a").alias("id"))
 
     each_way = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "agreed"))
     best = each_way.groupBy("a").agg(F.max(F.struct("agreed", F.col("b").alias("other"))).alias("m"))
@@ -249,7 +356,11 @@ def _grouped(documents: DataFrame) -> DataFrame:
 
     apart = (links.join(best, ["a", "b"], "left_anti").join(root("a"), "a", "left").join(root("b"), "b", "left")
              .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b"))
-    components = connected_components(first.unionByName(_confirmed(apart, sets)))
+    confirmed = first.unionByName(_confirmed(apart, sets)).checkpoint()
+    components = connected_components(confirmed)
+    more = _confirmed(_missed(sets.join(unsure, "id", "left_semi"), components), sets).checkpoint()
+    if not more.isEmpty():
+        components = connected_components(confirmed.unionByName(more))
 
     # The lowest node of a component isn't in its own list.
     components = components.unionByName(components.select(F.col("component").alias("node"), "component").distinct())
@@ -259,7 +370,7 @@ def _grouped(documents: DataFrame) -> DataFrame:
     of_class = (classes.select("set_key", "id", "node").join(components.join(lowest, "component"), "node", "left")
                 .select("set_key", F.coalesce("lowest", F.struct("id", "node")).alias("lowest")))
     has_id = F.col("id").isNotNull()
-    return described.join(of_class, "set_key", "left").select(
+    return described.drop("signature").join(of_class, "set_key", "left").select(
         "id", "set_key", "n_shingles",
         F.when(has_id, F.coalesce("lowest.id", "id")).alias("component_id"),
         F.coalesce(F.when(has_id, F.col("row") == F.col("lowest.node")), F.lit(True)).alias("kept"))

@@ -96,6 +96,17 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_two_close_families_are_one_group(spark):
+    base, rows = prose(1, 600).split(), []
+    for family in range(2):
+        for version in range(20):
+            copy = base[:540] + prose(2 + family, 60).split()
+            copy[10 + 25 * version] = f"changed{family}"
+            rows.append((len(rows), " ".join(copy)))
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.component_id for r in groups.collect()} == {0}
+
+
 def test_signatures_hardly_ever_hide_a_link():
     n, share = near_duplicates.SIGNATURE, near_duplicates.MIN_PERCENT / 100
     hidden = sum(math.comb(n, k) * share**k * (1 - share) ** (n - k) for k in range(near_duplicates.MIN_AGREEMENT))
