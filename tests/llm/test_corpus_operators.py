@@ -107,6 +107,14 @@ def test_two_close_families_are_one_group(spark):
     assert {r.component_id for r in groups.collect()} == {0}
 
 
+def test_links_among_many_form_letters_are_found(spark):
+    letter, rows = prose(1, 94), []
+    for i in range(3000):
+        rows.append((i, f"{letter} {prose(10 + i // 2, 14)} {prose(10_000 + i, 16)}"))
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {i: i - i % 2 for i in range(3000)}
+
+
 def test_signatures_hardly_ever_hide_a_link():
     n, share = near_duplicates.SIGNATURE, near_duplicates.MIN_PERCENT / 100
     hidden = sum(math.comb(n, k) * share**k * (1 - share) ** (n - k) for k in range(near_duplicates.MIN_AGREEMENT))
