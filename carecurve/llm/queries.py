@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecurve.llm import (byte_bpe, near_duplicates, nearest_vectors, quality_classifier, quality_rules,
-                           source_mixing, token_counts, word_model)
+from carecurve.llm import (byte_bpe, fill_in_middle, near_duplicates, nearest_vectors, quality_classifier,
+                           quality_rules, secret_scan, source_mixing, token_alignment, token_counts, word_model)
+from carecurve.session import shared_root
 from carecurve.sources.tables import read_table
 
 #: Longest input, in tokens, of the model that the counts are made for.
@@ -72,3 +74,47 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     documents = read_table(spark, root, "documents").select("doc_id", "text", "lang", "source")
     decided = source_mixing.mixing_decisions(documents)
     return decided.select(F.col("id").alias("doc_id"), "source", "lang", "topic", "tokens", "probability", "sampled")
+
+
+def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Align two tokenizers on every document and count how well the corpus supports the links of their tokens."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    aligned = token_alignment.with_alignment(
+        documents, vocabulary_file("byte_bpe_50k.json"), vocabulary_file("piece_bpe_32k.model"))
+    folder = f"{shared_root(spark)}/alignment-{uuid.uuid4().hex}"
+    digest = F.sha2(token_alignment.group_list(F.col("groups")), 256)
+    # Ids may repeat, so rows get a number of their own.
+    aligned.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.col("n_a").cast("long").alias("n_a"),
+        F.col("n_b").cast("long").alias("n_b"), F.size("groups").cast("long").alias("n_groups"),
+        F.when(F.size("groups") == 0, "").otherwise(digest).alias("groups_sha256"), "links",
+    ).write.parquet(f"{folder}/documents")
+    stored = spark.read.parquet(f"{folder}/documents")
+    support = token_alignment.link_support(stored, "row", f"{folder}/pairs")
+    return (stored.drop("links").join(support, "row", "left").na.fill(0, ["n_links", "n_best", "count_sum"])
+            .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Find the passwords, keys and tokens in every document, and count those that the general rules find."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    found = secret_scan.with_secrets(documents)
+    kinds = [rule.kind for rule in secret_scan.GENERAL_RULES]
+    general = F.filter("secrets", lambda span: span["kind"].isin(kinds))
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("secrets", lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+          for kind in kinds),
+        F.sha2(secret_scan.span_list(general), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("secrets")).alias("spans"))
+
+
+def rearranged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Rearrange every document for filling in a missing middle, restore it, and return digests of both."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    rearranged = fill_in_middle.fill_in_middle(documents)
+    return rearranged.select(
+        "doc_id", F.char_length(F.coalesce("text", F.lit(""))).cast("long").alias("n"), "form",
+        F.col("prefix_chars").cast("long").alias("prefix_chars"),
+        F.col("middle_chars").cast("long").alias("middle_chars"), F.sha2("rearranged", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored("rearranged", "form"), 256).alias("restored_sha256"))
