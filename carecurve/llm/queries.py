@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecurve.llm import (byte_bpe, fill_in_middle, near_duplicates, nearest_vectors, quality_classifier,
@@ -99,13 +99,14 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Find the passwords, keys and tokens in every document, and count those that the general rules find."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     found = secret_scan.with_secrets(documents)
-    kinds = [rule.kind for rule in secret_scan.GENERAL_RULES]
-    general = F.filter("secrets", lambda span: span["kind"].isin(kinds))
+    general = [rule.kind for rule in secret_scan.GENERAL_RULES]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
     return found.select(
-        "doc_id",
-        *(F.size(F.filter("secrets", lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
-          for kind in kinds),
-        F.sha2(secret_scan.span_list(general), 256).alias("base_sha256"),
+        "doc_id", *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in general),
+        F.sha2(secret_scan.span_list(of_kinds(*general)), 256).alias("base_sha256"),
         secret_scan.span_list(F.col("secrets")).alias("spans"))
 
 
