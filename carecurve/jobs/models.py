@@ -7,9 +7,10 @@ session fits each model once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecurve.jobs.context import Hospital
@@ -17,10 +18,10 @@ from carecurve.jobs.prepare import combined_sources
 from carecurve.operators import prepare
 from carecurve.operators.gold import FEATURE_COLUMNS
 from carecurve.operators.prepare import TASKS
-from carecurve.plans import metrics, risk as risk_plan
+from carecurve.plans import curve_metrics, metrics, risk as risk_plan
+from carecurve.plans.boosted import fit_boosted, weibull_curves
 from carecurve.plans.cox import fit_cox_groups as cox_fit_groups
 from carecurve.plans.cox import linear_predictor
-from carecurve.plans.joins import lookup_join
 from carecurve.plans.logistic import fit_balanced_logistic, predict_proba
 from carecurve.plans.sequence import running_sums
 from carecurve.plans.survival import grid_cumulative, kaplan_meier as km_curve, km_at_grid
@@ -253,88 +254,34 @@ def score_histogram(spark: SparkSession, root: str) -> DataFrame:
     return metrics.score_histogram(rows, [], "label", "p")
 
 
-def risk_rows(curved: DataFrame) -> DataFrame:
-    """Rows with a survival curve, with their risk by the horizon in its place."""
-    return curved.select("task", "hadm_id", "split", "time", "event", risk_plan.risk_by_horizon().alias("risk"))
-
-
 def concordance(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.concordance(risk_rows(curves(_ctx(spark, root))), ["task", "split"])
+    return metrics.concordance(curve_metrics.risk_rows(curves(_ctx(spark, root))), ["task", "split"])
 
 
-def horizon_rows(ctx: Hospital) -> DataFrame:
-    """Test rows labelled for having the event by the horizon; earlier-censored rows left out."""
-    horizon = F.when(F.col("task") == "readmission", F.lit(30.0)).otherwise(F.lit(360.0))
-    rows = risk_rows(curves(ctx)).where("split = 'test'")
-    rows = rows.where(~((F.col("event") == 0) & (F.col("time") < horizon)))
-    return rows.withColumn("label", F.when((F.col("event") == 1) & (F.col("time") <= horizon), 1).otherwise(0))
+def judged_curves(ctx: Hospital) -> DataFrame:
+    """The test rows of ``curves``."""
+    return curves(ctx).where("split = 'test'")
 
 
 def horizon_auc(spark: SparkSession, root: str) -> DataFrame:
-    out = metrics.roc_auc(horizon_rows(_ctx(spark, root)), ["task"], "label", "risk", min_rows=0)
-    return out.select("task", F.col("rows").alias("rows_used"), "positives", "auc")
+    """AUC of the horizon risk on test rows, leaving out those censored before the horizon."""
+    return curve_metrics.horizon_auc(judged_curves(_ctx(spark, root)))
 
 
 def threshold_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.confusion_at(horizon_rows(_ctx(spark, root)), ["task"], risk_plan.TIER_CUTOFFS, "label", "risk")
+    """Sensitivity and specificity of the horizon risk at the tier cut-offs, on test rows."""
+    return curve_metrics.threshold_metrics(judged_curves(_ctx(spark, root)))
 
 
 def calibration_bins(spark: SparkSession, root: str) -> DataFrame:
-    """Mean predicted risk against observed Kaplan-Meier risk at the horizon, in ten risk bins."""
-    return calibration(curves(_ctx(spark, root)))
-
-
-def calibration(curved: DataFrame) -> DataFrame:
-    """``calibration_bins`` for the test rows of any model's curves."""
-    rows = risk_rows(curved).where("split = 'test'").withColumn(
-        "bin", F.least(F.floor(F.col("risk") * 10) + 1, F.lit(10)).cast("int"))
-    summary = rows.groupBy("task", "bin").agg(F.count(F.lit(1)).alias("rows"), F.avg("risk").alias("mean_predicted"))
-    parts = []
-    for task, spec in TASKS.items():
-        last = spec["grid"][-1]
-        km = km_curve(rows.where(F.col("task") == task), ["task", "bin"])
-        parts.append(km_at_grid(km, ["task", "bin"], [last]).select("task", "bin", "survival"))
-    surv = parts[0]
-    for p in parts[1:]:
-        surv = surv.unionByName(p)
-    out = summary.join(surv, ["task", "bin"], "left")
-    return out.select("task", "bin", "rows", "mean_predicted",
-                      (F.lit(1.0) - F.coalesce(F.col("survival"), F.lit(1.0))).alias("observed"))
+    """Mean predicted risk against observed Kaplan-Meier risk at the horizon, in ten risk bins of test rows."""
+    return curve_metrics.calibration(judged_curves(_ctx(spark, root)))
 
 
 def integrated_brier(spark: SparkSession, root: str) -> DataFrame:
     """Censoring-weighted Brier score over the grid (Graf et al.), on test rows, per task."""
-    return brier_over_grid(curves(_ctx(spark, root)))
-
-
-def brier_over_grid(curved: DataFrame) -> DataFrame:
-    """``integrated_brier`` for the test rows of any model's curves."""
-    test = curved.where("split = 'test'")
-    cens = km_curve(test.withColumn("cens", 1 - F.col("event")), ["task"], event="cens")
-    g_before = cens.select("task", F.col("t").alias("time"), F.col("survival_before").alias("g_before"))
-    g_grid = []
-    for task, spec in TASKS.items():
-        g_grid.append(km_at_grid(cens.where(F.col("task") == task), ["task"], spec["grid"])
-                      .select("task", F.col("g").alias("t"), F.col("survival").alias("g_t")))
-    g_t = g_grid[0]
-    for p in g_grid[1:]:
-        g_t = g_t.unionByName(p)
-    # Most rows are censored at the horizon and share that time, so they aren't shuffled by it.
-    rows = lookup_join(test, g_before, ["task", "time"], salt_from=["hadm_id"])
-    pts = rows.select("task", "time", "event", "g_before", F.inline("curve")).join(F.broadcast(g_t), ["task", "t"], "inner")
-    term = (F.when((F.col("time") <= F.col("t")) & (F.col("event") == 1),
-                   F.try_divide(F.col("s_t") * F.col("s_t"), F.col("g_before")))
-            .when(F.col("time") > F.col("t"), F.try_divide((1 - F.col("s_t")) * (1 - F.col("s_t")), F.col("g_t")))
-            .otherwise(F.lit(0.0)))
-    bs = pts.groupBy("task", "t").agg(F.avg(term).alias("bs"), F.count(F.lit(1)).alias("rows"))
-    w = Window.partitionBy("task").orderBy("t")
-    seg = bs.withColumns({"pt": F.lag("t").over(w), "pb": F.lag("bs").over(w)})
-    per = seg.groupBy("task").agg(
-        F.sum(F.when(F.col("pt").isNotNull(), (F.col("bs") + F.col("pb")) / 2 * (F.col("t") - F.col("pt"))))
-        .alias("area"), F.min("t").alias("t0"), F.max("t").alias("t1"),
-        F.max_by("bs", "t").alias("brier_at_horizon"), F.max("rows").alias("rows"))
-    return per.select("task", F.col("rows").cast("bigint").alias("rows"), "brier_at_horizon",
-                      (F.col("area") / (F.col("t1") - F.col("t0"))).alias("ibs"))
+    scores = curve_metrics.integrated_brier(judged_curves(_ctx(spark, root)))
+    return scores.select("task", "rows", "brier_at_horizon", "ibs")
 
 
 def kaplan_meier_by_destination(spark: SparkSession, root: str) -> DataFrame:
@@ -440,12 +387,19 @@ def latest_vitals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def boosted_curves(ctx: Hospital) -> DataFrame:
-    """As ``curves``, from the boosted survival model with a Weibull layer, and its score."""
-    from carecurve.plans.boosted import fit_stacked
+    """As ``curves``, from the boosted survival models with a Weibull layer, and their score.
 
-    return reduce(DataFrame.unionByName, [
-        fit_stacked(ctx.design.where(F.col("task") == task), spec["grid"]).withColumn("task", F.lit(task))
-        for task, spec in TASKS.items()])
+    Tasks without a fit give no rows.
+    """
+    def build():
+        boosters = fit_boosted(ctx.design)
+        parts = [weibull_curves(ctx.design.where(F.col("task") == task), boosters[task], spec["grid"])
+                 .withColumn("task", F.lit(task)) for task, spec in TASKS.items() if task in boosters]
+        if not parts:
+            return curves(ctx).drop("partial_hazard").withColumn("score", F.lit(0.0)).limit(0)
+        return reduce(DataFrame.unionByName, parts).checkpoint()
+
+    return ctx.memo("boosted_curves", build)
 
 
 def stacked_survival_models(spark: SparkSession, root: str) -> DataFrame:
@@ -454,22 +408,30 @@ def stacked_survival_models(spark: SparkSession, root: str) -> DataFrame:
         "task", "hadm_id", "split", "t", "s_t", "score")
 
 
-def fitted_curves(ctx: Hospital) -> DataFrame | None:
-    """As ``curves``, from the fitted Cox models; None if no task could be fitted.
+def fitted_hazards(ctx: Hospital) -> tuple[DataFrame, DataFrame] | None:
+    """Relative risk of every design row and baseline hazards (task, t, H0) of the fitted Cox models.
 
     Relative risk is ``exp((x - train mean) . beta)``; the Breslow baseline
-    comes from each task's training rows.
+    comes from each task's training rows. None if no task could be fitted.
     """
-    def build():
-        parts = [linear_predictor(ctx.design.where(F.col("task") == task), model, FEATURE_COLUMNS, out="lp")
-                 for task, model in cox_models(ctx).items() if model is not None]
-        if not parts:
-            return None
-        rows = reduce(DataFrame.unionByName, parts).select("task", "hadm_id", "split", "time", "event",
-                                                           F.exp("lp").alias("partial_hazard")).checkpoint()
-        return risk_plan.with_curves(rows, risk_plan.baselines(rows).checkpoint())
+    return ctx.memo("fitted_hazards", lambda: hazards_of(ctx.design, cox_models(ctx), FEATURE_COLUMNS))
+
 
-    return ctx.memo("fitted_curves", build)
+def hazards_of(design: DataFrame, models: dict, features: Sequence[str]) -> tuple[DataFrame, DataFrame] | None:
+    """``fitted_hazards`` for any design and its models; columns beyond the usual ones are kept."""
+    parts = [linear_predictor(design.where(F.col("task") == task), model, features, out="lp")
+             for task, model in models.items() if model is not None]
+    if not parts:
+        return None
+    rows = (reduce(DataFrame.unionByName, parts).withColumn("partial_hazard", F.exp("lp"))
+            .drop("features", "lp").checkpoint())
+    return rows, risk_plan.baselines(rows).checkpoint()
+
+
+def fitted_curves(ctx: Hospital) -> DataFrame | None:
+    """As ``curves``, from the fitted Cox models; None if no task could be fitted."""
+    found = fitted_hazards(ctx)
+    return None if found is None else risk_plan.with_curves(*found)
 
 
 def cox_survival_curves(spark: SparkSession, root: str) -> DataFrame:
@@ -484,26 +446,43 @@ def cox_survival_curves(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fitted_horizon_risk(spark: SparkSession, root: str) -> DataFrame:
-    """Risk and tier of every admission by the horizon, from the fitted Cox model instead of fixed coefficients."""
-    curved = fitted_curves(_ctx(spark, root))
-    return risk_plan.horizon_risk(curves(_ctx(spark, root)).limit(0) if curved is None else curved)
+    """Risk and tier of every admission by the horizon, from the fitted Cox model instead of fixed coefficients.
+
+    How good the risks are is written beside them: ``fitted_risk_<metric>`` for
+    concordance (per task and split) and, on test rows, the integrated Brier
+    score, calibration bins, horizon AUC, and sensitivity and specificity.
+    """
+    ctx = _ctx(spark, root)
+    curved = fitted_curves(ctx)
+    if curved is None:
+        return risk_plan.horizon_risk(curves(ctx).limit(0))
+    judged = curved.where("split = 'test'")
+    for name, table in {
+        "concordance": metrics.concordance(curve_metrics.risk_rows(curved), ["task", "split"]),
+        "integrated_brier": curve_metrics.integrated_brier(judged),
+        "calibration_bins": curve_metrics.calibration(judged),
+        "horizon_auc": curve_metrics.horizon_auc(judged),
+        "threshold_metrics": curve_metrics.threshold_metrics(judged),
+    }.items():
+        write_table(table, output_path(spark, root, f"fitted_risk_{name}"))
+    return risk_plan.horizon_risk(curved)
 
 
 def fitted_calibration_bins(spark: SparkSession, root: str) -> DataFrame:
     """``calibration_bins`` of the fitted Cox model."""
     curved = fitted_curves(_ctx(spark, root))
-    return calibration(curves(_ctx(spark, root)).limit(0) if curved is None else curved)
+    return curve_metrics.calibration((curves(_ctx(spark, root)).limit(0) if curved is None else curved).where("split = 'test'"))
 
 
 def survival_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """C-index and Brier scores on test rows, per task, of the fitted Cox model, the boosted model and the fixed coefficients."""
     ctx = _ctx(spark, root)
-    boosted = ctx.memo("boosted_curves", lambda: boosted_curves(ctx).checkpoint())
     parts = []
-    for name, curved in (("cox", fitted_curves(ctx)), ("boosted", boosted), ("fixed", curves(ctx))):
+    for name, curved in (("cox", fitted_curves(ctx)), ("boosted", boosted_curves(ctx)), ("fixed", curves(ctx))):
         if curved is None:
             continue
-        order = metrics.concordance(risk_rows(curved).where("split = 'test'"), ["task"]).select("task", "c_index")
-        parts.append(brier_over_grid(curved).join(order, "task", "left").select(
+        judged = curved.where("split = 'test'")
+        order = metrics.concordance(curve_metrics.risk_rows(judged), ["task"]).select("task", "c_index")
+        parts.append(curve_metrics.integrated_brier(judged).join(order, "task", "left").select(
             F.lit(name).alias("model"), "task", "rows", "c_index", "brier_at_horizon", "ibs"))
     return reduce(DataFrame.unionByName, parts)

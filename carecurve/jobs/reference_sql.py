@@ -539,7 +539,7 @@ hu AS (
   FROM hz a JOIN hz b ON a.task = b.task AND a.label = 1 AND b.label = 0 GROUP BY a.task
 )
 SELECT hc.task, hc.rows_used, hc.positives,
-       CASE WHEN hc.positives > 0 AND hc.negatives > 0 THEN hu.u / (hc.positives * hc.negatives) END AS auc
+       CASE WHEN hc.positives > 0 AND hc.negatives > 0 AND hc.rows_used >= 10 THEN hu.u / (hc.positives * hc.negatives) END AS auc
 FROM hc LEFT JOIN hu USING (task)
 """
 

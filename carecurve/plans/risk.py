@@ -34,7 +34,8 @@ TIER_CUTOFFS = (0.15, 0.30)
 DISCHARGE_OPTIONS = (("HOME", 0.0), ("HOME HEALTH CARE", 0.15), ("SKILLED NURSING FACILITY", 0.30))
 
 
-def _task_expr(mapping: dict, default=None) -> F.Column:
+def per_task(mapping: dict, default=None) -> F.Column:
+    """The value that ``mapping`` gives the row's task."""
     expr = None
     for task, value in mapping.items():
         expr = (F.when(F.col("task") == task, F.lit(value)) if expr is None
@@ -140,7 +141,7 @@ def area_under(curve: F.Column | str = "curve") -> F.Column:
 
 def horizon_risk(curves: DataFrame, cutoffs: Sequence[float] = TIER_CUTOFFS) -> DataFrame:
     """Risk by the horizon as fraction, percent and tier."""
-    out = curves.select("task", "hadm_id", _task_expr({t: s["horizon"] for t, s in TASKS.items()}).alias("horizon"),
+    out = curves.select("task", "hadm_id", per_task({t: s["horizon"] for t, s in TASKS.items()}).alias("horizon"),
                         risk_by_horizon().alias("risk"))
     return out.withColumns({"risk_percent": F.round(F.col("risk") * 100.0, 1), "risk_level": risk_level("risk", cutoffs)})
 
@@ -157,11 +158,11 @@ def rmst(curves: DataFrame) -> DataFrame:
 def scenarios(scored: DataFrame, baseline: DataFrame, options=DISCHARGE_OPTIONS) -> DataFrame:
     """Risk and RMST per admission under each discharge option, and their change from the first option.
 
-    Each option adds its effect to the linear predictor; all options of one
-    admission are computed in its row.
+    Each option adds its effect, a number or a column of ``scored``, to the
+    linear predictor; all options of one admission are computed in its row.
     """
-    def outcome(name: str, effect: float) -> F.Column:
-        curve = _curve(F.col("partial_hazard") * F.exp(F.lit(float(effect))))
+    def outcome(name: str, effect: float | F.Column) -> F.Column:
+        curve = _curve(F.col("partial_hazard") * F.exp(effect if isinstance(effect, F.Column) else F.lit(float(effect))))
         return F.struct(F.lit(name).alias("option"), risk_by_horizon(curve).alias("risk"), area_under(curve).alias("rmst"))
 
     rows = _with_grid(scored, baseline).select("task", "hadm_id", F.array(*[outcome(*o) for o in options]).alias("all"))
@@ -176,12 +177,12 @@ def prediction_records(curves: DataFrame) -> DataFrame:
     Curves start at (0, 1.0); t is in days for readmission and in months for
     mortality.
     """
-    unit = _task_expr({task: float(spec["unit_days"]) for task, spec in TASKS.items()})
+    unit = per_task({task: float(spec["unit_days"]) for task, spec in TASKS.items()})
     start = F.array(F.struct(F.lit(0.0).alias("t"), F.lit(1.0).alias("s_t")))
     survival = F.transform("curve", lambda p: F.struct((p["t"] / unit).alias("t"), p["s_t"].alias("s_t")))
     hazard = F.transform(hazards(), lambda p: F.struct((p["t"] / unit).alias("t"), p["h_t"].alias("h_t")))
     risk = F.round(risk_by_horizon() * 100.0, 1)
-    return curves.select("task", "hadm_id", _task_expr({t: s["horizon"] for t, s in TASKS.items()}).alias("horizon"),
+    return curves.select("task", "hadm_id", per_task({t: s["horizon"] for t, s in TASKS.items()}).alias("horizon"),
                          risk_by_horizon().alias("risk"), risk.alias("risk_percent"),
                          risk_level(risk_by_horizon()).alias("risk_level"),
                          F.concat(start, survival).alias("survival_function"), hazard.alias("hazard_function"),

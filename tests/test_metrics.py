@@ -187,7 +187,7 @@ def test_stacked_model_curves_are_survival_curves(spark):
         split = "train" if i < 200 else ("val" if i < 250 else "test")
         rows.append((i, split, min(t, 30.0), e, [float(v) for v in x]))
     df = spark.createDataFrame(rows, "hadm_id long, split string, time double, event int, features array<double>")
-    curves = fit_stacked(df, [float(d) for d in range(1, 31)], max_iter=10).select("hadm_id", F.inline("curve")).collect()
+    curves = fit_stacked(df, [float(d) for d in range(1, 31)], max_rounds=10).select("hadm_id", F.inline("curve")).collect()
     by_row = {}
     for r in curves:
         assert 0.0 <= r.s_t <= 1.0
