@@ -100,11 +100,26 @@ def breslow_baseline(train: DataFrame, by: Sequence[str], grid: Sequence[float],
     ``H0(t) = sum over event times s <= t of d_s / sum(hazard of rows with time >= s)``.
     """
     by = list(by)
-    per_t = train.groupBy(*by, F.col(time).cast("double").alias("t")).agg(
-        F.sum(F.col(hazard)).alias("w"), F.sum(F.col(event).cast("long")).alias("d"))
-    risk = running_sums(per_t, by, ["t"], {"w": "risk_sum"}, descending=True, n_slices=n_slices)
-    inc = risk.where(F.col("d") > 0).select(*by, grid_bucket(F.col("t"), grid).alias("g"),
-                                              (F.col("d") / F.col("risk_sum")).alias("h"))
+    inc = breslow_increments(train, by, time, event, hazard, n_slices).select(
+        *by, grid_bucket(F.col("t"), grid).alias("g"), "h")
     per_g = inc.where(F.col("g").isNotNull()).groupBy(*by, "g").agg(F.sum("h").alias("h"))
     cum = grid_cumulative(per_g, by, grid, {"h": "H0"}, groups=train.select(*by).distinct())
     return cum.withColumnRenamed("g", "t")
+
+
+def breslow_increments(train: DataFrame, by: Sequence[str], time: str = "time", event: str = "event",
+                       hazard: str = "partial_hazard", n_slices: int | None = None) -> DataFrame:
+    """What each event time ``t`` adds to the baseline hazard: (by..., t, h)."""
+    per_t = train.groupBy(*by, F.col(time).cast("double").alias("t")).agg(
+        F.sum(F.col(hazard)).alias("w"), F.sum(F.col(event).cast("long")).alias("d"))
+    risk = running_sums(per_t, by, ["t"], {"w": "risk_sum"}, descending=True, n_slices=n_slices)
+    return risk.where(F.col("d") > 0).select(*by, "t", (F.col("d") / F.col("risk_sum")).alias("h"))
+
+
+def hazard_after(increments: DataFrame, times: DataFrame) -> DataFrame:
+    """How much the baseline hazard still rises after each distinct ``t`` of ``times``: (t, later)."""
+    marks = (times.select(F.col("t").cast("double").alias("t"), F.lit(0.0).alias("h"), F.lit(True).alias("asked"))
+             .unionByName(increments.select("t", "h", F.lit(False).alias("asked")))
+             .groupBy("t").agg(F.sum("h").alias("h"), F.max("asked").alias("asked")).withColumn("all", F.lit(0)))
+    summed = running_sums(marks, ["all"], ["t"], {"h": "from_here"}, descending=True)
+    return summed.where("asked").select("t", (F.col("from_here") - F.col("h")).alias("later"))
