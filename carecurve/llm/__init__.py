@@ -1,9 +1,8 @@
 """Operators that prepare text corpora for language-model training.
 
 Each module holds one operator with its own DataFrame interface;
-``queries`` applies them to the tables of a data folder. Functions that run
-inside tasks are pickled by value, so Python workers need no installed copy of
-this package.
+``queries`` applies them to the tables of a data folder. Python workers need
+this package, too: install it on the cluster or ship it with ``--py-files``.
 """
 
 import sys

@@ -19,11 +19,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from carecurve.llm.pair_merging import SHIFT, merge_pairs, remembered
-from carecurve.llm.text_arrays import byte_chunks, pre_tokens, to_code_points
+from carecurve.llm.text_arrays import byte_chunks, pre_tokens, to_code_points, with_columns_by_chunk
 
 _U64 = (1 << 64) - 1
 _GOLDEN = 0x9E3779B97F4A7C15
@@ -186,18 +186,6 @@ class ByteBpe:
 
         return decode(ids)
 
-    def round_trip(self, text: Column | str) -> Column:
-        """A struct of the token ids and the bytes decoded from them."""
-        shared = self.shared
-
-        @arrow_udf("ids array<int>, decoded binary")
-        def round_trip(texts: pa.Array) -> pa.Array:
-            encoder = Encoder(shared.value)
-            ids = encoder.encode(texts)
-            return pa.StructArray.from_arrays([ids, encoder.decode(ids)], ["ids", "decoded"])
-
-        return round_trip(text)
-
 
 def with_token_ids(documents: DataFrame, bpe: ByteBpe, text: str = "text",
                    ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
@@ -206,5 +194,12 @@ def with_token_ids(documents: DataFrame, bpe: ByteBpe, text: str = "text",
     Both come from one pass over the texts. Columns already named ``ids`` or
     ``decoded`` are replaced.
     """
-    both = documents.withColumn("_coded", bpe.round_trip(text))
-    return both.withColumns({ids: F.col("_coded.ids"), decoded: F.col("_coded.decoded")}).drop("_coded")
+    shared = bpe.shared
+
+    def code(texts: pa.Array) -> list[pa.Array]:
+        encoder = Encoder(shared.value)
+        encoded = encoder.encode(texts)
+        return [encoded, encoder.decode(encoded)]
+
+    added = StructType([StructField(ids, ArrayType(IntegerType())), StructField(decoded, BinaryType())])
+    return with_columns_by_chunk(documents, text, added, code)

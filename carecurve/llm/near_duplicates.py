@@ -160,6 +160,10 @@ def keyed_shingles(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(keys, pa.binary()), lists], ["set_key", "shingles"])
 
 
+# Else a filter on its result would make a second pass, with Python workers of its own.
+keyed_shingles = keyed_shingles.asNondeterministic()
+
+
 @arrow_udf(ArrayType(BinaryType()))
 def turned(signature: pa.Array) -> pa.Array:
     """The signature as it reads in each order.
@@ -392,13 +396,15 @@ def near_duplicate_groups(documents: DataFrame, id: str = "doc_id", text: str =
 def without_near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each group of near-duplicates, and those without any; all columns stay."""
     groups = _grouped(documents.select(F.col(id).alias("id"), F.col(text).alias("text"))).checkpoint()
-    dropped = groups.where("NOT kept").select(F.col("id").alias("_id")).distinct()
-    others = documents.join(dropped, F.col(id) == F.col("_id"), "left_anti")
+    dropped = groups.where("NOT kept").select("id").distinct()
+    # Whole rows are one column here, so that no column of theirs can clash with another.
+    rows = documents.select(F.struct("*").alias("document"), F.col(id).alias("id"))
+    others = rows.join(dropped, "id", "left_anti").select("document.*")
     # Ids with rows of both kinds: there the text decides, and one row of each kept text stays.
-    mixed = groups.where("kept").join(dropped, F.col("id") == F.col("_id")).select("_id", F.col("set_key").alias("_key")).distinct().checkpoint()
+    mixed = groups.where("kept").join(dropped, "id").select("id", F.col("set_key").alias("kept_key")).distinct().checkpoint()
     if mixed.isEmpty():
         return others
-    keyed = documents.withColumn("_set", keyed_shingles(text)["set_key"])
-    again = keyed.join(mixed, (F.col(id) == F.col("_id")) & F.col("_set").eqNullSafe(F.col("_key")), "left_semi")
-    once = again.where("_set IS NOT NULL").dropDuplicates([id, "_set"])
-    return others.unionByName(once.unionByName(again.where("_set IS NULL")).drop("_set"))
+    keyed = documents.select(F.struct("*").alias("document"), F.col(id).alias("id"), keyed_shingles(text)["set_key"].alias("set_key"))
+    again = keyed.join(mixed.withColumnRenamed("id", "kept_id"), (F.col("id") == F.col("kept_id")) & F.col("set_key").eqNullSafe(F.col("kept_key")), "left_semi")
+    once = again.where("set_key IS NOT NULL").dropDuplicates(["id", "set_key"])
+    return others.unionByName(once.unionByName(again.where("set_key IS NULL")).select("document.*"))

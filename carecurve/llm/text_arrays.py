@@ -8,7 +8,8 @@ once from running sums.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -16,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 1 << 20
 #: At most so many texts go in a chunk.
@@ -36,8 +39,29 @@ class Chunk(NamedTuple):
         return np.searchsorted(self.offsets, places, side="right") - 1
 
 
+def release_memory() -> None:
+    """Give memory that is free back to the system.
+
+    Python workers live on between tasks and stages. What they keep, though
+    free, would be missing to Spark and to later stages.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def byte_chunks(texts: pa.Array) -> Iterator[Chunk]:
-    """The UTF-8 bytes of ``texts``, in order, in chunks of whole texts; null counts as empty."""
+    """The UTF-8 bytes of ``texts``, in order, in chunks of whole texts; null counts as empty.
+
+    Free memory is released before the first chunk and after the last one.
+    """
+    release_memory()
+    yield from _byte_chunks(texts)
+    release_memory()
+
+
+def _byte_chunks(texts: pa.Array) -> Iterator[Chunk]:
     filled = pc.fill_null(texts.cast(pa.large_string()), "")
     bounds = np.frombuffer(filled.buffers()[1], np.int64)[filled.offset:filled.offset + len(filled) + 1]
     data = np.frombuffer(filled.buffers()[2] or b"", np.uint8)
@@ -49,6 +73,28 @@ def byte_chunks(texts: pa.Array) -> Iterator[Chunk]:
         first = last
 
 
+def with_columns_by_chunk(documents: DataFrame, text: str, added: StructType,
+                          compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+    """Add the columns ``added``, computed from ``text``.
+
+    ``compute`` takes the texts of a chunk at a time, and its rows are passed on
+    before the next chunk, so memory grows only with the longest text. Columns
+    already named like the new ones are replaced; all others stay as they are.
+    """
+    documents = documents.drop(*added.names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for chunk in byte_chunks(batch.column(text)):
+                rows = batch.slice(at, len(chunk.offsets) - 1)
+                at += len(rows)
+                yield pa.RecordBatch.from_arrays([*rows.columns, *compute(rows.column(text))],
+                                                 [*rows.schema.names, *added.names])
+
+    return documents.mapInArrow(run, StructType(documents.schema.fields + added.fields))
+
+
 def to_code_points(chunk: Chunk) -> Chunk:
     """The same texts as Unicode code points."""
     begins = np.concatenate([[0], np.cumsum((chunk.data & 0xC0) != 0x80)])
@@ -101,8 +147,8 @@ def _byte_values() -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of ``data[start:end]`` for each span, equal for equal content wherever it lies."""
-    size = max(len(data), CHUNK_BYTES)
-    powers, inverses = _powers(1 << (size - 1).bit_length())
+    # Only the tables for chunks of usual size are kept; those for a very long text go with it.
+    powers, inverses = (_powers if len(data) <= CHUNK_BYTES else _powers.__wrapped__)(max(len(data), CHUNK_BYTES))
     values = _byte_values()[data] if data.dtype == np.uint8 else mix((data.astype(_U64) + _U64(1)) * _U64(_BASE))
     sums = np.zeros(len(data) + 1, _U64)
     np.cumsum(values * powers[:len(data)], out=sums[1:])

@@ -29,7 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carecurve.llm.text_arrays import Chunk, byte_chunks, pre_tokens, span_hashes, to_code_points
+from carecurve.llm.text_arrays import (Chunk, byte_chunks, pre_tokens, span_hashes, to_code_points,
+                                       with_columns_by_chunk)
 
 #: So many steps of the merge make up a piece.
 PIECE = 64
@@ -288,19 +289,8 @@ def with_alignment(documents: DataFrame, byte_level: str, pieces: str, text: str
     all others stay as they are. Texts are taken in bounded portions, so memory
     grows only with the longest text.
     """
-    documents = documents.drop(*ADDED.names)
     shared = documents.sparkSession.sparkContext.broadcast(Aligner(read_whole(byte_level), read_whole(pieces)))
-
-    def align(batches):
-        for batch in batches:
-            at = 0
-            for chunk in byte_chunks(batch.column(text)):
-                rows = batch.slice(at, len(chunk.offsets) - 1)
-                at += len(rows)
-                yield pa.RecordBatch.from_arrays([*rows.columns, *shared.value.align(rows.column(text))],
-                                                 [*rows.schema.names, *ADDED.names])
-
-    return documents.mapInArrow(align, T.StructType(documents.schema.fields + ADDED.fields))
+    return with_columns_by_chunk(documents, text, ADDED, lambda texts: shared.value.align(texts))
 
 
 def link_support(links: DataFrame, key: str, folder: str) -> DataFrame:
