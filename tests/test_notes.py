@@ -95,3 +95,15 @@ def test_admission_without_a_note_gets_zeros(spark):
     embeddings = spark.createDataFrame([(2, 0.5)], "hadm_id long, note_emb_001 double")
     found = {r.hadm_id: (r.age, r.note_emb_001) for r in with_note_embeddings(gold, embeddings).collect()}
     assert found == {1: (None, 0.0), 2: (5.0, 0.5)}
+
+
+def test_note_features_are_known_at_discharge(spark, sf001):
+    from carecurve.jobs.context import Hospital
+
+    ctx = Hospital.of(spark, sf001)
+    notes_of = ctx.tables.discharge.join(ctx.index.select("hadm_id", "dischtime"), "hadm_id")
+    in_time = notes_of.where("charttime <= dischtime")
+    assert notes_of.count() > in_time.count()
+    assert jobs.feature_tokens(ctx).count() == in_time.count()
+    embedded = {r.hadm_id for r in jobs.feature_embeddings(ctx).select("hadm_id").collect()}
+    assert embedded and embedded <= {r.hadm_id for r in in_time.select("hadm_id").collect()}
