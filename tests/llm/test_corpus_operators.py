@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -218,6 +219,33 @@ def test_rules_count_like_plain_python(odd_documents):
         assert row.base_failed == (len(found) < 50 or 100 * len(repeated) > 50 * len(found))
 
 
+def test_shuffled_characters_are_rejected_in_every_script(spark):
+    """Made-up words of three scripts; one language holds about a hundredth of the text."""
+    rng, rows, shuffled = random.Random(5), [], set()
+    syllables = {"en": ("ta", "ri", "mon", "el", "su", "Kor"), "ru": ("ка", "сто", "ви", "Ле", "но", "ми"),
+                 "zh": tuple(chr(0x4E00 + 37 * i) + chr(0x5E00 + 11 * i) for i in range(60))}
+    for lang, number in (("en", 1200), ("ru", 300), ("zh", 30)):
+        for i in range(number):
+            text = " ".join("".join(rng.choice(syllables[lang]) for _ in range(rng.randint(1, 4))) for _ in range(120))
+            if i % 10 == 3:
+                text = " ".join("".join(rng.sample(text.replace(" ", ""), 5)) for _ in range(120))
+                shuffled.add(len(rows))
+            rows.append((len(rows), text, lang))
+    decided = quality_rules.rule_decisions(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r.doc_id for r in decided if not r.kept} == shuffled
+
+
+def test_perplexity_model_sums_to_one_over_what_can_follow():
+    rng = random.Random(6)
+    codes = Counter(tuple(rng.choice((2, 3, 3, 5)) for _ in range(3)) for _ in range(40))
+    bits = quality_rules.SYMBOL_BITS
+    coded = sorted((a << 2 * bits | b << bits | c, n) for (a, b, c), n in codes.items())
+    model = quality_rules.KneserNey(*(np.array(x) for x in zip(*coded)))
+    following = np.arange(1 << bits)
+    for context in ((2, 3), (5, 5), (9, 3), (9, 9)):
+        assert model.probability((context[0] << 2 * bits | context[1] << bits) | following).sum() == pytest.approx(1)
+
+
 def test_all_operators_take_empty_and_odd_tables(odd_documents, bpe):
     empty = odd_documents.limit(0)
     labels = odd_documents.selectExpr("doc_id", "1 quality", "0 toxic").limit(0)
