@@ -42,7 +42,7 @@ MAX_FREQUENT = 1 << 17
 #: At most 4096 texts are in a chunk.
 TEXT_BITS = 12
 PASSES, SWEEPS, BURN_IN = 2, 6, 2
-STRENGTH = 1.0
+STRENGTH = 0.1
 #: The hash that stands for the end of a text. No word has it but by chance of one in 2**64.
 END = 1
 SEED = 11

@@ -179,6 +179,39 @@ def test_word_model_base_score_and_gain(spark):
     assert sum(r.score - r.base_score for r in found.values() if r.held_out) > 0
 
 
+def test_word_model_knows_rare_pairs_and_splits_frequent_words(spark, monkeypatch):
+    """Made-up texts in which each of 400 rare words has one word that follows it, and one word is in every text."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(300):
+        pairs = " ".join(f"common first{k} second{k}" for k in (rng.randrange(400) for _ in range(60)))
+        rows.append((i % 150 if i % 5 else None, pairs, i % 5 == 0))
+    texts = spark.createDataFrame(rows, "doc_id long, text string, held boolean").repartition(3)
+    whole = word_model.word_scores(texts, F.col("held")).collect()
+    assert len(whole) == 300 and len({r.score for r in whole}) > 290
+    held = [r for r in whole if r.held_out]
+    # Of three words only the first of a pair is hard to foresee: one in 400.
+    assert sum(r.score for r in held) / sum(r.n_tokens for r in held) > -math.log10(400) / 3 - 0.1
+    monkeypatch.setattr(word_model, "BUCKET_TOKENS", 2_000)
+    split = word_model.word_scores(texts, F.col("held")).collect()
+    by_base = [sorted(round(r.base_score, 6) for r in found) for found in (whole, split)]
+    assert by_base[0] == by_base[1]
+    assert sum(r.score for r in split) == pytest.approx(sum(r.score for r in whole), rel=0.01)
+
+
+def test_seating_equals_customers_coming_one_by_one():
+    rng, discount = random.Random(9), 0.7
+    for customers, weight in ((2, 0.5), (9, 0.2), (300, 2.0)):
+        drawn = word_model.seat(np.full(4000, customers), np.full(4000, weight), discount, np.random.default_rng(1))
+        direct = []
+        for _ in range(1000):
+            tables = 1
+            for seated in range(1, customers):
+                tables += rng.random() < weight / (weight + seated - discount * tables)
+            direct.append(tables)
+        assert drawn.mean() == pytest.approx(sum(direct) / len(direct), rel=0.05)
+
+
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest_vectors, "LEAF", 8)
     monkeypatch.setattr(nearest_vectors, "SHARD_VECTORS", 100)
@@ -253,6 +286,6 @@ def test_all_operators_take_empty_and_odd_tables(odd_documents, bpe):
         assert near_duplicates.near_duplicate_groups(rows).count() == rows.count()
         assert quality_rules.documents_within_rules(rows).columns == rows.columns
         assert quality_classifier.good_documents(rows, labels).count() == rows.count()
-        assert word_model.word_scores(rows, F.lit(False)).count() >= 0
+        assert word_model.word_scores(rows, F.lit(False)).count() == rows.count()
         assert byte_bpe.with_token_ids(rows, bpe).count() == rows.count()
     assert source_mixing.mixed_documents(empty).count() == 0
