@@ -37,7 +37,7 @@ RESTAURANT_BITS = 20
 RESTAURANTS = 1 << RESTAURANT_BITS
 #: The restaurants' states are added up in so many blocks.
 BLOCKS = 64
-BUCKET_TOKENS = 3_000_000
+BUCKET_TOKENS = 2_000_000
 MAX_FREQUENT = 1 << 17
 #: At most 4096 texts are in a chunk.
 TEXT_BITS = 12
@@ -346,7 +346,7 @@ def surveyed(buckets: DataFrame, frequent: np.ndarray, state: State | None, dist
     return customers, State(discount, parent_discount, tables, once[0] + sent.sum(), twice[0] + above.sum(), sent, above, 1 / (distinct + 1))
 
 
-SCORED = "chunk long, places array<short>, known array<int>, base array<double>, score array<double>"
+SCORED = "chunk long, places array<short>, known array<int>, base array<double>, score array<float>"
 
 
 def _score(shared) -> Callable:
@@ -371,7 +371,7 @@ def _score(shared) -> Callable:
             ends = _edges(texts >> TEXT_BITS)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(texts[ends[:-1]] >> TEXT_BITS), _lists(texts & ((1 << TEXT_BITS) - 1), ends, pa.int16()),
-                 _lists(sums[0], ends, pa.int32()), _lists(sums[1], ends, pa.float64()), _lists(sums[2], ends, pa.float64())],
+                 _lists(sums[0], ends, pa.int32()), _lists(sums[1], ends, pa.float64()), _lists(sums[2], ends, pa.float32())],
                 ["chunk", "places", "known", "base", "score"])
 
     return score
