@@ -76,6 +76,17 @@ def test_embeddings_are_mean_word_vectors(spark, sf001):
         assert np.allclose(np.array(list(r)[1:]), expect, atol=1e-9)
 
 
+def test_embeddings_shuffle_one_vector_per_note(spark):
+    # Made-up notes for the test: repeated and unknown words, two notes of one admission, one without a known word.
+    tokens = spark.createDataFrame([(1, ["pain", "pain", "x"]), (1, ["rest"]), (2, ["x"]), (3, []), (4, None), (None, ["rest"])],
+                                   "hadm_id long, tokens array<string>")
+    vectors = spark.createDataFrame([("pain", [3.0, 0.0]), ("rest", [0.0, 6.0])], "word string, vector array<double>")
+    found = notes.admission_embeddings(tokens, vectors, size=2)
+    assert {tuple(r) for r in found.collect()} == {(1, 2.0, 2.0), (None, 0.0, 6.0)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Generate" not in plan
+
+
 def test_gold_with_notes_keeps_every_admission_and_trains_a_model(spark, sf001):
     from carecurve.jobs.prepare import gold_admissions
 
