@@ -76,6 +76,48 @@ def test_embeddings_are_mean_word_vectors(spark, sf001):
         assert np.allclose(np.array(list(r)[1:]), expect, atol=1e-9)
 
 
+def test_words_in_like_company_get_like_vectors(spark):
+    import numpy as np
+
+    from carecurve.plans import word_vectors
+
+    # Made-up notes for the test: two topics, each with words that always stand near each other.
+    draw = np.random.default_rng(1)
+    topics = [[f"{name}{i}" for i in range(12)] for name in ("heart", "bone")]
+    rows = [(list(draw.choice(topics[n % 2], 40)),) for n in range(200)] + [(["rare", "rare"],), ([],), (None,)]
+    found = {r.word: np.array(r.vector) for r in word_vectors.fit_word_vectors(
+        spark.createDataFrame(rows, "tokens array<string>"), size=32).collect()}
+    assert set(found) == {*topics[0], *topics[1]} and all(len(v) == 32 for v in found.values())
+
+    def likeness(one, other):
+        return found[one] @ found[other] / np.linalg.norm(found[one]) / np.linalg.norm(found[other])
+
+    assert likeness("heart0", "heart1") > 0.5 > likeness("heart0", "bone1") + 0.3
+
+
+def test_pairs_are_counted_across_chunks_and_not_across_notes(spark, monkeypatch):
+    from collections import Counter
+
+    import pyarrow as pa
+
+    from carecurve.plans import word_vectors
+
+    monkeypatch.setattr(word_vectors, "CHUNK_WORDS", 3)
+    monkeypatch.setattr(word_vectors, "GATHERED_PAIRS", 4)
+    texts = [list("abacabcbbacab"), list("ca"), ["a", "unknown", "b"], []]
+    expected = Counter()
+    for text in texts:
+        known = [w for w in text if w != "unknown"]
+        for place, word in enumerate(known):
+            for apart in range(1, 6):
+                if place >= apart:
+                    for pair in ((word, known[place - apart]), (known[place - apart], word)):
+                        expected[pair] += 6 - apart
+    tokens = spark.createDataFrame([(t,) for t in texts], "tokens array<string>")
+    found = word_vectors.count_pairs(tokens, pa.array(["a", "b", "c"])).collect()
+    assert {("abc"[r.i], "abc"[r.j]): r.weight for r in found} == expected
+
+
 def test_embeddings_shuffle_one_vector_per_note(spark):
     # Made-up notes for the test: repeated and unknown words, two notes of one admission, one without a known word.
     tokens = spark.createDataFrame([(1, ["pain", "pain", "x"]), (1, ["rest"]), (2, ["x"]), (3, []), (4, None), (None, ["rest"])],
