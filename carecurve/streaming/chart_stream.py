@@ -32,6 +32,7 @@ from carecurve.operators.vitals import CHART_COLUMNS, MAIN_VITALS
 from carecurve.sources.bronze import CHART_SCHEMA
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BATCH_BYTES = 256 << 20
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -42,10 +43,14 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def chart_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Chart rows read as a stream of Parquet files, in arrival order."""
-    return (spark.readStream.schema(CHART_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source_dir))
+def chart_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Chart rows read as a stream of Parquet files, in arrival order.
+
+    Every micro-batch commits the state of all partitions, so one takes files up
+    to ``BATCH_BYTES``, however small they are, unless their number is given.
+    """
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(CHART_SCHEMA).option(*limit).parquet(source_dir)
 
 
 def _readings(rows: DataFrame, vitals=VITAL_ORDER) -> DataFrame:
@@ -64,7 +69,7 @@ def _upsert_log(path: str):
 
 
 def start_chart_ingest(spark: SparkSession, source_dir: str, checkpoint: str, landed_path: str,
-                       max_files_per_trigger: int = 1) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append arriving chart rows to a Parquet table with exactly-once progress tracking."""
     stream = chart_stream(spark, source_dir, max_files_per_trigger)
     return (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
@@ -80,7 +85,7 @@ def landed_summary(spark: SparkSession, landed_path: str) -> DataFrame:
 
 
 def start_hourly_windows(spark: SparkSession, source_dir: str, checkpoint: str, updates_path: str,
-                         watermark: str | None = None, max_files_per_trigger: int = 1) -> StreamingQuery:
+                         watermark: str | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Count and mean of plausible readings per stay, vital and clock hour, updated per micro-batch."""
     use_rocksdb_state(spark)
     rows = chart_stream(spark, source_dir, max_files_per_trigger).select(*CHART_COLUMNS)
@@ -132,7 +137,7 @@ def hourly_windows_batch(chart: DataFrame) -> DataFrame:
 
 
 def start_latest_vitals(spark: SparkSession, source_dir: str, current_stays: DataFrame, checkpoint: str,
-                        updates_path: str, max_files_per_trigger: int = 1) -> StreamingQuery:
+                        updates_path: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Latest plausible main-vital reading per admission still in hospital.
 
     ``current_stays`` (hadm_id) is a static table joined to the stream; the
