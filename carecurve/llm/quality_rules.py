@@ -1,19 +1,23 @@
 """Quality rules: text statistics and the perplexity of a character model.
 
-Spark counts the character n-grams of all documents, per language. From them a
-modified Kneser-Ney model is made for each language, whose n-grams lie in
-sorted arrays of exact codes. A document is rejected if its perplexity lies
-outside its language's band, which the perplexities of all documents of the
-language set: text that is too surprising is junk, text that is too predictable
-repeats itself.
+Spark counts the character n-grams of all documents, per language. They make a
+modified Kneser-Ney model for each language. A document is rejected if its
+perplexity lies outside its language's band, which the perplexities of all
+documents of the language set: text that is too surprising is junk, text that is
+too predictable repeats itself.
 
 A text must not vouch for itself, so one occurrence of every n-gram is taken
 off: an n-gram that occurs nowhere else counts as never seen.
+
+Every n-gram counts. The model is made in parts: n-grams with the same middle
+character share their contexts, so a task needs only these, and the language's
+single characters. The few n-grams that make up most of all text are
+looked up in memory, the others by a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +32,11 @@ from carecurve.session import ensure_checkpoint_dir
 ORDER = 3
 #: Every Unicode character has a code of its own; three of them fit in a 64-bit integer.
 SYMBOL_BITS = 21
-#: Rarer n-grams than this share of a language's text are left to the shorter ones,
-#: so a model has at most 2 million n-grams, however large the corpus.
-MIN_SHARE = 5e-7
+#: N-grams that are at least this share of all text are looked up in memory: at most 2 million,
+#: however large the corpus. Rarer ones are joined.
+COMMON_SHARE = 5e-7
+#: A language's model is made in so many parts.
+MODEL_PARTS = 64
 #: A band reaches from the median down and up by so many times the distance of
 #: the quartile there. Above it is wider: numbers, names and quotes in another
 #: language make good text more surprising, but nothing makes it predictable.
@@ -70,27 +76,36 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 class KneserNey:
     """Interpolated modified Kneser-Ney probabilities, as sorted arrays of n-gram codes per order."""
 
-    def __init__(self, codes: np.ndarray, counts: np.ndarray):
-        """``codes``: distinct n-grams of the highest order, sorted; ``counts``: how often each occurs."""
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, characters: tuple[np.ndarray, np.ndarray] | None = None,
+                 discounts: list[np.ndarray] | None = None):
+        """``codes``: distinct n-grams of the highest order, sorted; ``counts``: how often each occurs.
+
+        If these are all n-grams with some middle characters, not all of a
+        language, ``characters`` has the language's single characters with the
+        number of different ones before each, and ``discounts`` those of every order.
+        """
         levels = [(codes.astype(np.int64), counts.astype(float))]
         for order in range(ORDER - 1, 0, -1):
             # A shorter n-gram counts as often as it follows another symbol.
             shorter, kinds = np.unique(levels[0][0] & ((1 << order * SYMBOL_BITS) - 1), return_counts=True)
             levels.insert(0, (shorter, kinds.astype(float)))
+        if characters is not None:
+            levels[0] = characters
         self.levels = []
-        for codes, counts in levels:
+        for order, (codes, counts) in enumerate(levels):
             contexts, place = np.unique(codes >> SYMBOL_BITS, return_inverse=True)
             total = np.bincount(place, counts)
-            cut = self._discounts(counts)[np.minimum(counts, 3).astype(int)]
+            known = self.discounts([np.sum(counts == i) for i in range(1, 5)]) if discounts is None else discounts[order]
+            cut = known[np.minimum(counts, 3).astype(int)]
             left = np.bincount(place, cut) / total
             own = (counts - cut) / total[place] + left[place] * self.probability(
                 codes & ((1 << len(self.levels) * SYMBOL_BITS) - 1), len(self.levels))
             self.levels.append((codes, own, contexts, left))
 
     @staticmethod
-    def _discounts(counts: np.ndarray) -> np.ndarray:
+    def discounts(seen: Sequence[int]) -> np.ndarray:
         """Discounts of n-grams seen 0, 1, 2 and more times, from how many were seen 1 to 4 times."""
-        n = [max(1, int(np.sum(counts == i))) for i in range(5)]
+        n = [1, *(max(1, int(number)) for number in seen)]
         y = n[1] / (n[1] + 2 * n[2])
         raw = [0, 1 - 2 * y * n[2] / n[1], 2 - 3 * y * n[3] / n[2], 3 - 4 * y * n[4] / n[3]]
         return np.array([0.0] + [min(max(d, 0.05), i - 0.05) for i, d in enumerate(raw)][1:])
@@ -101,7 +116,7 @@ class KneserNey:
             return np.full(len(codes), 1 / (1 << SYMBOL_BITS))
         known, own, contexts, left = self.levels[order - 1]
         if not len(known):
-            return self.probability(codes, 0)
+            return self.probability(codes & ((1 << (order - 1) * SYMBOL_BITS) - 1), order - 1)
         at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
         result, missing = own[at], known[at] != codes
         rest = codes[missing]
@@ -111,19 +126,42 @@ class KneserNey:
         return result
 
 
-def fit_perplexity(documents: DataFrame) -> dict[str, KneserNey]:
-    """Count the n-grams of (group, text) and make a model for each group."""
-    ensure_checkpoint_dir(documents.sparkSession)
+def fit_perplexity(documents: DataFrame) -> DataFrame:
+    """Every n-gram of (group, text) with its count and surprise, the negative log probability by its group's model."""
+    spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
+    middle = F.shiftright("code", SYMBOL_BITS).bitwiseAND((1 << SYMBOL_BITS) - 1)
     counted = (documents.mapInArrow(_count_ngrams, "group string, code long, count long")
-               .groupBy("group", "code").agg((F.sum("count") - 1).alias("count")).where("count > 0").checkpoint())
-    least = counted.groupBy("group").agg((F.sum("count") * MIN_SHARE).alias("least"))
-    kept = counted.join(F.broadcast(least), "group").where("count >= least").select("group", "code", "count")
-    rows = kept.toArrow().sort_by([("group", "ascending"), ("code", "ascending")])
-    models = {}
-    for group in pc.unique(rows["group"]).to_pylist():
-        own = rows.filter(pc.equal(rows["group"], group))
-        models[group] = KneserNey(np.asarray(own["code"]), np.asarray(own["count"]))
-    return models
+               .groupBy("group", (middle % MODEL_PARTS).alias("part"), "code").agg(F.sum("count").alias("count")).checkpoint())
+
+    def how_many(count: Column) -> Column:
+        return F.array(*[F.count_if(count == i) for i in range(1, ORDER + 2)])
+
+    seen = counted.where("count > 1")
+    pairs = seen.groupBy("group", F.col("code").bitwiseAND((1 << 2 * SYMBOL_BITS) - 1).alias("code")).agg(F.count("*").alias("kinds"))
+    singles = (pairs.groupBy("group", F.col("code").bitwiseAND((1 << SYMBOL_BITS) - 1).alias("code"))
+               .agg(F.count("*").alias("kinds")).toArrow().sort_by([("group", "ascending"), ("code", "ascending")]))
+    of_pairs = {row["group"]: row["n"] for row in pairs.groupBy("group").agg(how_many(F.col("kinds")).alias("n")).collect()}
+    of_triples = {row["group"]: row["n"] for row in seen.groupBy("group").agg(how_many(F.col("count") - 1).alias("n")).collect()}
+    languages = {}
+    for group in of_triples:
+        own = singles.filter(pc.equal(singles["group"], group))
+        kinds = np.asarray(own["kinds"]).astype(float)
+        languages[group] = (np.asarray(own["code"]), kinds), [KneserNey.discounts(n) for n in (
+            [np.sum(kinds == i) for i in range(1, 5)], of_pairs[group], of_triples[group])]
+    shared = spark.sparkContext.broadcast(languages)
+
+    def surprises(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("code")
+        codes, counts = np.asarray(rows["code"]), np.asarray(rows["count"])
+        nothing = np.zeros(0, np.int64)
+        characters, discounts = shared.value.get(rows["group"][0].as_py(), ((nothing, nothing), [KneserNey.discounts([0] * 4)] * ORDER))
+        # One occurrence is taken off, so that no text vouches for itself.
+        model = KneserNey(codes[counts > 1], counts[counts > 1] - 1, characters, discounts)
+        return rows.select(["group", "code", "count"]).append_column("surprise", pa.array(-np.log(model.probability(codes))))
+
+    return (counted.groupBy("group", "part")
+            .applyInArrow(surprises, "group string, code long, count long, surprise double").checkpoint())
 
 
 def text_statistics(chunk: Chunk) -> dict[str, np.ndarray]:
@@ -167,95 +205,109 @@ def text_statistics(chunk: Chunk) -> dict[str, np.ndarray]:
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-class QualityRules:
-    """The rules with the models and bands that all given documents lead to."""
-
-    def __init__(self, documents: DataFrame, text: str = "text", lang: str = "lang"):
-        self.text, self.lang = text, lang
-        models = fit_perplexity(documents.select(self.language_group().alias("group"), F.col(text).alias("text")))
-        self._shared = documents.sparkSession.sparkContext.broadcast({group: model.levels for group, model in models.items()})
-
-    def language_group(self) -> Column:
-        """The language; texts without one form a group of their own, ""."""
-        return F.coalesce(F.col(self.lang), F.lit(""))
-
-    def measured(self) -> Column:
-        """A struct of the text statistics and the log perplexity per character (null for an empty text)."""
-        shared = self._shared
-
-        def surprise(group: str, codes: np.ndarray) -> np.ndarray:
-            """The negative log probability of every n-gram."""
-            model = KneserNey.__new__(KneserNey)
-            nothing = np.zeros(0, np.int64)
-            model.levels = shared.value.get(group, [(nothing, nothing, nothing, nothing)] * ORDER)
-            distinct, place = np.unique(codes, return_inverse=True)
-            return -np.log(model.probability(distinct))[place]
-
-        @arrow_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double")
-        def measure(texts: pa.Array, groups: pa.Array) -> pa.Array:
-            coded = groups.dictionary_encode()
-            own, names = np.asarray(coded.indices), coded.dictionary.to_pylist()
-            found = {name: [np.zeros(0, np.int64)] for name in (*STATISTICS, "log_perplexity")}
-            done = 0
-            for chunk in byte_chunks(texts):
-                for name, values in text_statistics(chunk).items():
-                    found[name].append(values)
-                characters = to_code_points(chunk)
-                lengths = np.diff(characters.offsets)
-                language = own[done:done + len(lengths)]
-                done += len(lengths)
-                codes, by_character = ngram_codes(characters), np.repeat(language, lengths)
-                scores = np.zeros(len(codes))
-                for x in np.unique(language[lengths > 0]):
-                    scores[by_character == x] = surprise(names[x], codes[by_character == x])
-                mean = np.full(len(lengths), np.nan)
-                some = lengths > 0
-                if some.any():
-                    mean[some] = np.add.reduceat(scores, characters.offsets[:-1][some]) / lengths[some]
-                found["log_perplexity"].append(mean)
-            arrays = [pa.array(np.concatenate(found[name]).astype(np.int64)) for name in STATISTICS]
-            arrays.append(pa.array(np.concatenate(found["log_perplexity"]).astype(float), from_pandas=True))
-            return pa.StructArray.from_arrays(arrays, [*STATISTICS, "log_perplexity"])
-
-        return measure(F.col(self.text), self.language_group())
-
-    @staticmethod
-    def base_failed() -> Column:
-        """Too few words, or too many of them in repeated windows."""
-        return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-
-    def bands(self, measured: DataFrame) -> dict[str, tuple[float, float]]:
-        """Lowest and highest log perplexity per language, from all documents that pass the base rules."""
-        quartiles = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000).alias("q")
-        rows = measured.where(~self.base_failed()).groupBy("group").agg(quartiles).collect()
-        return {r["group"]: (r["q"][1] - BAND_BELOW * max(r["q"][1] - r["q"][0], MIN_SPREAD),
-                             r["q"][1] + BAND_ABOVE * max(r["q"][2] - r["q"][1], MIN_SPREAD)) for r in rows if r["q"]}
-
-    def kept(self, bands: dict[str, tuple[float, float]]) -> Column:
-        """Whether a measured row passes the base rules and lies in its language's band."""
-        inside = F.lit(False)
-        for group, (low, high) in bands.items():
-            inside = inside | ((F.col("group") == group) & F.col("log_perplexity").between(low, high))
-        return ~self.base_failed() & F.coalesce(inside, F.lit(False))
+def measured_texts(documents: DataFrame, surprises: DataFrame) -> DataFrame:
+    """(id, group, text) as id, group, the text statistics and log_perplexity per character (null for an empty text)."""
+    total = surprises.agg(F.sum("count")).first()[0] or 0
+    is_common = F.col("count") >= total * COMMON_SHARE
+    found = surprises.where(is_common).select("group", "code", "surprise").toArrow().sort_by([("group", "ascending"), ("code", "ascending")])
+    common = {}
+    for group in pc.unique(found["group"]).to_pylist():
+        own = found.filter(pc.equal(found["group"], group))
+        common[group] = np.asarray(own["code"]), np.asarray(own["surprise"])
+    shared = documents.sparkSession.sparkContext.broadcast(common)
+
+    def look_up(group: str, codes: np.ndarray) -> np.ndarray:
+        """The surprise of every n-gram; not a number for those that aren't common."""
+        known, surprise = shared.value.get(group, (np.zeros(0, np.int64),) * 2)
+        if not len(known):
+            return np.full(len(codes), np.nan)
+        distinct, place = np.unique(codes, return_inverse=True)
+        at = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
+        return np.where(known[at] == distinct, surprise[at], np.nan)[place]
+
+    @arrow_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+               "characters long, surprise double, rare array<long>")
+    def measure(texts: pa.Array, groups: pa.Array) -> pa.Array:
+        coded = groups.dictionary_encode()
+        own, names = np.asarray(coded.indices), coded.dictionary.to_pylist()
+        found = {name: [np.zeros(0, np.int64)] for name in (*STATISTICS, "characters", "surprise", "rare", "n_rare")}
+        done = 0
+        for chunk in byte_chunks(texts):
+            for name, values in text_statistics(chunk).items():
+                found[name].append(values)
+            characters = to_code_points(chunk)
+            lengths = np.diff(characters.offsets)
+            language = own[done:done + len(lengths)]
+            done += len(lengths)
+            codes, by_character = ngram_codes(characters), np.repeat(language, lengths)
+            scores = np.zeros(len(codes))
+            for x in np.unique(language[lengths > 0]):
+                scores[by_character == x] = look_up(names[x], codes[by_character == x])
+            rare = np.isnan(scores)
+            sums, some = np.zeros(len(lengths)), lengths > 0
+            if some.any():
+                sums[some] = np.add.reduceat(np.where(rare, 0.0, scores), characters.offsets[:-1][some])
+            found["characters"].append(lengths)
+            found["surprise"].append(sums)
+            found["rare"].append(codes[rare])
+            found["n_rare"].append(np.diff(np.concatenate([[0], np.cumsum(rare)])[characters.offsets]))
+        whole = {name: np.concatenate(values) for name, values in found.items()}
+        arrays = [pa.array(whole[name].astype(np.int64)) for name in (*STATISTICS, "characters")]
+        ends = np.concatenate([[0], np.cumsum(whole["n_rare"])]).astype(np.int32)
+        arrays += [pa.array(whole["surprise"].astype(float)), pa.ListArray.from_arrays(ends, pa.array(whole["rare"].astype(np.int64)))]
+        return pa.StructArray.from_arrays(arrays, [*STATISTICS, "characters", "surprise", "rare"])
+
+    # Ids may repeat, so rows get a number of their own.
+    measured = (documents.select(F.monotonically_increasing_id().alias("row"), "id", "group", measure("text", "group").alias("m"))
+                .select("row", "id", "group", "m.*").checkpoint())
+    rest = (measured.select("row", "group", F.explode("rare").alias("code"))
+            .join(surprises.where(~is_common).select("group", "code", "surprise"), ["group", "code"])
+            .groupBy("row").agg(F.sum("surprise").alias("rest")))
+    whole = F.col("surprise") + F.coalesce("rest", F.lit(0.0))
+    return (measured.join(rest, "row", "left")
+            .select("id", "group", *STATISTICS, F.when(F.col("characters") > 0, whole / F.col("characters")).alias("log_perplexity"))
+            .checkpoint())
+
+
+def base_failed() -> Column:
+    """Too few words, or too many of them in repeated windows."""
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+
+
+def perplexity_bands(measured: DataFrame) -> dict[str, tuple[float, float]]:
+    """Lowest and highest log perplexity per language, from all documents that pass the base rules."""
+    quartiles = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000).alias("q")
+    rows = measured.where(~base_failed()).groupBy("group").agg(quartiles).collect()
+    return {r["group"]: (r["q"][1] - BAND_BELOW * max(r["q"][1] - r["q"][0], MIN_SPREAD),
+                         r["q"][1] + BAND_ABOVE * max(r["q"][2] - r["q"][1], MIN_SPREAD)) for r in rows if r["q"]}
+
+
+def within_rules(bands: dict[str, tuple[float, float]]) -> Column:
+    """Whether a measured row passes the base rules and lies in its language's band."""
+    inside = F.lit(False)
+    for group, (low, high) in bands.items():
+        inside = inside | ((F.col("group") == group) & F.col("log_perplexity").between(low, high))
+    return ~base_failed() & F.coalesce(inside, F.lit(False))
 
 
 def rule_decisions(documents: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """One row per document: id, the statistics, log_perplexity, base_failed and kept.
 
-    A missing text is empty and fails the base rules.
+    A missing text is empty and fails the base rules. Texts without a language
+    form a group of their own.
     """
-    rules = QualityRules(documents, text, lang)
-    measured = (documents.select(F.col(id).alias("id"), rules.language_group().alias("group"), rules.measured().alias("m"))
-                .select("id", "group", "m.*").checkpoint())
-    judged = measured.withColumns({"base_failed": rules.base_failed(), "kept": rules.kept(rules.bands(measured))})
+    texts = documents.select(F.col(id).alias("id"), F.coalesce(F.col(lang), F.lit("")).alias("group"), F.col(text).alias("text"))
+    measured = measured_texts(texts, fit_perplexity(texts.select("group", "text")))
+    judged = measured.withColumns({"base_failed": base_failed(), "kept": within_rules(perplexity_bands(measured))})
     return judged.select(F.col("id").alias(id), *STATISTICS, "log_perplexity", "base_failed", "kept")
 
 
 def documents_within_rules(documents: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """The documents that the rules keep; all columns stay. Texts are measured again instead of shuffled."""
-    rules = QualityRules(documents, text, lang)
-    group = rules.language_group()
-    measured = documents.select(group.alias("group"), rules.measured().alias("m")).select("group", "m.*").checkpoint()
-    whole = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
-    again = documents.select(whole.alias("row"), group.alias("group"), rules.measured().alias("m")).select("row", "group", "m.*")
-    return again.where(rules.kept(rules.bands(measured))).select("row.*")
+    """The documents that the rules keep; all columns stay.
+
+    Language and text alone decide, so documents are found again by these.
+    """
+    key = F.struct(F.coalesce(F.col(lang), F.lit("")).alias("lang"), F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)).alias("digest"))
+    decided = rule_decisions(documents.select(key.alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")), "key")
+    passed = decided.where("kept").select(F.col("key").alias("_passed")).distinct()
+    return documents.join(passed, key == F.col("_passed"), "left_semi")

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -279,6 +280,19 @@ def test_perplexity_model_sums_to_one_over_what_can_follow():
         assert model.probability((context[0] << 2 * bits | context[1] << bits) | following).sum() == pytest.approx(1)
 
 
+def test_rare_ngrams_count_as_much_as_common_ones(spark, monkeypatch):
+    """Made-up texts; however few n-grams are common, each text's perplexity is that of one model of all n-grams."""
+    texts = [prose(i, 60) + chr(0x4E00 + i % 7) * 2 for i in range(40)]
+    codes = [quality_rules.ngram_codes(quality_rules.to_code_points(next(quality_rules.byte_chunks(pa.array([t]))))) for t in texts]
+    every, counts = np.unique(np.concatenate(codes), return_counts=True)
+    model = quality_rules.KneserNey(every[counts > 1], counts[counts > 1] - 1)
+    documents = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    for share in (0.0, 0.01, 1.0):
+        monkeypatch.setattr(quality_rules, "COMMON_SHARE", share)
+        for row in quality_rules.rule_decisions(documents).collect():
+            assert row.log_perplexity == pytest.approx(-np.log(model.probability(codes[row.doc_id])).mean())
+
+
 def test_all_operators_take_empty_and_odd_tables(odd_documents, bpe):
     empty = odd_documents.limit(0)
     labels = odd_documents.selectExpr("doc_id", "1 quality", "0 toxic").limit(0)
