@@ -160,3 +160,10 @@ def test_note_features_are_known_at_discharge(spark, sf001):
     assert jobs.feature_tokens(ctx).count() == in_time.count()
     embedded = {r.hadm_id for r in jobs.feature_embeddings(ctx).select("hadm_id").collect()}
     assert embedded and embedded <= {r.hadm_id for r in in_time.select("hadm_id").collect()}
+
+
+def test_feature_tokens_are_not_shuffled(spark, sf001):
+    from carecurve.jobs.context import Hospital
+
+    plan = jobs.feature_tokens(Hospital.of(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
