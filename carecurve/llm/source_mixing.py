@@ -18,7 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carecurve.plans.joins import lookup_join
+from carecurve.plans.joins import MAX_BROADCAST_ROWS, lookup_join
 from carecurve.session import ensure_checkpoint_dir
 
 #: Without given targets a share is raised to this power, which lifts small sources, languages and topics.
@@ -55,24 +55,36 @@ def raked(cells: DataFrame, targets: Mapping[str, DataFrame], rounds: int = ROUN
     ``targets`` maps a dimension to a table of its values and their shares;
     values without a target get no weight. Stops when no marginal is off by more
     than ``CLOSE_ENOUGH`` of its target.
+
+    Cells keep their targets in columns, and each marginal is fitted by a query
+    of its own. One query for a whole round would hold every step several times
+    and take much of the driver's memory to plan. So would shuffles of a few
+    cells: up to ``MAX_BROADCAST_ROWS`` of them are summed in one task.
     """
-    fitted = cells.withColumn("weight", F.col("tokens").cast("double")).checkpoint()
+    few = cells.count() <= MAX_BROADCAST_ROWS
+    columns = cells.columns
+    fitted = (cells.coalesce(1) if few else cells).withColumn("weight", F.col("tokens").cast("double"))
+    for dimension, shares in targets.items():
+        shares = shares.select(dimension, F.col("share").alias(f"_{dimension}"))
+        fitted = fitted.join(F.broadcast(shares) if few else shares, dimension, "left")
+    fitted = fitted.withColumn("_off", F.lit(0.0)).checkpoint()
     for _ in range(rounds):
         off = F.lit(0.0)
-        for dimension, shares in targets.items():
-            factors = (fitted.groupBy(dimension).agg(F.sum("weight").alias("_now")).join(shares, dimension, "left")
-                       .select(dimension, F.when(F.col("_now") > 0, F.coalesce("share", F.lit(0.0)) / F.col("_now"))
-                               .otherwise(0.0).alias("_factor")))
-            fitted = fitted.join(factors, dimension).withColumn("weight", F.col("weight") * F.col("_factor"))
-            fitted = fitted.withColumn(f"_{dimension}", F.col("_factor")).drop("_factor")
-            off = F.greatest(off, F.when(F.col(f"_{dimension}") > 0, F.abs(F.log(f"_{dimension}"))).otherwise(0.0))
-        fitted = fitted.withColumn("_off", off).drop(*[f"_{d}" for d in targets]).checkpoint()
+        for dimension in targets:
+            share = F.coalesce(F.first(f"_{dimension}"), F.lit(0.0))
+            factors = (fitted.coalesce(1) if few else fitted).groupBy(dimension).agg(
+                F.when(F.sum("weight") > 0, share / F.sum("weight")).otherwise(0.0).alias("_factor"))
+            factor = F.col("_factor")
+            fitted = (fitted.join(F.broadcast(factors) if few else factors, dimension)
+                      .withColumns({"weight": F.col("weight") * factor,
+                                    "_off": F.greatest(off, F.when(factor > 0, F.abs(F.log(factor))).otherwise(0.0))})
+                      .drop("_factor").checkpoint())
+            off = F.col("_off")
         # After the first round weights sum to 1, so a factor of 1 means that a marginal fits.
         furthest = fitted.agg(F.max("_off")).first()[0]
-        fitted = fitted.drop("_off")
         if furthest is None or furthest < CLOSE_ENOUGH:
             break
-    return fitted
+    return fitted.select(*columns, "weight")
 
 
 def calibrated_rate(cells: DataFrame, budget: float, passes: int = 4, steps: int = 32) -> float:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import itertools
 import math
 import os
 import random
@@ -167,6 +168,26 @@ def test_mixing_meets_targets_and_budget(spark, odd_documents):
     assert source_mixing.mixed_documents(odd_documents).columns == odd_documents.columns
 
 
+def test_mixing_fits_one_marginal_per_query(spark, monkeypatch):
+    """Queries that hold several steps of the fit take much of the driver's memory to plan."""
+    cells = spark.createDataFrame([(s, v, t, 1.0 + i) for i, (s, v, t) in enumerate(itertools.product("ab", "cd", "ef"))],
+                                  "source string, lang string, topic string, tokens double")
+    targets = {d: spark.createDataFrame([(values[0], 0.3), (values[1], 0.7)], f"{d} string, share double")
+               for d, values in (("source", "ab"), ("lang", "cd"), ("topic", "ef"))}
+    sums, checkpoint = [], type(cells).checkpoint
+
+    def counted(frame, *args, **options):
+        sums.append(frame._jdf.queryExecution().optimizedPlan().toString().count("Aggregate"))
+        return checkpoint(frame, *args, **options)
+
+    monkeypatch.setattr(type(cells), "checkpoint", counted)
+    fitted = source_mixing.raked(cells, targets)
+    assert max(sums) == 1
+    for dimension, first in (("source", "a"), ("lang", "c"), ("topic", "e")):
+        share = fitted.where(F.col(dimension) == first).agg(F.sum("weight")).first()[0]
+        assert share == pytest.approx(0.3, rel=0.01)
+
+
 def test_word_model_base_score_and_gain(spark):
     rows = [(i, prose(i, 200)) for i in range(60)] + [(100, None), (101, "unheard-of words")]
     found = {r.doc_id: r for r in word_model.word_scores(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 == 0).collect()}
