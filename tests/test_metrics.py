@@ -59,6 +59,14 @@ def test_concordance_matches_brute_force(spark):
         assert (got[g].pairs, got[g].concordant, got[g].tied) == (p, c, t)
 
 
+def test_concordance_spreads_rows_over_the_key_bits_once(spark):
+    """That step makes a row per bit, so its stored result must serve all sums."""
+    df = spark.createDataFrame([("a", 1.0, 1, 0.5), ("a", 2.0, 0, 0.1)], "g string, time double, event int, risk double")
+    found = metrics.concordance(df, ["g"], min_rows=1)
+    assert "explode" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.first().pairs == 1
+
+
 BIN_LABELS = [0, 0, 1, 1]
 BIN_SCORES = [0.1, 0.4, 0.35, 0.8]
 
