@@ -6,8 +6,8 @@ strictly convex, so its optimum is unique.
 
 The default solver is Newton's method on distributed sufficient statistics:
 each step is one pass in which every partition returns its gradient and
-Hessian terms as (kind, index, value) rows that Spark sums; the driver holds
-one (p + 1) x (p + 1) system. It converges in a handful of passes.
+Hessian terms as (kind, index, value) rows that Spark sums, of the symmetric
+Hessian only the upper half; the driver holds one (p + 1) x (p + 1) system. It converges in a handful of passes.
 
 ``method="mllib"`` uses Spark's ``LogisticRegression`` instead, which
 minimises ``sum w logloss / sum w + regParam |b|^2 / 2``; since the balanced
@@ -51,6 +51,7 @@ def _newton_terms(train: DataFrame, scaler: dict, features: Sequence[str], label
     mean = np.array([scaler[f][0] for f in features])
     sd = np.array([scaler[f][1] for f in features])
     k = len(features) + 1
+    upper = np.triu_indices(k)
 
     def run(it):
         for pdf in it:
@@ -65,21 +66,24 @@ def _newton_terms(train: DataFrame, scaler: dict, features: Sequence[str], label
             loss = float(np.sum(w * (np.logaddexp(0.0, eta) - y * eta)))
             grad = z.T @ (w * (p - y))
             hess = (z * (w * p * (1 - p))[:, None]).T @ z
-            kind = np.r_[0, np.ones(k), np.full(k * k, 2)].astype(np.int32)
-            idx = np.r_[0, np.arange(k), np.arange(k * k)].astype(np.int32)
-            yield pd.DataFrame({"kind": kind, "idx": idx, "value": np.r_[loss, grad, hess.ravel()]})
+            half = hess[upper]
+            kind = np.r_[0, np.ones(k), np.full(len(half), 2)].astype(np.int32)
+            idx = np.r_[0, np.arange(k), np.arange(len(half))].astype(np.int32)
+            yield pd.DataFrame({"kind": kind, "idx": idx, "value": np.r_[loss, grad, half]})
 
     rows = (train.select("features", label).mapInPandas(run, "kind int, idx int, value double")
             .groupBy("kind", "idx").agg(F.sum("value").alias("value")).collect())
-    loss, grad, hess = 0.0, np.zeros(k), np.zeros(k * k)
+    loss, grad, half = 0.0, np.zeros(k), np.zeros(len(upper[0]))
     for r in rows:
         if r.kind == 0:
             loss = r.value
         elif r.kind == 1:
             grad[r.idx] = r.value
         else:
-            hess[r.idx] = r.value
-    return loss, grad, hess.reshape(k, k)
+            half[r.idx] = r.value
+    hess = np.zeros((k, k))
+    hess[upper] = half
+    return loss, grad, hess + np.triu(hess, 1).T
 
 
 def _fit_newton(train, scaler, features, label, w_pos, w_neg, n, max_iter=50, tol=1e-10) -> LogisticFit:

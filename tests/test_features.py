@@ -86,3 +86,17 @@ def test_comorbidity_codes_are_a_parameter_and_stay_within_their_version(spark):
     found = comorbidity_flags(norm, {"failure": {10: ("I50", "I50"), 9: ("428", "428")}})
     assert found.columns == ["hadm_id", "failure", "comorbidities"]
     assert sorted(tuple(r) for r in found.collect()) == [(1, 1, 1), (2, 0, 0), (3, 0, 0)]
+
+
+def test_chart_rows_are_not_shuffled_to_find_their_stay(spark, sf001):
+    from carecurve.jobs.context import Hospital
+    from carecurve.operators.vitals import first_day_readings
+
+    ctx = Hospital.of(spark, sf001)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        plan = first_day_readings(ctx.tables.chartevents, ctx.index)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

@@ -167,3 +167,8 @@ def test_feature_tokens_are_not_shuffled(spark, sf001):
 
     plan = jobs.feature_tokens(Hospital.of(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_gold_with_notes_is_joined_once_for_all_uses(spark, sf001):
+    plan = jobs.gold_with_notes(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" in plan and "Join" not in plan and "Exchange" not in plan
