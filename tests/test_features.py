@@ -100,3 +100,12 @@ def test_chart_rows_are_not_shuffled_to_find_their_stay(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_repeated_readings_are_found_without_sorting(spark, sf001):
+    from carecurve.jobs.context import Hospital
+    from carecurve.operators.vitals import plausible_first_day
+
+    ctx = Hospital.of(spark, sf001)
+    plan = plausible_first_day(ctx.tables.chartevents, ctx.index)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

@@ -67,6 +67,22 @@ def test_concordance_spreads_rows_over_the_key_bits_once(spark):
     assert found.first().pairs == 1
 
 
+def test_concordance_counts_rows_after_the_last_event_once(spark, monkeypatch):
+    sizes = []
+
+    def counted(df, *args, **more):
+        sizes.append(df.count())
+        return running_sums(df, *args, **more)
+
+    running_sums = metrics.running_sums
+    monkeypatch.setattr(metrics, "running_sums", counted)
+    rows = [("a", float(t), 1, t / 7) for t in range(1, 4)] + [("a", 30.0 + n % 2, 0, n / 100) for n in range(100)]
+    found = metrics.concordance(spark.createDataFrame(rows, "g string, time double, event int, risk double"), ["g"]).first()
+    pairs, concordant, tied = _brute_concordance(*zip(*[r[1:] for r in rows]))
+    assert (found.pairs, found.concordant, found.tied) == (pairs, concordant, tied)
+    assert max(sizes) < 120
+
+
 BIN_LABELS = [0, 0, 1, 1]
 BIN_SCORES = [0.1, 0.4, 0.35, 0.8]
 
